@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # One field: a quoted field with doubled inner quotes, or a run without quotes
 # or commas. Possessive quantifiers keep the Java matcher linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
+WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 # A comma separates fields when an even number of quotes follows it.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'

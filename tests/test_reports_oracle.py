@@ -3,9 +3,9 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from reelstream.plans import reports, sql_names, sql_text
+from reelstream.plans import feed, reports, sql_names, sql_text
 
-REPORT_JOBS = [name for name in sql_names() if hasattr(reports, name)]
+REPORT_JOBS = [name for name in sql_names() if hasattr(reports, name) or hasattr(feed, name)]
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
@@ -13,4 +13,5 @@ REPORT_JOBS = [name for name in sql_names() if hasattr(reports, name)]
 def test_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = duckdb_rows(data_dir, sql_text(name))
-    assert_same_rows(getattr(reports, name)(spark, data_dir), expected)
+    job = getattr(reports, name, None) or getattr(feed, name)
+    assert_same_rows(job(spark, data_dir), expected)
