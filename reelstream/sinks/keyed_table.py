@@ -111,9 +111,14 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.spec.struct_type())
         return self.spark.read.schema(self.spec.struct_type()).parquet(f"{self.root}/{current[2]}")
 
-    def upsert(self, rows: DataFrame, tag: str) -> bool:
+    def upsert(self, rows: DataFrame, tag: str, keep_better: bool = False) -> bool:
         """Merge ``rows`` into the table; returns False when ``tag`` was
-        already applied and nothing was written."""
+        already applied and nothing was written.
+
+        By default a key in ``rows`` replaces the stored row. With
+        ``keep_better`` the stored row and the new rows compete under the
+        spec's preference order, so the result does not depend on the order
+        in which writes arrive."""
         if not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
             raise ValueError(f"bad tag {tag!r}")
         versions = self._versions()
@@ -123,6 +128,8 @@ class KeyedTable:
         previous = versions[-1] if versions else None
         if previous is None:
             merged = incoming
+        elif keep_better:
+            merged = conform(winners(self.read().unionByName(incoming), self.spec), self.spec)
         else:
             old = self.read()
             merged = old.join(incoming.select(*self.spec.key), list(self.spec.key), "left_anti") \
