@@ -38,6 +38,7 @@ from reelstream.schemas import MESSAGE_KEY
 from reelstream.sinks.batch_table import BatchTable
 from reelstream.sinks.keyed_table import KeyedTable, TableSpec
 from reelstream.streaming.source import FeedSource, read_feed_stream
+from reelstream.streaming.summaries import SUMMARIES, TABLE_FROM_SUMMARY, merged
 
 LIVE_RATINGS = ("topic STRING, kafka_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, "
                 "userid BIGINT, movieid BIGINT, rating DOUBLE")
@@ -89,9 +90,12 @@ class FeedJob:
 
     def __init__(self, spark: SparkSession, history: DataFrame, catalog: DataFrame, root: str,
                  scope: str = "cumulative", tables: list[str] | None = None,
-                 recommend: bool = False, params: dict | None = None):
+                 recommend: bool = False, params: dict | None = None, refresh: str = "incremental"):
         if scope not in ("cumulative", "batch"):
             raise ValueError("scope is 'cumulative' or 'batch'")
+        if refresh not in ("incremental", "full"):
+            raise ValueError("refresh is 'incremental' or 'full'")
+        self.refresh = refresh
         self.spark, self.root, self.scope = spark, root.rstrip("/"), scope
         self.history = history.select("userid", "movieid", "rating")
         self.catalog = catalog
@@ -104,6 +108,24 @@ class FeedJob:
         self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES)
         self.results = ResultStore(spark, f"{self.root}/results")
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}", spec.schema)
+                          for name, spec in SUMMARIES.items()}
+
+    def history_summary(self, name: str) -> DataFrame:
+        """The named summary of the history, computed on first use and kept
+        below the job folder, so restarts reuse it."""
+        table = self.summaries[name]
+        if not table.committed():
+            table.append(SUMMARIES[name].build(self.history, self.params), 0)
+        return table.read()
+
+    def table_rows(self, name: str, live: DataFrame, movies: DataFrame) -> DataFrame:
+        """Rows to upsert into result table ``name`` for history plus ``live``."""
+        if self.refresh == "incremental" and name in TABLE_FROM_SUMMARY:
+            summary, rows = TABLE_FROM_SUMMARY[name]
+            return rows(merged(summary, self.history_summary(summary), live, self.params), movies, self.params)
+        ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
+        return REPORTS[name](ratings, movies, self.params)
 
     # -- state as seen after the batches processed so far --------------------
     def current_movies(self) -> DataFrame:
@@ -120,6 +142,7 @@ class FeedJob:
         if self.movies.current_version() is None:
             self.movies.upsert(catalog_movie_rows(self.catalog), "catalog")
         classified = msg.classify_messages(batch).persist()
+        held = [classified]
         try:
             batch_ratings = msg.rating_rows(classified, with_time=True)
             batch_movies = msg.movie_rows(classified, with_time=True)
@@ -128,17 +151,20 @@ class FeedJob:
             self.quarantine.append(msg.quarantine_rows(classified), batch_id)
             self.movies.upsert(feed_movie_rows(batch_movies), tag, keep_better=True)
             if self.scope == "cumulative":
-                ratings, movies = self.all_ratings(), self.current_movies()
+                live, movies = self.live_ratings.read(), self.current_movies()
             else:
-                ratings = combine_ratings(self.history, batch_ratings)
-                movies = self._batch_movies(batch_movies)
-            ratings = ratings.select("userid", "movieid", "rating")
+                live, movies = batch_ratings, self._batch_movies(batch_movies)
+            live = live.select("userid", "movieid", "rating")
+            movies = movies.persist()
+            held.append(movies)
             for name in self.tables:
-                self.results.table(name).upsert(REPORTS[name](ratings, movies, self.params), tag)
+                self.results.table(name).upsert(self.table_rows(name, live, movies), tag)
             if self.recommend:
+                ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
                 self._refresh_recommendations(ratings, tag)
         finally:
-            classified.unpersist()
+            for df in held:
+                df.unpersist()
 
     def _batch_movies(self, batch_movies: DataFrame) -> DataFrame:
         """This batch's movies, the latest message winning per movie."""

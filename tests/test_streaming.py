@@ -120,3 +120,22 @@ def test_batch_scope_keeps_no_state(spark, odd, tmp_path):
     job.run_available(FeedSource(path=f"{base}/in", max_files=1))
     assert len(job.live_ratings.committed()) == 2
     assert job.results.table("activeusers").read().count() >= 10
+
+
+def test_incremental_refresh_equals_full(spark, odd):
+    import tempfile
+    base = tempfile.mkdtemp(prefix="reelstream-refresh-")
+    for i, part in enumerate(_feed_parts(odd)):
+        _write(f"{base}/in", i, part)
+    history = usable_ratings(read_history(spark, odd))
+    catalog = read_catalog(spark, odd)
+    results = {}
+    for mode in ("incremental", "full"):
+        for scope in ("cumulative", "batch"):
+            job = FeedJob(spark, history, catalog, f"{base}/{mode}-{scope}", scope=scope, refresh=mode)
+            job.run_available(FeedSource(path=f"{base}/in", max_files=1))
+            results[(mode, scope)] = {name: _rows(t.read()) for name, t in job.results.tables.items()}
+    for scope in ("cumulative", "batch"):
+        inc, full = results[("incremental", scope)], results[("full", scope)]
+        for name in inc:
+            assert inc[name] == full[name], (scope, name)
