@@ -31,34 +31,47 @@ def dedupe_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(MESSAGE_KEY)
 
 
+_DERIVED = ["kind", "valid", "reason", "m_movieid", "m_title", "m_genres",
+            "r_userid", "r_movieid", "r_rating"]
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Split every message once and derive its kind, parsed fields and status.
 
     Adds ``kind`` (movie, rating or null), the movie columns, the rating
-    columns, ``valid`` and ``reason`` (null, untagged or unparsable)."""
-    fields = csv_fields(F.col("value"))
-    tag = last_field(F.col("_fields"))
-    kind = F.when(tag == MOVIE_TAG, "movie").when(tag == RATING_TAG, "rating")
-    enough = F.size(F.col("_fields")) >= MIN_FIELDS
-    first_id = parse_bigint(field(F.col("_fields"), 1))
-    second_id = parse_bigint(field(F.col("_fields"), 2))
-    rating = parse_finite_double(field(F.col("_fields"), 3))
-    genres = field(F.col("_fields"), 3)
-    movie_ok = (F.col("kind") == "movie") & enough & first_id.isNotNull()
-    rating_ok = ((F.col("kind") == "rating") & enough & first_id.isNotNull()
-                 & second_id.isNotNull() & rating.isNotNull())
-    staged = messages.withColumn("_fields", fields).withColumn("kind", kind)
-    return (staged
-            .withColumn("valid", F.coalesce(movie_ok | rating_ok, F.lit(False)))
-            .withColumn("reason", F.when(F.col("kind").isNull(), "untagged")
-                        .when(~F.col("valid"), "unparsable"))
-            .withColumn("m_movieid", F.when(movie_ok, first_id))
-            .withColumn("m_title", F.when(movie_ok, field(F.col("_fields"), 2)))
-            .withColumn("m_genres", F.when(movie_ok & (genres != ""), genres))
-            .withColumn("r_userid", F.when(rating_ok, first_id))
-            .withColumn("r_movieid", F.when(rating_ok, second_id))
-            .withColumn("r_rating", F.when(rating_ok, rating))
-            .drop("_fields"))
+    columns, ``valid`` and ``reason`` (null, untagged or unparsable).
+
+    The split, the per-field parses and the flags are computed in successive
+    projections, each once per row. The finished columns then pass through a
+    one-row generator: filters on them cannot be pushed below it, so the
+    optimizer never re-inlines the split into a filter condition."""
+    cols = messages.columns
+    fields = F.col("_fields")
+    split = messages.withColumn("_fields", csv_fields(F.col("value")))
+    parts = split.select(
+        *cols, last_field(fields).alias("_tag"), F.size(fields).alias("_n"),
+        parse_bigint(field(fields, 1)).alias("_id1"), parse_bigint(field(fields, 2)).alias("_id2"),
+        parse_finite_double(field(fields, 3)).alias("_num3"),
+        field(fields, 2).alias("_f2"), field(fields, 3).alias("_f3"))
+    kind = F.when(F.col("_tag") == MOVIE_TAG, "movie").when(F.col("_tag") == RATING_TAG, "rating")
+    flagged = parts.select(
+        *cols, "_id1", "_id2", "_num3", "_f2", "_f3", kind.alias("kind"),
+        F.coalesce((kind == "movie") & (F.col("_n") >= MIN_FIELDS) & F.col("_id1").isNotNull(),
+                   F.lit(False)).alias("_movie_ok"),
+        F.coalesce((kind == "rating") & (F.col("_n") >= MIN_FIELDS) & F.col("_id1").isNotNull()
+                   & F.col("_id2").isNotNull() & F.col("_num3").isNotNull(), F.lit(False)).alias("_rating_ok"))
+    movie_ok, rating_ok = F.col("_movie_ok"), F.col("_rating_ok")
+    derived = flagged.select(
+        *cols, "kind", (movie_ok | rating_ok).alias("valid"),
+        F.when(F.col("kind").isNull(), "untagged").when(~(movie_ok | rating_ok), "unparsable").alias("reason"),
+        F.when(movie_ok, F.col("_id1")).alias("m_movieid"),
+        F.when(movie_ok, F.col("_f2")).alias("m_title"),
+        F.when(movie_ok & (F.col("_f3") != ""), F.col("_f3")).alias("m_genres"),
+        F.when(rating_ok, F.col("_id1")).alias("r_userid"),
+        F.when(rating_ok, F.col("_id2")).alias("r_movieid"),
+        F.when(rating_ok, F.col("_num3")).alias("r_rating"))
+    fence = F.inline(F.array(F.struct(*[F.col(c) for c in _DERIVED])))
+    return derived.select(*cols, fence)
 
 
 def route_by_tag(messages: DataFrame) -> DataFrame:
