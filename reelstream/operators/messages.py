@@ -96,14 +96,34 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
 
 
-def parse_movie_messages(messages: DataFrame) -> DataFrame:
-    """Movie rows of movie-tagged messages; lines that do not parse drop."""
-    return movie_rows(classify_messages(messages))
-
-
-def parse_rating_messages(messages: DataFrame) -> DataFrame:
-    """Live rating rows of rating-tagged messages; lines that do not parse drop."""
-    return rating_rows(classify_messages(messages))
+class UnparsableMessages(ValueError):
+    """Raised by the ``on_error='fail'`` parse mode."""
+
+
+def _check(classified: DataFrame, kind: str, on_error: str) -> None:
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error is 'drop' or 'fail'")
+    if on_error == "fail":
+        bad = classified.where((F.col("kind") == kind) & ~F.col("valid")).select(*MESSAGE_KEY, "value")
+        first = bad.first()
+        if first is not None:
+            raise UnparsableMessages(f"unparsable {kind} message {first.asDict()}")
+
+
+def parse_movie_messages(messages: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Movie rows of movie-tagged messages; lines that do not parse drop, or
+    raise with ``on_error='fail'`` (which runs a check job first)."""
+    classified = classify_messages(messages)
+    _check(classified, "movie", on_error)
+    return movie_rows(classified)
+
+
+def parse_rating_messages(messages: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Live rating rows of rating-tagged messages; lines that do not parse
+    drop, or raise with ``on_error='fail'``."""
+    classified = classify_messages(messages)
+    _check(classified, "rating", on_error)
+    return rating_rows(classified)
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

@@ -82,3 +82,10 @@ def attach_titles(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left-join one title per movieid; unknown ids get a null title."""
     titles = movie_dim(catalog).select("movieid", "title")
     return df.join(checked_broadcast(titles), "movieid", "left")
+
+
+def register_views(movies: DataFrame, ratings: DataFrame) -> None:
+    """Expose ``movies`` and ``ratings`` as temporary views for ad-hoc SQL,
+    e.g. ``spark.sql("SELECT userid, count(*) FROM ratings GROUP BY userid")``."""
+    movies.createOrReplaceTempView("movies")
+    ratings.createOrReplaceTempView("ratings")

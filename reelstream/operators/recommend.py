@@ -164,6 +164,11 @@ def recommend(model: ALSModel, users: DataFrame, n: int = 5, seen: DataFrame | N
                       F.col("score").cast("float").alias("rating"))
 
 
+def preview(scored: DataFrame, n: int = 2) -> DataFrame:
+    """A small, deterministic sample of scored rows for logging."""
+    return scored.orderBy("userid", "movieid").limit(n)
+
+
 def with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     titles = checked_broadcast(movie_dim(catalog).select("movieid", "title"))
     return recs.join(titles, "movieid", "left").select("userid", "rank", "movieid", "title", "rating")

@@ -59,6 +59,12 @@ class ResultStore:
     def table(self, name: str) -> KeyedTable:
         return self.tables[name]
 
+    def create(self) -> None:
+        """Give every table that has no version yet an empty first version."""
+        for table in self.tables.values():
+            if table.current_version() is None:
+                table.truncate("created")
+
     def truncate(self, tag: str, names: list[str] | None = None) -> None:
         """Empty the named tables (all twelve by default)."""
         for name in names or list(self.tables):

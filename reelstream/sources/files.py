@@ -27,3 +27,25 @@ def read_ratings_file(spark: SparkSession, path: str, header: bool = False) -> D
            .option("mode", "PERMISSIVE").csv(path))
     return raw.select("userid", "movieid", "rating",
                       F.timestamp_seconds("epoch_seconds").alias("rated_at"))
+
+
+def drop_header(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Drop every line equal to the header; by default the header is the first
+    line of the input, which is read once to find it."""
+    if header is None:
+        first = lines.select("value").first()
+        if first is None:
+            return lines
+        header = first["value"]
+    return lines.where(F.col("value").isNull() | (F.col("value") != F.lit(header)))
+
+
+def tagged_file_lines(spark: SparkSession, path: str, tag: str, topic: str,
+                      skip_header: bool = True) -> DataFrame:
+    """Lines of a text file, header dropped, each followed by ``,tag``, as
+    keyless ``(topic, value)`` messages: what the file-to-topic producer sends."""
+    lines = spark.read.text(path)
+    if skip_header:
+        lines = drop_header(lines)
+    return lines.select(F.lit(topic).alias("topic"),
+                        F.concat(F.col("value"), F.lit("," + tag)).alias("value"))

@@ -37,6 +37,7 @@ from reelstream.plans.result_tables import ResultStore
 from reelstream.schemas import MESSAGE_KEY
 from reelstream.sinks.batch_table import BatchTable
 from reelstream.sinks.keyed_table import KeyedTable, TableSpec
+from reelstream.streaming.runner import run_stream
 from reelstream.streaming.source import FeedSource, read_feed_stream
 from reelstream.streaming.summaries import SUMMARIES, TABLE_FROM_SUMMARY, merged
 
@@ -190,10 +191,7 @@ class FeedJob:
         """Start the query; ``trigger`` defaults to a 10-second processing-time
         interval, the original job's batch interval."""
         stream = read_feed_stream(self.spark, source).dropDuplicates(MESSAGE_KEY)
-        writer = (stream.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", self.checkpoint)
-                  .trigger(**(trigger or {"processingTime": "10 seconds"})))
-        return writer.start()
+        return run_stream(stream, self.process, self.checkpoint, trigger)
 
     def run_available(self, source: FeedSource) -> None:
         """Process everything available now, then stop."""
