@@ -23,6 +23,7 @@ message times are kept. Batches with no data are skipped.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,16 @@ def catalog_movie_rows(catalog: DataFrame) -> DataFrame:
                                      F.lit(0).cast("bigint").alias("msg_offset"))
 
 
+def run_together(actions: list[Callable[[], object]], workers: int = 8) -> list[object]:
+    """Run independent Spark actions from a thread pool so their jobs share
+    the cluster instead of queueing one after another; errors propagate."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 class FeedJob:
     """State folders and the per-batch logic of the stream job."""
 
@@ -112,6 +123,13 @@ class FeedJob:
         self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}", spec.schema)
                           for name, spec in SUMMARIES.items()}
 
+    def build_summaries(self) -> None:
+        """Compute the history summaries the configured tables need."""
+        if self.refresh != "incremental":
+            return
+        needed = sorted({TABLE_FROM_SUMMARY[t][0] for t in self.tables if t in TABLE_FROM_SUMMARY})
+        run_together([lambda n=n: self.history_summary(n) for n in needed])
+
     def history_summary(self, name: str) -> DataFrame:
         """The named summary of the history, computed on first use and kept
         below the job folder, so restarts reuse it."""
@@ -137,20 +155,26 @@ class FeedJob:
 
     # -- per-batch logic ------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        tag = f"b{batch_id}"
-        if self.movies.current_version() is None:
-            self.movies.upsert(catalog_movie_rows(self.catalog), "catalog")
-        classified = msg.classify_messages(batch).persist()
-        held = [classified]
+        # The batch plan holds the stateful de-duplication: run it once.
+        batch = batch.persist()
+        held = [batch]
         try:
+            if batch.isEmpty():
+                return
+            tag = f"b{batch_id}"
+            if self.movies.current_version() is None:
+                self.movies.upsert(catalog_movie_rows(self.catalog), "catalog")
+            self.build_summaries()
+            classified = msg.classify_messages(batch).persist()
+            held.append(classified)
             batch_ratings = msg.rating_rows(classified, with_time=True)
             batch_movies = msg.movie_rows(classified, with_time=True)
-            self.live_ratings.append(batch_ratings, batch_id)
-            self.live_movies.append(batch_movies, batch_id)
-            self.quarantine.append(msg.quarantine_rows(classified), batch_id)
-            self.movies.upsert(feed_movie_rows(batch_movies), tag, keep_better=True)
+            run_together([
+                lambda: self.live_ratings.append(batch_ratings, batch_id),
+                lambda: self.live_movies.append(batch_movies, batch_id),
+                lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
+                lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag, keep_better=True),
+            ])
             if self.scope == "cumulative":
                 live, movies = self.live_ratings.read(), self.current_movies()
             else:
@@ -158,8 +182,10 @@ class FeedJob:
             live = live.select("userid", "movieid", "rating")
             movies = movies.persist()
             held.append(movies)
-            for name in self.tables:
-                self.results.table(name).upsert(self.table_rows(name, live, movies), tag)
+
+            def refresh(name: str) -> Callable[[], object]:
+                return lambda: self.results.table(name).upsert(self.table_rows(name, live, movies), tag)
+            run_together([refresh(name) for name in self.tables])
             if self.recommend:
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
                 self._refresh_recommendations(ratings, tag)
