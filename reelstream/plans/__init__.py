@@ -13,8 +13,17 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """Jobs with a SQL statement; files starting with ``_`` are shared parts."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The statement for job ``name``; a line ``-- include: _part`` is replaced
+    by the common table expressions of ``sql/_part.sql``."""
+    lines = []
+    for line in (SQL_DIR / f"{name}.sql").read_text().splitlines():
+        if line.startswith("-- include: "):
+            lines.append((SQL_DIR / f"{line.removeprefix('-- include: ').strip()}.sql").read_text().rstrip())
+        else:
+            lines.append(line)
+    return "\n".join(lines) + "\n"

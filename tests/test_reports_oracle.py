@@ -3,15 +3,19 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from reelstream.plans import feed, reports, sql_names, sql_text
+from reelstream.plans import feed, recommender, reports, sql_names, sql_text, streams
 
-REPORT_JOBS = [name for name in sql_names() if hasattr(reports, name) or hasattr(feed, name)]
+MODULES = [reports, feed, recommender, streams]
+JOBS = [name for name in sql_names() if any(hasattr(m, name) for m in MODULES)]
 
 
-@pytest.mark.parametrize("name", REPORT_JOBS)
+def job_of(name):
+    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
+
+
+@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_matches_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = duckdb_rows(data_dir, sql_text(name))
-    job = getattr(reports, name, None) or getattr(feed, name)
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(job_of(name)(spark, data_dir), expected)
