@@ -1,7 +1,7 @@
 -- Extreme-rating winners per user: live ratings replace history for the users they hold.
 WITH
--- include: _feed,
-hist AS (SELECT u.userid, m.title, u.rating FROM usable u JOIN movies m USING (movieid)
+-- include: _feed
+, hist AS (SELECT u.userid, m.title, u.rating FROM usable u JOIN movies m USING (movieid)
          WHERE u.rating > 4 OR u.rating < 1),
 fresh AS (SELECT l.userid, m.title, l.rating FROM live l JOIN movies m USING (movieid)
           WHERE l.rating > 4 OR l.rating < 1),
