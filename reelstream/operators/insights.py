@@ -88,3 +88,30 @@ def unrated_movies(ratings: DataFrame, catalog: DataFrame, user: int = 4169) ->
     rated = ratings.where(F.col("userid") == F.lit(user).cast("bigint")).select("movieid")
     return (movie_dim(catalog).join(rated, "movieid", "left_anti")
             .select(F.lit(user).cast("bigint").alias("userid"), "movieid", "title"))
+
+
+def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per genre: rated movies, rating rows and mean rating over usable rows
+    of catalog movies, splitting the genre string on the pipe.
+
+    Rows are first reduced to one (count, sum) per movie map-side, so the
+    per-genre step only sees one row per movie and genre."""
+    per_movie = ratings.groupBy("movieid").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    movies = checked_broadcast(movie_dim(catalog).where(F.col("genres").isNotNull()))
+    genre = F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre_raw")
+    exploded = (per_movie.join(movies, "movieid").select("movieid", "n", "total", genre)
+                .withColumn("genre", F.trim(F.col("genre_raw")))
+                .where((F.col("genre") != "") & (F.col("genre") != UNSPECIFIED_GENRE)))
+    return exploded.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movies"), F.sum("n").alias("rating_rows"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
+def rating_value_distribution(ratings: DataFrame) -> DataFrame:
+    """Rows per distinct rating value with their share of all usable rows;
+    values outside 0 to 5 or off the half-step grid show up here."""
+    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_rows"))
+    total = F.sum("rating_rows").over(Window.partitionBy(F.lit(0)))
+    on_grid = (F.col("rating") >= 0) & (F.col("rating") <= 5) & (F.col("rating") * 2 == F.floor(F.col("rating") * 2))
+    return counts.select("rating", "rating_rows", (F.col("rating_rows") / total).alias("share"),
+                         on_grid.alias("on_scale"))

@@ -129,3 +129,20 @@ def parse_rating_messages(messages: DataFrame, on_error: str = "drop") -> DataFr
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that are neither a valid movie nor a valid rating, with reason."""
     return quarantine_rows(classify_messages(messages))
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per topic: delivered rows, distinct messages, redelivered copies and
+    how the distinct messages classify (movies, ratings, untagged,
+    unparsable). A monitor for the at-least-once feed."""
+    delivered = feed.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
+    classified = classify_messages(dedupe_messages(feed))
+    kinds = classified.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("valid") & (F.col("kind") == "movie"), 1)).alias("movies"),
+        F.count(F.when(F.col("valid") & (F.col("kind") == "rating"), 1)).alias("ratings"),
+        F.count(F.when(F.col("reason") == "untagged", 1)).alias("untagged"),
+        F.count(F.when(F.col("reason") == "unparsable", 1)).alias("unparsable"))
+    return delivered.join(kinds, "topic").select(
+        "topic", "delivered", "messages", (F.col("delivered") - F.col("messages")).alias("redelivered"),
+        "movies", "ratings", "untagged", "unparsable")

@@ -62,3 +62,8 @@ def rating_feed_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_dir(spark, "rating-feed")
     producer.publish(producer.rating_lines(read_history(spark, data_dir)), target)
     return spark.read.parquet(target)
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery and classification counts per topic of the feed."""
+    return msg.feed_health(read_feed(spark, data_dir))

@@ -108,3 +108,11 @@ def most_liked_and_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unrated_movies(*_inputs(spark, data_dir))
+
+
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.genre_rating_stats(*_inputs(spark, data_dir))
+
+
+def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.rating_value_distribution(scan_ratings_history(spark, data_dir))
