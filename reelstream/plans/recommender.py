@@ -117,12 +117,13 @@ def recommender_run(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER
     catalog = read_catalog(spark, data_dir)
     recs = rec.with_titles(rec.recommend(model, spark.range(1).select(
         F.lit(user).cast("bigint").alias("userid")), n), catalog)
-    recs.write.parquet(f"{root}/_runs/recommendations")
-    recs = spark.read.parquet(f"{root}/_runs/recommendations")
+    run = fresh_dir(spark, "recommender-run")
+    recs.write.parquet(f"{run}/recommendations")
+    recs = spark.read.parquet(f"{run}/recommendations")
     KeyedTable(spark, f"{root}/top_n_recommendations", TABLES["top_n_recommendations"]).upsert(recs, "run-1")
     KeyedTable(spark, f"{root}/predict_ratings", TABLES["predict_ratings"]).upsert(
         predict_one(spark, model, user, movie), "run-1")
     test = split.where(~F.col("is_train")).select("userid", "movieid", "rating")
     rec.holdout_rmse(rec.predict_pairs(test, model), split.where("is_train")) \
-        .write.parquet(f"{root}/_runs/holdout_rmse")
+        .write.parquet(f"{run}/holdout_rmse")
     return recs

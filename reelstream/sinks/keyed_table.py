@@ -7,8 +7,10 @@ a single winner chosen by a fixed order, so the outcome does not depend on
 partitioning.
 
 Storage: each write produces a complete snapshot folder
-``<root>/v<sequence>-<tag>``; Spark's commit marker ``_SUCCESS`` makes it
-visible, and readers take the highest committed sequence. A write whose tag
+``<root>/v<sequence>-<tag>.<attempt>``; Spark's commit marker ``_SUCCESS``
+makes it visible, and readers take the highest committed sequence. An attempt
+that died before committing leaves a folder without the marker, which is
+ignored, and the retry writes under a new attempt name. A write whose tag
 is already committed (a replayed micro-batch) is skipped, which makes
 ``foreachBatch`` writes idempotent. One writer per table is assumed.
 
@@ -20,6 +22,7 @@ connector) can be used instead through ``ConnectorTable``.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from reelstream.sinks import storage
 
-_VERSION = re.compile(r"^v(\d{10})-(.+)$")
+_VERSION = re.compile(r"^v(\d{10})-(.+)\.([0-9a-f]{8})$")
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,7 @@ class KeyedTable:
         ``keep_better`` the stored row and the new rows compete under the
         spec's preference order, so the result does not depend on the order
         in which writes arrive."""
-        if not re.fullmatch(r"[A-Za-z0-9_.=-]+", tag):
+        if not re.fullmatch(r"[A-Za-z0-9_=-]+", tag):
             raise ValueError(f"bad tag {tag!r}")
         versions = self._versions()
         if any(t == tag for _, t, _ in versions):
@@ -135,7 +138,7 @@ class KeyedTable:
             merged = old.join(incoming.select(*self.spec.key), list(self.spec.key), "left_anti") \
                         .unionByName(incoming)
         sequence = (previous[0] + 1) if previous else 1
-        name = f"v{sequence:010d}-{tag}"
+        name = f"v{sequence:010d}-{tag}.{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         if previous is not None and not self.keep_history and previous[2] in self._written:
             storage.remove_own(self.spark, f"{self.root}/{previous[2]}")
@@ -148,7 +151,7 @@ class KeyedTable:
             return False
         current = self.current_version()
         sequence = (current[0] + 1) if current else 1
-        name = f"v{sequence:010d}-{tag}"
+        name = f"v{sequence:010d}-{tag}.{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame([], self.spec.struct_type()).write.parquet(f"{self.root}/{name}")
         self._written.append(name)
         return True

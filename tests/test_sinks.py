@@ -77,3 +77,15 @@ def test_later_refresh_wins(spark, odd):
     for user, (title, value) in final.items():
         expect = live_best.get(user) or hist_best[user]
         assert title == expect[0] and abs(value - expect[1]) < 1e-6
+
+
+def test_uncommitted_attempt_is_ignored(spark, scratch):
+    import os
+    spec = TABLES["activeusers"]
+    table = KeyedTable(spark, f"{scratch}/t", spec)
+    assert table.upsert(spark.createDataFrame([(1, 5)], "userid BIGINT, moviescount BIGINT"), "b1")
+    # a folder left by an attempt that died before committing
+    os.makedirs(f"{scratch}/t/v0000000002-b2.deadbeef")
+    assert not table.applied("b2")
+    assert table.upsert(spark.createDataFrame([(2, 7)], "userid BIGINT, moviescount BIGINT"), "b2")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 5), (2, 7)]
