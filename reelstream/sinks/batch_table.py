@@ -5,6 +5,12 @@ marker ``_SUCCESS`` makes it visible and the first committed attempt of a
 batch id is the one readers see. A replayed batch finds its id committed and
 writes nothing, so ``foreachBatch`` output is exactly-once without deleting
 anything.
+
+``compact(upto)`` rewrites all committed batches up to ``upto`` into one
+folder ``upto=<id>-<attempt>``; readers then take the newest committed
+compaction plus the batches after it, so a long-running stream does not read
+an ever-growing number of small folders. Batch folders written by this
+object in the same run are removed once a compaction covers them.
 """
 
 from __future__ import annotations
@@ -18,29 +24,65 @@ from pyspark.sql.types import StructType
 from reelstream.sinks import storage
 
 _BATCH = re.compile(r"^batch=(\d{12})-([0-9a-f]+)$")
+_COMPACT = re.compile(r"^upto=(\d{12})-([0-9a-f]+)$")
 
 
 class BatchTable:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), StructType.fromDDL(schema)
+        self._written: set[str] = set()
 
-    def committed(self) -> dict[int, str]:
-        found: dict[int, str] = {}
+    def _listing(self) -> tuple[dict[int, str], dict[int, str]]:
+        batches: dict[int, str] = {}
+        compactions: dict[int, str] = {}
         for name in storage.child_dirs(self.spark, self.root):
-            match = _BATCH.match(name)
-            if match and storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                found.setdefault(int(match.group(1)), f"{self.root}/{name}")
-        return found
+            for pattern, found in ((_BATCH, batches), (_COMPACT, compactions)):
+                match = pattern.match(name)
+                if match and storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                    found.setdefault(int(match.group(1)), f"{self.root}/{name}")
+        return batches, compactions
+
+    def committed(self) -> dict[int, str]:
+        """Committed batch folders by batch id."""
+        return self._listing()[0]
+
+    def _live_paths(self) -> list[str]:
+        batches, compactions = self._listing()
+        upto = max(compactions) if compactions else -1
+        paths = [compactions[upto]] if compactions else []
+        return paths + [batches[b] for b in sorted(batches) if b > upto]
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        if batch_id in self.committed():
+        batches, compactions = self._listing()
+        if batch_id in batches or (compactions and batch_id <= max(compactions)):
             return False
         target = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows.select(*[f.name for f in self.schema.fields]).write.parquet(target)
+        self._written.add(target)
+        return True
+
+    def compact(self, upto: int, files: int | None = None) -> bool:
+        """Merge every committed batch up to ``upto`` into one folder."""
+        batches, compactions = self._listing()
+        done = max(compactions) if compactions else -1
+        if upto <= done or not any(b <= upto for b in batches):
+            return False
+        paths = ([compactions[done]] if compactions else []) + \
+            [batches[b] for b in sorted(batches) if done < b <= upto]
+        data = self.spark.read.schema(self.schema).parquet(*paths)
+        if files:
+            data = data.repartition(files)
+        target = f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+        data.write.parquet(target)
+        for path in paths:
+            if path in self._written:
+                storage.remove_own(self.spark, path)
+                self._written.discard(path)
+        self._written.add(target)
         return True
 
     def read(self) -> DataFrame:
-        paths = sorted(self.committed().values())
+        paths = self._live_paths()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -102,12 +102,14 @@ class FeedJob:
 
     def __init__(self, spark: SparkSession, history: DataFrame, catalog: DataFrame, root: str,
                  scope: str = "cumulative", tables: list[str] | None = None,
-                 recommend: bool = False, params: dict | None = None, refresh: str = "incremental"):
+                 recommend: bool = False, params: dict | None = None, refresh: str = "incremental",
+                 compact_every: int = 50):
         if scope not in ("cumulative", "batch"):
             raise ValueError("scope is 'cumulative' or 'batch'")
         if refresh not in ("incremental", "full"):
             raise ValueError("refresh is 'incremental' or 'full'")
         self.refresh = refresh
+        self.compact_every = compact_every
         self.spark, self.root, self.scope = spark, root.rstrip("/"), scope
         self.history = history.select("userid", "movieid", "rating")
         self.catalog = catalog
@@ -175,6 +177,9 @@ class FeedJob:
                 lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
                 lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag, keep_better=True),
             ])
+            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+                run_together([lambda t=t: t.compact(batch_id)
+                              for t in (self.live_ratings, self.live_movies, self.quarantine)])
             if self.scope == "cumulative":
                 live, movies = self.live_ratings.read(), self.current_movies()
             else:

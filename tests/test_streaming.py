@@ -139,3 +139,17 @@ def test_incremental_refresh_equals_full(spark, odd):
         inc, full = results[("incremental", scope)], results[("full", scope)]
         for name in inc:
             assert inc[name] == full[name], (scope, name)
+
+
+def test_compaction_keeps_rows(spark, odd):
+    import tempfile
+    base = tempfile.mkdtemp(prefix="reelstream-compact-")
+    for i, part in enumerate(_feed_parts(odd)):
+        _write(f"{base}/in", i, part)
+    job = FeedJob(spark, usable_ratings(read_history(spark, odd)), read_catalog(spark, odd), f"{base}/job",
+                  tables=["activeusers"], compact_every=2)
+    job.run_available(FeedSource(path=f"{base}/in", max_files=1))
+    assert _rows(job.live_ratings.read().drop("msg_time")) == _rows(feed.parse_rating_messages(spark, odd))
+    names = os.listdir(f"{base}/job/live_ratings")
+    assert any(n.startswith("upto=") for n in names)
+    assert not job.live_ratings.append(job.live_ratings.read(), 0)
