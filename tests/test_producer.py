@@ -77,3 +77,16 @@ def test_published_ratings(spark, sf001):
     published = feed.rating_feed_producer(spark, sf001)
     assert published.count() == read_history(spark, sf001).count()
     assert published.where(~F.col("value").endswith(",r")).count() == 0
+
+
+def test_building_block_jobs(spark, sf001):
+    from reelstream.plans import blocks
+    from reelstream.sources.tables import read_catalog, read_history
+    published = blocks.publish_tagged_lines(spark, sf001)
+    assert published.count() == read_catalog(spark, sf001).count() + read_history(spark, sf001).count()
+    lines = blocks.drop_header_lines(spark, sf001)
+    assert lines.count() == read_catalog(spark, sf001).count()
+    assert lines.where(F.col("value").startswith("movieid,")).count() == 0
+    batches = blocks.stream_micro_batches(spark, sf001).collect()
+    assert sum(r.messages for r in batches) == feed.dedupe_feed_messages(spark, sf001).count()
+    assert blocks.encode_rating_lines(spark, sf001).count() == read_history(spark, sf001).count()

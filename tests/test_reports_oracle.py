@@ -3,9 +3,9 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from reelstream.plans import feed, recommender, reports, sql_names, sql_text, streams
+from reelstream.plans import blocks, feed, recommender, reports, sql_names, sql_text, streams
 
-MODULES = [reports, feed, recommender, streams]
+MODULES = [reports, feed, recommender, streams, blocks]
 JOBS = [name for name in sql_names() if any(hasattr(m, name) for m in MODULES)]
 
 
