@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.operators.dims import checked_broadcast, movie_dim
-from reelstream.operators.ratings import of_known_movies, with_movies
+from reelstream.operators.ratings import with_movies
 
 DEFAULT_YEAR = 1993
 DEFAULT_PREFIX = "M"
@@ -102,7 +102,3 @@ def zero_ratings(ratings: DataFrame, movies: DataFrame, current: bool = False) -
     """Rows whose rating is exactly zero, with user and title."""
     zeros = ratings.where(F.col("rating") == F.lit(0.0))
     return with_movies(zeros, None, _movies(movies, current)).select("userid", "title", "rating")
-
-
-def ratings_of_known_movies(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    return of_known_movies(ratings, catalog)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelstream.operators import producer, reports
 from reelstream.operators.dims import movie_dim
-from reelstream.operators.messages import dedupe_messages
 from reelstream.operators.ratings import register_views, usable_ratings
 from reelstream.plans.result_tables import TABLES, ResultStore
 from reelstream.session import fresh_dir

@@ -13,7 +13,8 @@ from reelstream.operators.dims import movie_dim
 from reelstream.sources.tables import read_catalog, read_history, read_requests
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Usable history rows and the movie catalog of ``data_dir``."""
     return rt.usable_ratings(read_history(spark, data_dir)), read_catalog(spark, data_dir)
 
 
@@ -34,11 +35,11 @@ def validate_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rt.orphan_ratings(*_inputs(spark, data_dir))
+    return rt.orphan_ratings(*inputs(spark, data_dir))
 
 
 def join_ratings_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings, catalog = _inputs(spark, data_dir)
+    ratings, catalog = inputs(spark, data_dir)
     return rt.with_movies(ratings, catalog).select(
         "userid", "movieid", "rating", "title", "genres")
 
@@ -51,7 +52,7 @@ def lookup_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.movie_rating_stats(*_inputs(spark, data_dir))
+    return reports.movie_rating_stats(*inputs(spark, data_dir))
 
 
 def titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,11 @@ def titles_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.user_rating_count(*_inputs(spark, data_dir))
+    return reports.user_rating_count(*inputs(spark, data_dir))
 
 
 def top_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_rating_rows(*_inputs(spark, data_dir))
+    return reports.top_rating_rows(*inputs(spark, data_dir))
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,19 +76,19 @@ def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_above(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ratings_above(*_inputs(spark, data_dir))
+    return reports.ratings_above(*inputs(spark, data_dir))
 
 
 def movie_ratings_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.movie_ratings_with_genres(*_inputs(spark, data_dir))
+    return reports.movie_ratings_with_genres(*inputs(spark, data_dir))
 
 
 def extreme_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.extreme_ratings(*_inputs(spark, data_dir))
+    return reports.extreme_ratings(*inputs(spark, data_dir))
 
 
 def zero_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.zero_ratings(*_inputs(spark, data_dir))
+    return reports.zero_ratings(*inputs(spark, data_dir))
 
 
 def titles_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,23 +96,23 @@ def titles_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.user_top_movies(*_inputs(spark, data_dir))
+    return insights.user_top_movies(*inputs(spark, data_dir))
 
 
 def top_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.top_movie_per_genre(*_inputs(spark, data_dir))
+    return insights.top_movie_per_genre(*inputs(spark, data_dir))
 
 
 def most_liked_and_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.most_liked_and_disliked(*_inputs(spark, data_dir))
+    return insights.most_liked_and_disliked(*inputs(spark, data_dir))
 
 
 def unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.unrated_movies(*_inputs(spark, data_dir))
+    return insights.unrated_movies(*inputs(spark, data_dir))
 
 
 def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.genre_rating_stats(*_inputs(spark, data_dir))
+    return insights.genre_rating_stats(*inputs(spark, data_dir))
 
 
 def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.operators import reports
 from reelstream.plans import feed
-from reelstream.plans.reports import _inputs
+from reelstream.plans.reports import inputs
 from reelstream.plans.result_tables import TABLES
 from reelstream.session import fresh_dir
 from reelstream.sinks.keyed_table import KeyedTable
@@ -26,11 +26,11 @@ def store(spark: SparkSession, name: str, rows: DataFrame, tag: str = "refresh-1
 
 
 def store_max_min_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(spark, "max_min_ratings", reports.movie_rating_stats(*_inputs(spark, data_dir)))
+    return store(spark, "max_min_ratings", reports.movie_rating_stats(*inputs(spark, data_dir)))
 
 
 def store_titles_above_4(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(spark, "movietitles_above_4_ratings", reports.ratings_above(*_inputs(spark, data_dir)))
+    return store(spark, "movietitles_above_4_ratings", reports.ratings_above(*inputs(spark, data_dir)))
 
 
 def store_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,35 +44,35 @@ def store_titles_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_user_rating_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, "movies_rated_by_specific_user",
-                 reports.user_rating_count(*_inputs(spark, data_dir)))
+                 reports.user_rating_count(*inputs(spark, data_dir)))
 
 
 def store_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings, _ = _inputs(spark, data_dir)
+    ratings, _ = inputs(spark, data_dir)
     return store(spark, "activeusers", reports.most_active_users(ratings))
 
 
 def store_top10movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(spark, "top10movies", reports.top_rating_rows(*_inputs(spark, data_dir)))
+    return store(spark, "top10movies", reports.top_rating_rows(*inputs(spark, data_dir)))
 
 
 def store_extreme_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(spark, "mostlikedanddisliked_movies", reports.extreme_ratings(*_inputs(spark, data_dir)))
+    return store(spark, "mostlikedanddisliked_movies", reports.extreme_ratings(*inputs(spark, data_dir)))
 
 
 def store_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark, "ratedmovies_base_on_genres",
-                 reports.movie_ratings_with_genres(*_inputs(spark, data_dir)))
+                 reports.movie_ratings_with_genres(*inputs(spark, data_dir)))
 
 
 def store_zero_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(spark, "not_rated_movies", reports.zero_ratings(*_inputs(spark, data_dir)))
+    return store(spark, "not_rated_movies", reports.zero_ratings(*inputs(spark, data_dir)))
 
 
 def upsert_later_batch_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme ratings over history, then over the live ratings alone, upserted
     in turn: the later refresh replaces the users it holds."""
-    history, catalog = _inputs(spark, data_dir)
+    history, catalog = inputs(spark, data_dir)
     live = feed.live_ratings(spark, data_dir)
     table = new_table(spark, "mostlikedanddisliked_movies")
     table.upsert(reports.extreme_ratings(history, catalog), "history")

@@ -65,9 +65,9 @@ def test_truncate_and_store(spark, scratch):
 def test_later_refresh_wins(spark, odd):
     from reelstream.operators import reports
     from reelstream.plans import feed
-    from reelstream.plans.reports import _inputs
+    from reelstream.plans.reports import inputs
     final = {r.userid: (r.title, r.mostlikedanddisliked) for r in stored.upsert_later_batch_wins(spark, odd).collect()}
-    history, catalog = _inputs(spark, odd)
+    history, catalog = inputs(spark, odd)
     live = reports.extreme_ratings(feed.live_ratings(spark, odd), catalog)
     spec = TABLES["mostlikedanddisliked_movies"]
     live_best = {r.userid: (r.title, float(r.mostlikedanddisliked)) for r in winners(live, spec).collect()}
