@@ -30,6 +30,7 @@ RANK, MAX_ITER, REG_PARAM, SEED = 20, 10, 0.01, 0
 TRAIN_FRACTION = 0.8
 USERS_PER_BLOCK = 2048
 MOVIES_PER_BLOCK = 50_000
+MAX_BLOCKS = 1024
 # Users scored together in one matrix product inside a task.
 _USER_CHUNK = 256
 
@@ -59,11 +60,12 @@ def train_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg:
 
     Repeated rows weigh as often as they occur. Ids must fit in 32 bits, which
     the cast checks. ``blocks`` sets the user and item block counts; by
-    default they follow the input's partition count."""
+    default one block per core of the cluster (at most 1024), so every core
+    solves one block per half-iteration."""
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
               userCol="userid", itemCol="movieid", ratingCol="rating", coldStartStrategy="drop")
     if blocks is None:
-        blocks = max(1, min(train.rdd.getNumPartitions(), 200))
+        blocks = max(1, min(train.sparkSession.sparkContext.defaultParallelism, MAX_BLOCKS))
     als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     data = train.select(F.col("userid").cast("int").alias("userid"),
                         F.col("movieid").cast("int").alias("movieid"),
