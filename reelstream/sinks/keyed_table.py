@@ -6,17 +6,17 @@ and rows are never deleted. Within one write, rows sharing a key collapse to
 a single winner chosen by a fixed order, so the outcome does not depend on
 partitioning.
 
-Storage: each write produces a complete snapshot folder
-``<root>/v<sequence>-<tag>.<attempt>``; Spark's commit marker ``_SUCCESS``
-makes it visible, and readers take the highest committed sequence. An attempt
-that died before committing leaves a folder without the marker, which is
-ignored, and the retry writes under a new attempt name. A write whose tag
-is already committed (a replayed micro-batch) is skipped, which makes
-``foreachBatch`` writes idempotent. One writer per table is assumed.
-
-Every write rewrites the table. That is fine for tables bounded by the number
-of movies or users; a store with native upserts (a Cassandra or lakehouse
-connector) can be used instead through ``ConnectorTable``.
+Storage: versions live in folders ``<root>/v<sequence>-<kind>-<tag>.<attempt>``
+(kind ``base`` or ``delta``, see ``KeyedTable``); Spark's commit marker
+``_SUCCESS`` makes a version visible. An attempt that died before committing
+leaves a folder without the marker, which is ignored, and the retry writes
+under a new attempt name. A write whose tag is already committed (a replayed
+micro-batch) is skipped, which makes ``foreachBatch`` writes idempotent. One
+writer per table is assumed.
+
+A write costs what its own rows cost; the whole table is rewritten only on
+compaction. A store with native upserts (a Cassandra or lakehouse connector)
+can be used instead through ``ConnectorTable``.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from reelstream.sinks import storage
 
-_VERSION = re.compile(r"^v(\d{10})-(.+)\.([0-9a-f]{8})$")
+_VERSION = re.compile(r"^v(\d{10})-(base|delta)-(.+)\.([0-9a-f]{8})$")
 
 
 @dataclass(frozen=True)
@@ -86,74 +86,107 @@ def winners(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 class KeyedTable:
-    """A keyed result table stored as parquet snapshots below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, keep_history: bool = False):
+    """A keyed result table stored as parquet versions below ``root``.
+
+    ``merge='latest'``: a key written later replaces the stored row.
+    ``merge='best'``: stored and new rows compete under the spec's preference
+    order, so the result does not depend on the order of writes.
+
+    A write appends a delta version holding only its own rows; every
+    ``compact_every``-th write instead writes a base version with the whole
+    resolved table. Readers take the newest base plus the deltas after it and
+    resolve each key (newest delta wins, or best row), which is an aggregation
+    that combines map-side. Versions this object wrote and a newer base
+    supersedes are removed unless ``keep_history``."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, keep_history: bool = False,
+                 merge: str = "latest", compact_every: int = 20):
+        if merge not in ("latest", "best"):
+            raise ValueError("merge is 'latest' or 'best'")
         self.spark, self.root, self.spec = spark, root.rstrip("/"), spec
-        self.keep_history = keep_history
+        self.keep_history, self.merge, self.compact_every = keep_history, merge, compact_every
         self._written: list[str] = []
 
-    def _versions(self) -> list[tuple[int, str, str]]:
+    def _versions(self) -> list[tuple[int, str, str, str]]:
+        """Committed versions as (sequence, kind, tag, folder), oldest first."""
         found = []
         for name in storage.child_dirs(self.spark, self.root):
             match = _VERSION.match(name)
             if match and storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                found.append((int(match.group(1)), match.group(2), name))
+                found.append((int(match.group(1)), match.group(2), match.group(3), name))
         return sorted(found)
 
-    def current_version(self) -> tuple[int, str, str] | None:
+    def current_version(self) -> tuple[int, str, str, str] | None:
         versions = self._versions()
         return versions[-1] if versions else None
 
     def applied(self, tag: str) -> bool:
-        return any(t == tag for _, t, _ in self._versions())
+        return any(t == tag for _, _, t, _ in self._versions())
+
+    @staticmethod
+    def _live(versions: list[tuple[int, str, str, str]]) -> list[tuple[int, str, str, str]]:
+        bases = [i for i, v in enumerate(versions) if v[1] == "base"]
+        return versions[bases[-1]:] if bases else versions
+
+    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        if self.merge == "best":
+            union = parts[0]
+            for part in parts[1:]:
+                union = union.unionByName(part)
+            return conform(winners(union, self.spec), self.spec)
+        tagged = parts[0].withColumn("_seq", F.lit(0))
+        for i, part in enumerate(parts[1:], start=1):
+            tagged = tagged.unionByName(part.withColumn("_seq", F.lit(i)))
+        payload = [c for c in self.spec.columns() if c not in self.spec.key]
+        newest = F.max(F.struct("_seq", *payload)).alias("_row")
+        return tagged.groupBy(*self.spec.key).agg(newest).select(
+            *self.spec.key, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*self.spec.columns())
 
     def read(self) -> DataFrame:
-        current = self.current_version()
-        if current is None:
+        live = self._live(self._versions())
+        if not live:
             return self.spark.createDataFrame([], self.spec.struct_type())
-        return self.spark.read.schema(self.spec.struct_type()).parquet(f"{self.root}/{current[2]}")
+        schema = self.spec.struct_type()
+        return self._resolve([self.spark.read.schema(schema).parquet(f"{self.root}/{v[3]}") for v in live])
 
-    def upsert(self, rows: DataFrame, tag: str, keep_better: bool = False) -> bool:
-        """Merge ``rows`` into the table; returns False when ``tag`` was
-        already applied and nothing was written.
+    def _write(self, data: DataFrame, sequence: int, kind: str, tag: str) -> None:
+        name = f"v{sequence:010d}-{kind}-{tag}.{uuid.uuid4().hex[:8]}"
+        data.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        self._written.append(name)
 
-        By default a key in ``rows`` replaces the stored row. With
-        ``keep_better`` the stored row and the new rows compete under the
-        spec's preference order, so the result does not depend on the order
-        in which writes arrive."""
+    def upsert(self, rows: DataFrame, tag: str) -> bool:
+        """Merge ``rows`` into the table; returns False when ``tag`` was
+        already applied and nothing was written."""
         if not re.fullmatch(r"[A-Za-z0-9_=-]+", tag):
             raise ValueError(f"bad tag {tag!r}")
         versions = self._versions()
-        if any(t == tag for _, t, _ in versions):
+        if any(t == tag for _, _, t, _ in versions):
             return False
         incoming = conform(winners(rows, self.spec), self.spec)
-        previous = versions[-1] if versions else None
-        if previous is None:
-            merged = incoming
-        elif keep_better:
-            merged = conform(winners(self.read().unionByName(incoming), self.spec), self.spec)
+        live = self._live(versions)
+        sequence = (versions[-1][0] + 1) if versions else 1
+        if not live:
+            self._write(incoming, sequence, "base", tag)
+        elif len(live) < self.compact_every:
+            self._write(incoming, sequence, "delta", tag)
         else:
-            old = self.read()
-            merged = old.join(incoming.select(*self.spec.key), list(self.spec.key), "left_anti") \
-                        .unionByName(incoming)
-        sequence = (previous[0] + 1) if previous else 1
-        name = f"v{sequence:010d}-{tag}.{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{self.root}/{name}")
-        if previous is not None and not self.keep_history and previous[2] in self._written:
-            storage.remove_own(self.spark, f"{self.root}/{previous[2]}")
-        self._written.append(name)
+            self._write(self._resolve([self.read(), incoming]), sequence, "base", tag)
+            if not self.keep_history:
+                for v in live:
+                    if v[3] in self._written:
+                        storage.remove_own(self.spark, f"{self.root}/{v[3]}")
+                        self._written.remove(v[3])
         return True
 
     def truncate(self, tag: str) -> bool:
-        """Make the table empty by committing an empty snapshot."""
-        if self.applied(tag):
+        """Make the table empty by committing an empty base version."""
+        versions = self._versions()
+        if any(t == tag for _, _, t, _ in versions):
             return False
-        current = self.current_version()
-        sequence = (current[0] + 1) if current else 1
-        name = f"v{sequence:010d}-{tag}.{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([], self.spec.struct_type()).write.parquet(f"{self.root}/{name}")
-        self._written.append(name)
+        sequence = (versions[-1][0] + 1) if versions else 1
+        self._write(self.spark.createDataFrame([], self.spec.struct_type()), sequence, "base", tag)
         return True
 
 

@@ -70,6 +70,17 @@ REPORTS: dict[str, ReportFn] = {
     "not_rated_movies": lambda r, m, p: reports.zero_ratings(r, m, current=True),
 }
 
+# Cumulative refresh upserts only the keys a batch can change: for tables keyed
+# by movie, the movies rated or announced in the batch; for tables keyed by
+# user, the users who rated in the batch or rated a movie announced in it.
+# Top-k tables and the one-user count are small and always refreshed whole.
+AFFECTED_KEYS = {
+    "max_min_ratings": "movie", "movietitles_above_4_ratings": "movie",
+    "ratedmovies_base_on_genres": "movie", "movietitles_based_on_year": "movie",
+    "movietitles_with_sorted_order": "movie",
+    "mostlikedanddisliked_movies": "user", "not_rated_movies": "user",
+}
+
 DEFAULT_PARAMS = {"year": 1993, "prefix": "M", "user": 4169, "k": 10, "threshold": 4.0,
                   "low": 1.0, "high": 4.0, "movie": 2, "n": 5}
 
@@ -119,7 +130,7 @@ class FeedJob:
         self.live_ratings = BatchTable(spark, f"{self.root}/live_ratings", LIVE_RATINGS)
         self.live_movies = BatchTable(spark, f"{self.root}/live_movies", LIVE_MOVIES)
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE)
-        self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES)
+        self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES, merge="best")
         self.results = ResultStore(spark, f"{self.root}/results")
         self.checkpoint = f"{self.root}/_checkpoint"
         self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}", spec.schema)
@@ -140,12 +151,30 @@ class FeedJob:
             table.append(SUMMARIES[name].build(self.history, self.params), 0)
         return table.read()
 
-    def table_rows(self, name: str, live: DataFrame, movies: DataFrame) -> DataFrame:
-        """Rows to upsert into result table ``name`` for history plus ``live``."""
+    def table_rows(self, name: str, live: DataFrame, movies: DataFrame,
+                   batch: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+        """Rows to upsert into result table ``name`` for history plus ``live``.
+
+        With ``batch`` (this batch's live ratings and movie messages) only the
+        keys the batch can have changed are produced; see ``AFFECTED_KEYS``."""
+        kind = AFFECTED_KEYS.get(name) if batch is not None else None
+        if kind is not None:
+            batch_ratings, batch_movies = batch
+            changed = batch_movies.select("movieid")
+            touched_movies = batch_ratings.select("movieid").unionByName(changed).distinct()
         if self.refresh == "incremental" and name in TABLE_FROM_SUMMARY:
-            summary, rows = TABLE_FROM_SUMMARY[name]
-            return rows(merged(summary, self.history_summary(summary), live, self.params), movies, self.params)
+            summary_name, rows = TABLE_FROM_SUMMARY[name]
+            summary = merged(summary_name, self.history_summary(summary_name), live, self.params)
+            if kind == "movie":
+                summary = summary.join(touched_movies, "movieid", "left_semi")
+            elif kind == "user":
+                users = batch_ratings.select("userid").unionByName(
+                    summary.join(changed.distinct(), "movieid", "left_semi").select("userid")).distinct()
+                summary = summary.join(users, "userid", "left_semi")
+            return rows(summary, movies, self.params)
         ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
+        if kind == "movie" and name not in TABLE_FROM_SUMMARY:
+            movies = movies.join(touched_movies, "movieid", "left_semi")
         return REPORTS[name](ratings, movies, self.params)
 
     # -- state as seen after the batches processed so far --------------------
@@ -175,7 +204,7 @@ class FeedJob:
                 lambda: self.live_ratings.append(batch_ratings, batch_id),
                 lambda: self.live_movies.append(batch_movies, batch_id),
                 lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
-                lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag, keep_better=True),
+                lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag),
             ])
             if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
                 run_together([lambda t=t: t.compact(batch_id)
@@ -188,8 +217,14 @@ class FeedJob:
             movies = movies.persist()
             held.append(movies)
 
+            changes = (batch_ratings.select("userid", "movieid", "rating"), batch_movies.select("movieid"))
+
             def refresh(name: str) -> Callable[[], object]:
-                return lambda: self.results.table(name).upsert(self.table_rows(name, live, movies), tag)
+                table = self.results.table(name)
+                only_changes = (self.scope == "cumulative" and self.refresh == "incremental"
+                                and table.current_version() is not None)
+                rows = self.table_rows(name, live, movies, changes if only_changes else None)
+                return lambda: table.upsert(rows, tag)
             run_together([refresh(name) for name in self.tables])
             if self.recommend:
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")

@@ -85,7 +85,32 @@ def test_uncommitted_attempt_is_ignored(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", spec)
     assert table.upsert(spark.createDataFrame([(1, 5)], "userid BIGINT, moviescount BIGINT"), "b1")
     # a folder left by an attempt that died before committing
-    os.makedirs(f"{scratch}/t/v0000000002-b2.deadbeef")
+    os.makedirs(f"{scratch}/t/v0000000002-delta-b2.deadbeef")
     assert not table.applied("b2")
     assert table.upsert(spark.createDataFrame([(2, 7)], "userid BIGINT, moviescount BIGINT"), "b2")
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 5), (2, 7)]
+
+
+@pytest.mark.parametrize("merge", ["latest", "best"])
+def test_deltas_and_compaction(spark, scratch, merge):
+    import random
+    spec = TABLES["mostlikedanddisliked_movies"]
+    table = KeyedTable(spark, f"{scratch}/t-{merge}", spec, merge=merge, compact_every=3)
+    rng = random.Random(7)
+    expected = {}
+    for step in range(8):
+        batch = [(rng.randint(1, 6), rng.choice("abc"), rng.choice([0.0, 0.5, 4.5, 5.0])) for _ in range(5)]
+        table.upsert(spark.createDataFrame(batch, "userid BIGINT, title STRING, mostlikedanddisliked DOUBLE"),
+                     f"s{step}")
+        best = {}
+        for user, title, value in batch:
+            key = (-value, title)
+            if user not in best or key < best[user]:
+                best[user] = key
+        for user, key in best.items():
+            if merge == "latest" or user not in expected or key < expected[user]:
+                expected[user] = key
+        got = {r.userid: (-r.mostlikedanddisliked, r.title) for r in table.read().collect()}
+        assert got == expected, step
+    kinds = [v[1] for v in table._versions()]
+    assert "delta" in kinds and kinds.count("base") >= 1
