@@ -70,16 +70,12 @@ REPORTS: dict[str, ReportFn] = {
     "not_rated_movies": lambda r, m, p: reports.zero_ratings(r, m, current=True),
 }
 
-# Cumulative refresh upserts only the keys a batch can change: for tables keyed
-# by movie, the movies rated or announced in the batch; for tables keyed by
-# user, the users who rated in the batch or rated a movie announced in it.
-# Top-k tables and the one-user count are small and always refreshed whole.
-AFFECTED_KEYS = {
-    "max_min_ratings": "movie", "movietitles_above_4_ratings": "movie",
-    "ratedmovies_base_on_genres": "movie", "movietitles_based_on_year": "movie",
-    "movietitles_with_sorted_order": "movie",
-    "mostlikedanddisliked_movies": "user", "not_rated_movies": "user",
-}
+# Cumulative refresh upserts only the keys a batch can change in the tables
+# keyed by user, which grow with the data: the users who rated in the batch or
+# rated a movie announced in it. Tables keyed by movie are bounded by the movie
+# dimension and, like the top-k tables and the one-user count, are refreshed
+# whole (as a delta version of their table).
+AFFECTED_KEYS = {"mostlikedanddisliked_movies": "user", "not_rated_movies": "user"}
 
 DEFAULT_PARAMS = {"year": 1993, "prefix": "M", "user": 4169, "k": 10, "threshold": 4.0,
                   "low": 1.0, "high": 4.0, "movie": 2, "n": 5}
