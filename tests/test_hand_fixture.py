@@ -117,3 +117,17 @@ def test_create_tables_and_preview(spark, scratch, inputs):
     assert all(t.read().count() == 0 for t in store.tables.values())
     r, _ = inputs
     assert rows(preview(r.withColumn("prediction", F.lit(1.0))), "userid", "movieid") == [(10, 1), (10, 1)]
+
+
+def test_ratings_file_with_dirty_lines(spark, tmp_path):
+    # made up for this test: a header where none is expected, a bad number,
+    # a missing rating and a line without timestamp
+    path = tmp_path / "dirty.csv"
+    path.write_text("userId,movieId,rating,timestamp\n1,2,4.5,900000000\nx,2,3.0,1\n3,4,,5\n5,6,2.0\n")
+    raw = read_ratings_file(spark, str(path))
+    assert raw.count() == 5
+    usable = usable_ratings(raw)
+    got = sorted(rows(usable, "userid", "movieid", "rating"), key=repr)
+    assert got == sorted([(1, 2, 4.5), (5, 6, 2.0), (None, 2, 3.0)], key=repr)
+    stamped = raw.where("userid = 1").first()
+    assert stamped.rated_at is not None
