@@ -9,6 +9,7 @@ from reelstream.operators import messages as msg
 from reelstream.plans import feed
 from reelstream.schemas import FEED_MESSAGES, MESSAGE_KEY
 
+# Message lines made up for this test, one per rule of the format.
 ODD_LINES = [
     '6,r,Drama,m',                       # a movie titled r
     '10,1,4.0,x',                        # unknown tag
