@@ -15,9 +15,25 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_MOVIES = 2_000_000
 
 
+_counts: dict[int, int] = {}
+_MAX_REMEMBERED = 256
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of ``df``, remembered per logical plan for the session, so
+    the same dimension is counted once however many jobs join against it. A
+    new table version reads new files and therefore has a new plan."""
+    key = df.semanticHash()
+    if key not in _counts:
+        if len(_counts) >= _MAX_REMEMBERED:
+            _counts.clear()
+        _counts[key] = df.count()
+    return _counts[key]
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MOVIES) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if _row_count(df) <= max_rows else df
 
 
 def movie_dim(catalog: DataFrame) -> DataFrame:
