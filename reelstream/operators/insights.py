@@ -1,6 +1,6 @@
-"""Reports that answer what the stream job's report descriptions ask for:
-release years, per-user favourites, the best movie per genre, most liked and
-disliked movies, and movies a user has not rated."""
+"""Further rating insights: release years, per-user favourites, the best
+movie per genre, most liked and disliked movies, movies a user has not rated,
+per-genre summaries and the distribution of rating values."""
 
 from __future__ import annotations
 

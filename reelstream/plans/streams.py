@@ -95,7 +95,7 @@ def stream_cumulative_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch refresh as the original job does: history plus that batch."""
+    """Stateless per-batch refresh: each batch reports over history plus that batch."""
     return run_feed_job(spark, data_dir, "batch").summary()
 
 

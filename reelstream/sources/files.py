@@ -1,4 +1,4 @@
-"""Readers for the original text files: a headed movies file and headerless
+"""Readers for plain text inputs: a headed movies file and headerless
 or headed ratings files, with fixed schemas."""
 
 from __future__ import annotations

@@ -11,8 +11,8 @@ Per micro-batch (``foreachBatch``) the job
 
 ``scope='cumulative'`` reports over history plus every live rating received
 so far and the current movies. ``scope='batch'`` reports over history plus
-this batch's ratings and only this batch's movies, which is how the original
-stream job behaves (it keeps no state between batches).
+this batch's ratings and only this batch's movies, keeping no state between
+batches.
 
 Messages are de-duplicated by (topic, kafka_partition, msg_offset) in the
 stream itself; that state lives in the checkpoint, so redeliveries are
@@ -251,7 +251,7 @@ class FeedJob:
     # -- running ----------------------------------------------------------------
     def start(self, source: FeedSource, trigger: dict | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to a 10-second processing-time
-        interval, the original job's batch interval."""
+        interval."""
         stream = read_feed_stream(self.spark, source).dropDuplicates(MESSAGE_KEY)
         return run_stream(stream, self.process, self.checkpoint, trigger)
 

@@ -1,4 +1,4 @@
-"""Five movies and nine ratings written as the original text files (made up
+"""Five movies and nine ratings written as text files in the CSV layouts (made up
 for this test), read with the file readers, then every report checked by hand."""
 
 import os
