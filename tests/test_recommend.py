@@ -132,3 +132,20 @@ def test_factor_table(model):
     table = rec.factor_table(fitted)
     assert table.where("kind = 'user'").count() == split.where("is_train").select("userid").distinct().count()
     assert table.where("size(features) <> 20").count() == 0
+
+
+def test_model_quality_on_tables(spark, sf001):
+    from reelstream.plans import recommender
+    model, split = recommender.fitted_model(spark, sf001)
+    train = split.where("is_train").select("userid", "movieid", "rating")
+    scored = rec.predict_pairs(train, model)
+    assert scored.count() == train.count()
+    means = train.groupBy("movieid").agg(F.avg("rating").alias("m"))
+    fit = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+    base = train.join(means, "movieid").agg(F.sqrt(F.avg((F.col("m") - F.col("rating")) ** 2))).first()[0]
+    assert fit <= 0.9 * base
+    run = recommender.recommender_run(spark, sf001).orderBy("rank").collect()
+    assert [r.rank for r in run] == [1, 2, 3, 4, 5]
+    assert len({r.movieid for r in run}) == 5
+    assert all(a.rating >= b.rating for a, b in zip(run, run[1:]))
+    assert {r.userid for r in run} == {4169}
