@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,8 +62,10 @@ class BatchTable:
         self._written.add(target)
         return True
 
-    def compact(self, upto: int, files: int | None = None) -> bool:
-        """Merge every committed batch up to ``upto`` into one folder."""
+    def compact(self, upto: int, files: int | None = None,
+                reduce: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+        """Merge every committed batch up to ``upto`` into one folder;
+        ``reduce`` may combine the rows on the way (for mergeable summaries)."""
         batches, compactions = self._listing()
         done = max(compactions) if compactions else -1
         if upto <= done or not any(b <= upto for b in batches):
@@ -70,6 +73,8 @@ class BatchTable:
         paths = ([compactions[done]] if compactions else []) + \
             [batches[b] for b in sorted(batches) if done < b <= upto]
         data = self.spark.read.schema(self.schema).parquet(*paths)
+        if reduce is not None:
+            data = reduce(data).select(*[f.name for f in self.schema.fields])
         if files:
             data = data.repartition(files)
         target = f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"

@@ -40,7 +40,7 @@ from reelstream.sinks.batch_table import BatchTable
 from reelstream.sinks.keyed_table import KeyedTable, TableSpec
 from reelstream.streaming.runner import run_stream
 from reelstream.streaming.source import FeedSource, read_feed_stream
-from reelstream.streaming.summaries import SUMMARIES, TABLE_FROM_SUMMARY, merged
+from reelstream.streaming.summaries import SUMMARIES, TABLE_FROM_SUMMARY, merge_summaries, merged
 
 LIVE_RATINGS = ("topic STRING, kafka_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, "
                 "userid BIGINT, movieid BIGINT, rating DOUBLE")
@@ -131,13 +131,20 @@ class FeedJob:
         self.checkpoint = f"{self.root}/_checkpoint"
         self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}", spec.schema)
                           for name, spec in SUMMARIES.items()}
+        # Per-batch summaries of the live rows (cumulative scope): each batch
+        # appends its own, compaction merges them, so a refresh never re-reads
+        # every live rating.
+        self.live_summaries = {name: BatchTable(spark, f"{self.root}/live_summary/{name}", spec.schema)
+                               for name, spec in SUMMARIES.items()}
+
+    def needed_summaries(self) -> list[str]:
+        if self.refresh != "incremental":
+            return []
+        return sorted({TABLE_FROM_SUMMARY[t][0] for t in self.tables if t in TABLE_FROM_SUMMARY})
 
     def build_summaries(self) -> None:
         """Compute the history summaries the configured tables need."""
-        if self.refresh != "incremental":
-            return
-        needed = sorted({TABLE_FROM_SUMMARY[t][0] for t in self.tables if t in TABLE_FROM_SUMMARY})
-        run_together([lambda n=n: self.history_summary(n) for n in needed])
+        run_together([lambda n=n: self.history_summary(n) for n in self.needed_summaries()])
 
     def history_summary(self, name: str) -> DataFrame:
         """The named summary of the history, computed on first use and kept
@@ -160,7 +167,12 @@ class FeedJob:
             touched_movies = batch_ratings.select("movieid").unionByName(changed).distinct()
         if self.refresh == "incremental" and name in TABLE_FROM_SUMMARY:
             summary_name, rows = TABLE_FROM_SUMMARY[name]
-            summary = merged(summary_name, self.history_summary(summary_name), live, self.params)
+            history = self.history_summary(summary_name)
+            if self.scope == "cumulative":
+                summary = merge_summaries(
+                    summary_name, [history, self.live_summaries[summary_name].read()], self.params)
+            else:
+                summary = merged(summary_name, history, live, self.params)
             if kind == "movie":
                 summary = summary.join(touched_movies, "movieid", "left_semi")
             elif kind == "user":
@@ -196,15 +208,21 @@ class FeedJob:
             held.append(classified)
             batch_ratings = msg.rating_rows(classified, with_time=True)
             batch_movies = msg.movie_rows(classified, with_time=True)
+            rated = batch_ratings.select("userid", "movieid", "rating")
+            live_summaries = ([(n, self.live_summaries[n]) for n in self.needed_summaries()]
+                              if self.scope == "cumulative" else [])
             run_together([
                 lambda: self.live_ratings.append(batch_ratings, batch_id),
                 lambda: self.live_movies.append(batch_movies, batch_id),
                 lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
                 lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag),
-            ])
+            ] + [lambda n=n, t=t: t.append(SUMMARIES[n].build(rated, self.params), batch_id)
+                 for n, t in live_summaries])
             if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
                 run_together([lambda t=t: t.compact(batch_id)
-                              for t in (self.live_ratings, self.live_movies, self.quarantine)])
+                              for t in (self.live_ratings, self.live_movies, self.quarantine)]
+                             + [lambda n=n, t=t: t.compact(batch_id, reduce=lambda d, n=n: SUMMARIES[n].merge(d, self.params))
+                                for n, t in live_summaries])
             if self.scope == "cumulative":
                 live, movies = self.live_ratings.read(), self.current_movies()
             else:

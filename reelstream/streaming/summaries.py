@@ -22,8 +22,10 @@ from reelstream.operators.dims import checked_broadcast
 
 @dataclass(frozen=True)
 class Summary:
+    """``build`` summarises rating rows; ``merge`` combines summaries of
+    disjoint row sets into the summary of their union."""
     build: Callable[[DataFrame, dict], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame, dict], DataFrame]
     schema: str
 
 
@@ -46,36 +48,36 @@ SUMMARIES: dict[str, Summary] = {
     "pair_minmax": Summary(
         lambda r, p: r.groupBy("movieid", "userid").agg(F.max("rating").alias("maxrate"),
                                                          F.min("rating").alias("minrate")),
-        lambda u: u.groupBy("movieid", "userid").agg(F.max("maxrate").alias("maxrate"),
-                                                      F.min("minrate").alias("minrate")),
+        lambda u, p: u.groupBy("movieid", "userid").agg(F.max("maxrate").alias("maxrate"),
+                                                         F.min("minrate").alias("minrate")),
         "movieid BIGINT, userid BIGINT, maxrate DOUBLE, minrate DOUBLE"),
     "user_counts": Summary(
         lambda r, p: r.groupBy("userid").agg(F.count(F.lit(1)).alias("n")),
-        lambda u: u.groupBy("userid").agg(F.sum("n").alias("n")),
+        lambda u, p: u.groupBy("userid").agg(F.sum("n").alias("n")),
         "userid BIGINT, n BIGINT"),
-    "movie_top_rows": Summary(_top_rows_per_movie, lambda u: u, "movieid BIGINT, rating DOUBLE"),
+    "movie_top_rows": Summary(_top_rows_per_movie, _top_rows_per_movie, "movieid BIGINT, rating DOUBLE"),
     "user_movie_counts": Summary(
         lambda r, p: (r.where(F.col("userid") == F.lit(p["user"]).cast("bigint"))
                       .groupBy("userid", "movieid").agg(F.count(F.lit(1)).alias("n"))),
-        lambda u: u.groupBy("userid", "movieid").agg(F.sum("n").alias("n")),
+        lambda u, p: u.groupBy("userid", "movieid").agg(F.sum("n").alias("n")),
         "userid BIGINT, movieid BIGINT, n BIGINT"),
     "movie_max_above": Summary(
         lambda r, p: (r.where(F.col("rating") > F.lit(p["threshold"]))
                       .groupBy("movieid").agg(F.max("rating").alias("rating"))),
-        lambda u: u.groupBy("movieid").agg(F.max("rating").alias("rating")),
+        lambda u, p: u.groupBy("movieid").agg(F.max("rating").alias("rating")),
         "movieid BIGINT, rating DOUBLE"),
     "movie_max": Summary(
         lambda r, p: r.groupBy("movieid").agg(F.max("rating").alias("rating")),
-        lambda u: u.groupBy("movieid").agg(F.max("rating").alias("rating")),
+        lambda u, p: u.groupBy("movieid").agg(F.max("rating").alias("rating")),
         "movieid BIGINT, rating DOUBLE"),
     "user_movie_extreme": Summary(
         lambda r, p: _extreme(r, p).groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
-        lambda u: u.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
+        lambda u, p: u.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
         "userid BIGINT, movieid BIGINT, rating DOUBLE"),
     "user_movie_zero": Summary(
         lambda r, p: (r.where(F.col("rating") == F.lit(0.0))
                       .groupBy("userid", "movieid").agg(F.max("rating").alias("rating"))),
-        lambda u: u.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
+        lambda u, p: u.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
         "userid BIGINT, movieid BIGINT, rating DOUBLE"),
 }
 
@@ -135,7 +137,14 @@ TABLE_FROM_SUMMARY: dict[str, tuple[str, Callable[[DataFrame, DataFrame, dict],
 }
 
 
+def merge_summaries(name: str, parts: list[DataFrame], params: dict) -> DataFrame:
+    """One summary from summaries of disjoint row sets."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return SUMMARIES[name].merge(union, params)
+
+
 def merged(name: str, history_summary: DataFrame, live: DataFrame, params: dict) -> DataFrame:
     """The summary of history plus live rows."""
-    summary = SUMMARIES[name]
-    return summary.merge(history_summary.unionByName(summary.build(live, params)))
+    return merge_summaries(name, [history_summary, SUMMARIES[name].build(live, params)], params)

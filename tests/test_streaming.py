@@ -132,7 +132,8 @@ def test_incremental_refresh_equals_full(spark, odd):
     results = {}
     for mode in ("incremental", "full"):
         for scope in ("cumulative", "batch"):
-            job = FeedJob(spark, history, catalog, f"{base}/{mode}-{scope}", scope=scope, refresh=mode)
+            job = FeedJob(spark, history, catalog, f"{base}/{mode}-{scope}", scope=scope, refresh=mode,
+                          compact_every=2)
             job.run_available(FeedSource(path=f"{base}/in", max_files=1))
             results[(mode, scope)] = {name: _rows(t.read()) for name, t in job.results.tables.items()}
     for scope in ("cumulative", "batch"):
