@@ -47,6 +47,18 @@ class BatchTable:
         """Committed batch folders by batch id."""
         return self._listing()[0]
 
+    def last_compaction(self) -> int:
+        """The batch id the newest committed compaction covers, or -1."""
+        compactions = self._listing()[1]
+        return max(compactions) if compactions else -1
+
+    def read_batches(self, after: int) -> DataFrame:
+        """Rows of the committed batch folders with id above ``after``."""
+        paths = [p for b, p in sorted(self.committed().items()) if b > after]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def _live_paths(self) -> list[str]:
         batches, compactions = self._listing()
         upto = max(compactions) if compactions else -1

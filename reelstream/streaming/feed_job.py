@@ -129,11 +129,13 @@ class FeedJob:
         self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES, merge="best")
         self.results = ResultStore(spark, f"{self.root}/results")
         self.checkpoint = f"{self.root}/_checkpoint"
+        self._live_state: dict[str, tuple[DataFrame, DataFrame]] = {}
         self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}", spec.schema)
                           for name, spec in SUMMARIES.items()}
-        # Per-batch summaries of the live rows (cumulative scope): each batch
-        # appends its own, compaction merges them, so a refresh never re-reads
-        # every live rating.
+        # Summaries of the live rows (cumulative scope), added at each
+        # compaction for the batches it covers and merged into one, so a
+        # refresh reads the history summary, this summary and only the raw
+        # rows of the batches since the last compaction.
         self.live_summaries = {name: BatchTable(spark, f"{self.root}/live_summary/{name}", spec.schema)
                                for name, spec in SUMMARIES.items()}
 
@@ -169,8 +171,9 @@ class FeedJob:
             summary_name, rows = TABLE_FROM_SUMMARY[name]
             history = self.history_summary(summary_name)
             if self.scope == "cumulative":
-                summary = merge_summaries(
-                    summary_name, [history, self.live_summaries[summary_name].read()], self.params)
+                live_summary, recent = self._live_state[summary_name]
+                summary = merge_summaries(summary_name, [
+                    history, live_summary, SUMMARIES[summary_name].build(recent, self.params)], self.params)
             else:
                 summary = merged(summary_name, history, live, self.params)
             if kind == "movie":
@@ -208,23 +211,19 @@ class FeedJob:
             held.append(classified)
             batch_ratings = msg.rating_rows(classified, with_time=True)
             batch_movies = msg.movie_rows(classified, with_time=True)
-            rated = batch_ratings.select("userid", "movieid", "rating")
-            live_summaries = ([(n, self.live_summaries[n]) for n in self.needed_summaries()]
-                              if self.scope == "cumulative" else [])
             run_together([
                 lambda: self.live_ratings.append(batch_ratings, batch_id),
                 lambda: self.live_movies.append(batch_movies, batch_id),
                 lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
                 lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag),
-            ] + [lambda n=n, t=t: t.append(SUMMARIES[n].build(rated, self.params), batch_id)
-                 for n, t in live_summaries])
+            ])
             if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-                run_together([lambda t=t: t.compact(batch_id)
-                              for t in (self.live_ratings, self.live_movies, self.quarantine)]
-                             + [lambda n=n, t=t: t.compact(batch_id, reduce=lambda d, n=n: SUMMARIES[n].merge(d, self.params))
-                                for n, t in live_summaries])
+                self._compact(batch_id)
             if self.scope == "cumulative":
                 live, movies = self.live_ratings.read(), self.current_movies()
+                recent = self.live_ratings.read_batches(self.live_ratings.last_compaction()) \
+                    .select("userid", "movieid", "rating")
+                self._live_state = {n: (self.live_summaries[n].read(), recent) for n in self.needed_summaries()}
             else:
                 live, movies = batch_ratings, self._batch_movies(batch_movies)
             live = live.select("userid", "movieid", "rating")
@@ -234,11 +233,13 @@ class FeedJob:
             changes = (batch_ratings.select("userid", "movieid", "rating"), batch_movies.select("movieid"))
 
             def refresh(name: str) -> Callable[[], object]:
-                table = self.results.table(name)
-                only_changes = (self.scope == "cumulative" and self.refresh == "incremental"
-                                and table.current_version() is not None)
-                rows = self.table_rows(name, live, movies, changes if only_changes else None)
-                return lambda: table.upsert(rows, tag)
+                def run() -> bool:
+                    table = self.results.table(name)
+                    only_changes = (self.scope == "cumulative" and self.refresh == "incremental"
+                                    and table.current_version() is not None)
+                    rows = self.table_rows(name, live, movies, changes if only_changes else None)
+                    return table.upsert(rows, tag)
+                return run
             run_together([refresh(name) for name in self.tables])
             if self.recommend:
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
@@ -247,6 +248,23 @@ class FeedJob:
             for df in held:
                 df.unpersist()
 
+    def _compact(self, batch_id: int) -> None:
+        """Summarise the live rows since the last compaction into the live
+        summaries (first, so a crash in between loses nothing), then compact
+        the per-batch tables up to ``batch_id``."""
+        if self.scope == "cumulative":
+            recent = self.live_ratings.read_batches(self.live_ratings.last_compaction()) \
+                .select("userid", "movieid", "rating")
+
+            def summarise(name: str) -> Callable[[], object]:
+                table = self.live_summaries[name]
+                merge = SUMMARIES[name].merge
+                return lambda: (table.append(SUMMARIES[name].build(recent, self.params), batch_id),
+                                table.compact(batch_id, reduce=lambda d: merge(d, self.params)))
+            run_together([summarise(n) for n in self.needed_summaries()])
+        run_together([lambda t=t: t.compact(batch_id)
+                      for t in (self.live_ratings, self.live_movies, self.quarantine)])
+
     def _batch_movies(self, batch_movies: DataFrame) -> DataFrame:
         """This batch's movies, the latest message winning per movie."""
         latest = F.max(F.struct(F.col("msg_time"), "kafka_partition", "msg_offset", "title", "genres"))
