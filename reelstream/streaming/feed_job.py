@@ -160,13 +160,10 @@ class FeedJob:
                    batch: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
         """Rows to upsert into result table ``name`` for history plus ``live``.
 
-        With ``batch`` (this batch's live ratings and movie messages) only the
-        keys the batch can have changed are produced; see ``AFFECTED_KEYS``."""
-        kind = AFFECTED_KEYS.get(name) if batch is not None else None
-        if kind is not None:
-            batch_ratings, batch_movies = batch
-            changed = batch_movies.select("movieid")
-            touched_movies = batch_ratings.select("movieid").unionByName(changed).distinct()
+        With ``batch`` (this batch's live ratings and the ids of its movie
+        messages) the user-keyed tables get only the users the batch can have
+        changed; see ``AFFECTED_KEYS``."""
+        only_changes = batch is not None and AFFECTED_KEYS.get(name) == "user"
         if self.refresh == "incremental" and name in TABLE_FROM_SUMMARY:
             summary_name, rows = TABLE_FROM_SUMMARY[name]
             history = self.history_summary(summary_name)
@@ -176,16 +173,13 @@ class FeedJob:
                     history, live_summary, SUMMARIES[summary_name].build(recent, self.params)], self.params)
             else:
                 summary = merged(summary_name, history, live, self.params)
-            if kind == "movie":
-                summary = summary.join(touched_movies, "movieid", "left_semi")
-            elif kind == "user":
-                users = batch_ratings.select("userid").unionByName(
-                    summary.join(changed.distinct(), "movieid", "left_semi").select("userid")).distinct()
+            if only_changes:
+                batch_ratings, changed_movies = batch
+                retitled = summary.join(changed_movies.distinct(), "movieid", "left_semi").select("userid")
+                users = batch_ratings.select("userid").unionByName(retitled).distinct()
                 summary = summary.join(users, "userid", "left_semi")
             return rows(summary, movies, self.params)
         ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
-        if kind == "movie" and name not in TABLE_FROM_SUMMARY:
-            movies = movies.join(touched_movies, "movieid", "left_semi")
         return REPORTS[name](ratings, movies, self.params)
 
     # -- state as seen after the batches processed so far --------------------
