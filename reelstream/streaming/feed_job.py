@@ -110,13 +110,18 @@ class FeedJob:
     def __init__(self, spark: SparkSession, history: DataFrame, catalog: DataFrame, root: str,
                  scope: str = "cumulative", tables: list[str] | None = None,
                  recommend: bool = False, params: dict | None = None, refresh: str = "incremental",
-                 compact_every: int = 50):
+                 compact_every: int = 50, retrain_every: int = 1):
         if scope not in ("cumulative", "batch"):
             raise ValueError("scope is 'cumulative' or 'batch'")
         if refresh not in ("incremental", "full"):
             raise ValueError("refresh is 'incremental' or 'full'")
         self.refresh = refresh
         self.compact_every = compact_every
+        # Retraining on every batch follows the data most closely; on large
+        # histories a fit takes longer than a batch interval, so the model can
+        # be refitted every n-th batch instead (recommendations change only
+        # when it is).
+        self.retrain_every = max(1, retrain_every)
         self.spark, self.root, self.scope = spark, root.rstrip("/"), scope
         self.history = history.select("userid", "movieid", "rating")
         self.catalog = catalog
@@ -235,7 +240,7 @@ class FeedJob:
                     return table.upsert(rows, tag)
                 return run
             run_together([refresh(name) for name in self.tables])
-            if self.recommend:
+            if self.recommend and batch_id % self.retrain_every == 0:
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
                 self._refresh_recommendations(ratings, tag)
         finally:

@@ -154,3 +154,17 @@ def test_compaction_keeps_rows(spark, odd):
     names = os.listdir(f"{base}/job/live_ratings")
     assert any(n.startswith("upto=") for n in names)
     assert not job.live_ratings.append(job.live_ratings.read(), 0)
+
+
+def test_retrain_cadence(spark, odd):
+    import tempfile
+    base = tempfile.mkdtemp(prefix="reelstream-retrain-")
+    for i, part in enumerate(_feed_parts(odd)):
+        _write(f"{base}/in", i, part)
+    job = FeedJob(spark, usable_ratings(read_history(spark, odd)), read_catalog(spark, odd), f"{base}/job",
+                  scope="batch", tables=[], recommend=True, retrain_every=2, params={"user": 1})
+    job.run_available(FeedSource(path=f"{base}/in", max_files=1))
+    top = job.results.table("top_n_recommendations")
+    assert top.applied("b0") and not top.applied("b1") and top.applied("b2")
+    assert top.read().count() > 0
+    assert job.results.table("predict_ratings").read().count() >= 1
