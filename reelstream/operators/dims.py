@@ -31,9 +31,13 @@ def _row_count(df: DataFrame) -> int:
     return _counts[key]
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MOVIES) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if _row_count(df) <= max_rows else df
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MOVIES,
+                      rows_of: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``rows_of`` may name a frame with at least as many rows as ``df`` (for
+    instance the table ``df`` projects), which is counted instead."""
+    return F.broadcast(df) if _row_count(rows_of if rows_of is not None else df) <= max_rows else df
 
 
 def movie_dim(catalog: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame, current: bool = Fa
     stats = (ratings.groupBy("movieid")
              .agg(F.max("rating").alias("maxrate"), F.min("rating").alias("minrate"),
                   F.countDistinct("userid").alias("usercount")))
-    titles = checked_broadcast(_movies(movies, current).select("movieid", "title"))
+    dim = _movies(movies, current)
+    titles = checked_broadcast(dim.select("movieid", "title"), rows_of=dim)
     return (stats.join(titles, "movieid")
             .select("movieid", "title", "maxrate", "minrate", "usercount")
             .orderBy(F.desc("usercount"), "movieid"))
@@ -56,7 +57,8 @@ def user_rating_count(ratings: DataFrame, movies: DataFrame, user: int = DEFAULT
                       current: bool = False) -> DataFrame:
     """Rows one user gave to known movies; no row when there are none."""
     mine = ratings.where(F.col("userid") == F.lit(user).cast("bigint"))
-    known = mine.join(checked_broadcast(_movies(movies, current).select("movieid")), "movieid", "left_semi")
+    dim = _movies(movies, current)
+    known = mine.join(checked_broadcast(dim.select("movieid"), rows_of=dim), "movieid", "left_semi")
     return known.groupBy("userid").agg(F.count(F.lit(1)).alias("numberofmovies"))
 
 

@@ -83,7 +83,7 @@ SUMMARIES: dict[str, Summary] = {
 
 
 def _titles(movies: DataFrame) -> DataFrame:
-    return checked_broadcast(movies.select("movieid", "title"))
+    return checked_broadcast(movies.select("movieid", "title"), rows_of=movies)
 
 
 def _max_min(s: DataFrame, movies: DataFrame, p: dict) -> DataFrame:
@@ -93,7 +93,7 @@ def _max_min(s: DataFrame, movies: DataFrame, p: dict) -> DataFrame:
 
 
 def _user_count(s: DataFrame, movies: DataFrame, p: dict) -> DataFrame:
-    known = s.join(checked_broadcast(movies.select("movieid")), "movieid", "left_semi")
+    known = s.join(checked_broadcast(movies.select("movieid"), rows_of=movies), "movieid", "left_semi")
     return known.groupBy("userid").agg(F.sum("n").alias("numberofmovies"))
 
 
@@ -112,7 +112,7 @@ def _movie_rating(s: DataFrame, movies: DataFrame, p: dict) -> DataFrame:
 
 
 def _genres(s: DataFrame, movies: DataFrame, p: dict) -> DataFrame:
-    return s.join(checked_broadcast(movies.select("movieid", "title", "genres")), "movieid")
+    return s.join(checked_broadcast(movies.select("movieid", "title", "genres"), rows_of=movies), "movieid")
 
 
 def _extreme_rows(s: DataFrame, movies: DataFrame, p: dict) -> DataFrame:
