@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.operators import insights, ratings as rt, reports
 from reelstream.operators.dims import movie_dim
+from reelstream.session import fresh_dir
 from reelstream.sources.tables import read_catalog, read_history, read_requests
 
 
@@ -29,9 +30,11 @@ def scan_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined history rows with the first reason that applies."""
-    _, bad = rt.validate_history(read_history(spark, data_dir), read_catalog(spark, data_dir))
-    return bad
+    """Write the validated history and the quarantine to a new folder below the
+    shared working folder; return the quarantined rows with their reasons."""
+    _, bad = rt.write_validated(read_history(spark, data_dir), read_catalog(spark, data_dir),
+                                fresh_dir(spark, "validated"))
+    return spark.read.parquet(bad)
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

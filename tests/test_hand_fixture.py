@@ -131,3 +131,13 @@ def test_ratings_file_with_dirty_lines(spark, tmp_path):
     assert got == sorted([(1, 2, 4.5), (5, 6, 2.0), (None, 2, 3.0)], key=repr)
     stamped = raw.where("userid = 1").first()
     assert stamped.rated_at is not None
+
+
+def test_validated_history_is_written(spark, odd, scratch):
+    from reelstream.operators.ratings import write_validated
+    from reelstream.sources.tables import read_catalog as catalog_of, read_history as history_of
+    good, bad = write_validated(history_of(spark, odd), catalog_of(spark, odd), f"{scratch}/v")
+    total = history_of(spark, odd).count()
+    assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == total
+    reasons = {r.reason for r in spark.read.parquet(bad).select("reason").distinct().collect()}
+    assert reasons <= {"null_movieid", "bad_rating", "out_of_range", "unknown_movie"}
