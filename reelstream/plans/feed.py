@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.operators import messages as msg, producer
 from reelstream.operators.ratings import combine_ratings, usable_ratings
+from reelstream.schemas import FEED_MESSAGES
 from reelstream.session import fresh_dir
+from reelstream.sinks.batch_table import BatchTable
 from reelstream.sources.tables import read_catalog, read_feed, read_history
 
 
@@ -15,9 +17,12 @@ def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per message of the at-least-once dump."""
-    return distinct_messages(spark, data_dir).select(
-        "topic", "kafka_partition", "msg_offset", "msg_time", "value")
+    """One row per message of the at-least-once dump, written once through a
+    per-batch table (a replayed write of the same batch is skipped) and read
+    back."""
+    table = BatchTable(spark, f"{fresh_dir(spark, 'messages')}/distinct", FEED_MESSAGES)
+    table.append(distinct_messages(spark, data_dir), 0)
+    return table.read()
 
 
 def route_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:

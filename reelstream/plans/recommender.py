@@ -16,7 +16,8 @@ from reelstream.sources.tables import read_catalog, read_requests
 
 DEFAULT_USER, DEFAULT_MOVIE, DEFAULT_N = 4169, 2, 5
 
-_models: dict[tuple, tuple[ALSModel, DataFrame]] = {}
+_models: dict[tuple, ALSModel] = {}
+_splits: dict[tuple, DataFrame] = {}
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,24 +25,31 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.hash_split(feed.all_ratings(spark, data_dir))
 
 
-def fitted_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFrame]:
-    """The model fitted on the training rows, and the split it was fitted on.
-
-    The split is written once below the shared working folder so that the
-    model and every scoring job read the same rows without recomputing the
-    parse of the feed; the fit is reused within a session."""
+def written_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split, written once below the shared working folder and read back,
+    so training and every scoring job use the same rows without re-parsing
+    the feed (and the lineage is cut there)."""
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _models:
+    if key not in _splits:
         target = fresh_dir(spark, "split")
         split_ratings(spark, data_dir).write.parquet(target)
-        split = spark.read.parquet(target)
-        model = rec.train_als(split.where("is_train"))
-        _models[key] = (model, split)
-    return _models[key]
+        _splits[key] = spark.read.parquet(target)
+    return _splits[key]
+
+
+def fitted_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFrame]:
+    """The model fitted on the training rows of the written split, and that
+    split; the fit is reused within a session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    split = written_split(spark, data_dir)
+    if key not in _models:
+        _models[key] = rec.train_als(split.where("is_train"))
+    return _models[key], split
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_ratings(spark, data_dir)
+    """Both parts of the split, as kept for training and scoring."""
+    return written_split(spark, data_dir)
 
 
 def random_split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
