@@ -37,16 +37,29 @@ def written_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _splits[key]
 
 
+_model_paths: dict[tuple, str] = {}
+
+
 def fitted_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFrame]:
     """The model fitted on the training rows of the written split, and that
-    split; the fit is reused within a session."""
+    split. The fit is saved below the shared working folder (see
+    ``model_path``) and reused within a session."""
     key = (spark.sparkContext.applicationId, data_dir)
     split = written_split(spark, data_dir)
     if key not in _models:
-        _models[key] = rec.train_als(split.where("is_train"))
+        model = rec.train_als(split.where("is_train"))
+        path = fresh_dir(spark, "als-model")
+        model.write().save(path)
+        _models[key], _model_paths[key] = model, path
     return _models[key], split
 
 
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the fitted model was saved; ``ALSModel.load`` reads it back."""
+    fitted_model(spark, data_dir)
+    return _model_paths[(spark.sparkContext.applicationId, data_dir)]
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both parts of the split, as kept for training and scoring."""
     return written_split(spark, data_dir)

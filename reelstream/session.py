@@ -13,10 +13,13 @@ def build_session(master: str | None = None, app_name: str = "reelstream",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session tuned for the reelstream jobs.
 
-    AQE stays on so that shuffle partitions coalesce and skewed joins split at
-    run time; the RocksDB state store keeps streaming de-duplication state off
-    the JVM heap. ``shuffle_partitions`` should be sized for the cluster
-    (roughly input bytes / 128 MB); tests pass a small number.
+    AQE stays on so that shuffle partitions coalesce toward 128 MB and skewed
+    joins split at run time; the RocksDB state store keeps streaming
+    de-duplication state off the JVM heap. ``shuffle_partitions`` is the
+    upper bound AQE coalesces from: size it for the largest shuffle (roughly
+    shuffled bytes / 128 MB, e.g. several thousand on a large cluster); tests
+    pass a small number. Note that a streaming query keeps the partition count
+    of its state from its first start.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "reelstream",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":

@@ -149,3 +149,12 @@ def test_model_quality_on_tables(spark, sf001):
     assert len({r.movieid for r in run}) == 5
     assert all(a.rating >= b.rating for a, b in zip(run, run[1:]))
     assert {r.userid for r in run} == {4169}
+
+
+def test_saved_model_loads(spark, sf001):
+    from pyspark.ml.recommendation import ALSModel
+    from reelstream.plans import recommender
+    model, _ = recommender.fitted_model(spark, sf001)
+    loaded = ALSModel.load(recommender.model_path(spark, sf001))
+    assert loaded.rank == model.rank == 20
+    assert loaded.userFactors.count() == model.userFactors.count()
