@@ -78,12 +78,26 @@ def _asking_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir).where(F.col("movieid").isNull()).select("userid")
 
 
-def als_recommend_top_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+def top_n_for_requests(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     model, _ = fitted_model(spark, data_dir)
     recs = rec.recommend(model, _asking_users(spark, data_dir), n)
     return rec.with_titles(recs, read_catalog(spark, data_dir))
 
 
+def _result_table(spark: SparkSession, name: str) -> KeyedTable:
+    return KeyedTable(spark, f"{fresh_dir(spark, 'results')}/{name}", TABLES[name])
+
+
+def als_recommend_top_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """Top-n movies per requesting user; the rows are written once and also
+    upserted into the top_n_recommendations table."""
+    target = fresh_dir(spark, "recommendations")
+    top_n_for_requests(spark, data_dir, n).write.parquet(target)
+    recs = spark.read.parquet(target)
+    _result_table(spark, "top_n_recommendations").upsert(recs, "refresh-1")
+    return recs
+
+
 def als_recommend_unseen(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     model, split = fitted_model(spark, data_dir)
     recs = rec.recommend(model, _asking_users(spark, data_dir), n, seen=split)
@@ -105,8 +119,12 @@ def predict_one(spark: SparkSession, model: ALSModel, user: int, movie: int) ->
 
 def als_predict_one(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER,
                     movie: int = DEFAULT_MOVIE) -> DataFrame:
+    """The user's predicted rating of the movie, also upserted into
+    predict_ratings (keyed by the rating value)."""
     model, _ = fitted_model(spark, data_dir)
-    return predict_one(spark, model, user, movie)
+    prediction = predict_one(spark, model, user, movie)
+    _result_table(spark, "predict_ratings").upsert(prediction.select("rating"), "refresh-1")
+    return prediction
 
 
 def als_predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +139,8 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_top_n_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = KeyedTable(spark, f"{fresh_dir(spark, 'results')}/top_n_recommendations",
-                       TABLES["top_n_recommendations"])
-    table.upsert(als_recommend_top_n(spark, data_dir), "refresh-1")
+    table = _result_table(spark, "top_n_recommendations")
+    table.upsert(top_n_for_requests(spark, data_dir), "refresh-1")
     return table.read()
 
 
