@@ -47,17 +47,17 @@ def validate_history(history: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     return good, bad
 
 
-def write_validated(history: DataFrame, catalog: DataFrame, target: str) -> tuple[str, str]:
-    """Check the history once and write ``target/validated_history`` (trusted
-    rows) and ``target/quarantine`` (bad rows with reason). The check is
-    written first and both outputs are split from it, so the history is read
-    and joined once. Returns the two folders."""
-    checked_path, good_path, bad_path = f"{target}/_checked", f"{target}/validated_history", f"{target}/quarantine"
-    rating_problems(history, catalog).write.parquet(checked_path)
-    checked = history.sparkSession.read.parquet(checked_path)
-    checked.where(F.col("reason").isNull()).drop("reason").write.parquet(good_path)
-    checked.where(F.col("reason").isNotNull()).write.parquet(bad_path)
-    return good_path, bad_path
+def write_validated(history: DataFrame, catalog: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Check the history once and write it to ``target`` partitioned by
+    ``reason``: trusted rows land in the null-reason partition, quarantined
+    rows in one partition per reason. Returns (validated history, quarantine)
+    read back with partition filters, so each side reads only its files."""
+    rating_problems(history, catalog).write.partitionBy("reason").parquet(target)
+    checked = history.sparkSession.read.parquet(target)
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    bad = checked.where(F.col("reason").isNotNull()).select(
+        "userid", "movieid", "rating", "rated_at", "reason")
+    return good, bad
 
 
 def combine_ratings(history: DataFrame, live: DataFrame) -> DataFrame:

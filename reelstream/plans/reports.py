@@ -34,7 +34,7 @@ def validate_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     shared working folder; return the quarantined rows with their reasons."""
     _, bad = rt.write_validated(read_history(spark, data_dir), read_catalog(spark, data_dir),
                                 fresh_dir(spark, "validated"))
-    return spark.read.parquet(bad)
+    return bad
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

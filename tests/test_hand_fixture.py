@@ -138,6 +138,7 @@ def test_validated_history_is_written(spark, odd, scratch):
     from reelstream.sources.tables import read_catalog as catalog_of, read_history as history_of
     good, bad = write_validated(history_of(spark, odd), catalog_of(spark, odd), f"{scratch}/v")
     total = history_of(spark, odd).count()
-    assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == total
-    reasons = {r.reason for r in spark.read.parquet(bad).select("reason").distinct().collect()}
+    assert good.count() + bad.count() == total
+    assert good.columns == ["userid", "movieid", "rating", "rated_at"]
+    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"null_movieid", "bad_rating", "out_of_range", "unknown_movie"}
