@@ -51,5 +51,12 @@ def movie_dim(catalog: DataFrame) -> DataFrame:
             .select("movieid", "best.title", "best.genres"))
 
 
+def movie_titles(catalog: DataFrame) -> DataFrame:
+    """One row per movieid: movieid and the greatest title, the same title
+    ``movie_dim`` keeps; reads only the two columns it needs."""
+    return (catalog.where(F.col("movieid").isNotNull())
+            .groupBy("movieid").agg(F.max("title").alias("title")))
+
+
 def movie_ids(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("movieid").isNotNull()).select("movieid").distinct()

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids
+from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids, movie_titles
 
 # A title ends with "(yyyy)" or "(yyyy, yyyy, ...)" before trailing white space;
 # group 1 is the first year.
@@ -21,7 +21,7 @@ def release_year(title):
 
 
 def titles_by_release_year(catalog: DataFrame, year: int = 1993) -> DataFrame:
-    movies = movie_dim(catalog).select("movieid", "title",
+    movies = movie_titles(catalog).select("movieid", "title",
                                        release_year(F.col("title")).alias("release_year"))
     return movies.where(F.col("release_year") == F.lit(year))
 
@@ -36,7 +36,7 @@ def user_top_movies(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> Data
     best = known.groupBy("userid", "movieid").agg(F.max("rating").alias("rating"))
     order = Window.partitionBy("userid").orderBy(F.desc("rating"), "movieid")
     top = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    titles = checked_broadcast(movie_dim(catalog).select("movieid", "title"))
+    titles = checked_broadcast(movie_titles(catalog))
     return top.join(titles, "movieid").select(
         "userid", F.col("rank").cast("int").alias("rank"), "movieid", "title", "rating")
 
@@ -78,7 +78,7 @@ def most_liked_and_disliked(ratings: DataFrame, catalog: DataFrame, k: int = 10,
                .select("v.kind", "movieid", "v.votes").where(F.col("votes") > 0))
     order = Window.partitionBy("kind").orderBy(F.desc("votes"), "movieid")
     ranked = stacked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    titles = checked_broadcast(movie_dim(catalog).select("movieid", "title"))
+    titles = checked_broadcast(movie_titles(catalog))
     return ranked.join(titles, "movieid").select(
         "kind", F.col("rank").cast("int").alias("rank"), "movieid", "title", "votes")
 
@@ -86,7 +86,7 @@ def most_liked_and_disliked(ratings: DataFrame, catalog: DataFrame, k: int = 10,
 def unrated_movies(ratings: DataFrame, catalog: DataFrame, user: int = 4169) -> DataFrame:
     """Catalog movies the user has no rating row for (a 0 counts as rated)."""
     rated = ratings.where(F.col("userid") == F.lit(user).cast("bigint")).select("movieid")
-    return (movie_dim(catalog).join(rated, "movieid", "left_anti")
+    return (movie_titles(catalog).join(rated, "movieid", "left_anti")
             .select(F.lit(user).cast("bigint").alias("userid"), "movieid", "title"))
 
 

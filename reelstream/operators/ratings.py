@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids
+from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids, movie_titles
 
 
 def usable_ratings(history: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def attach_titles(df: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left-join one title per movieid; unknown ids get a null title."""
-    titles = movie_dim(catalog).select("movieid", "title")
+    titles = movie_titles(catalog)
     return df.join(checked_broadcast(titles), "movieid", "left")
 
 

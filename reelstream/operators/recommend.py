@@ -24,7 +24,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstream.operators.dims import checked_broadcast, movie_dim
+from reelstream.operators.dims import checked_broadcast, movie_titles
 
 RANK, MAX_ITER, REG_PARAM, SEED = 20, 10, 0.01, 0
 TRAIN_FRACTION = 0.8
@@ -172,7 +172,7 @@ def preview(scored: DataFrame, n: int = 2) -> DataFrame:
 
 
 def with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:
-    titles = checked_broadcast(movie_dim(catalog).select("movieid", "title"))
+    titles = checked_broadcast(movie_titles(catalog))
     return recs.join(titles, "movieid", "left").select("userid", "rank", "movieid", "title", "rating")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstream.operators.dims import checked_broadcast, movie_dim
+from reelstream.operators.dims import checked_broadcast, movie_dim, movie_titles
 from reelstream.operators.ratings import with_movies
 
 DEFAULT_YEAR = 1993
@@ -23,8 +23,12 @@ DEFAULT_THRESHOLD = 4.0
 DEFAULT_LOW, DEFAULT_HIGH = 1.0, 4.0
 
 
-def _movies(movies: DataFrame, current: bool) -> DataFrame:
-    return movies if current else movie_dim(movies)
+def _movies(movies: DataFrame, current: bool, genres: bool = False) -> DataFrame:
+    """The movie dimension: as given when it is already one row per movie
+    (``current``), else built from the catalog, with genres only if needed."""
+    if current:
+        return movies
+    return movie_dim(movies) if genres else movie_titles(movies)
 
 
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame, current: bool = False) -> DataFrame:
@@ -86,7 +90,7 @@ def ratings_above(ratings: DataFrame, movies: DataFrame, threshold: float = DEFA
 def movie_ratings_with_genres(ratings: DataFrame, movies: DataFrame, current: bool = False) -> DataFrame:
     """Distinct (movie, rating) pairs with title and genres, highest first."""
     pairs = ratings.select("movieid", "rating").distinct()
-    return (with_movies(pairs, None, _movies(movies, current))
+    return (with_movies(pairs, None, _movies(movies, current, genres=True))
             .select("movieid", "title", "rating", "genres")
             .orderBy(F.desc("rating"), "movieid"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.operators import insights, ratings as rt, reports
-from reelstream.operators.dims import movie_dim
+from reelstream.operators.dims import movie_titles
 from reelstream.session import fresh_dir
 from reelstream.sources.tables import read_catalog, read_history, read_requests
 
@@ -26,7 +26,7 @@ def scan_ratings_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id-to-title lookup: one title per movieid."""
-    return movie_dim(read_catalog(spark, data_dir)).select("movieid", "title")
+    return movie_titles(read_catalog(spark, data_dir))
 
 
 def validate_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
