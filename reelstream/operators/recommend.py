@@ -96,7 +96,12 @@ def dot(left: Column, right: Column) -> Column:
 
 def predict_pairs(pairs: DataFrame, model: ALSModel) -> DataFrame:
     """Add ``prediction`` (FLOAT) to rows with userid and movieid; rows whose
-    user or movie has no factors drop out."""
+    user or movie has no factors drop out.
+
+    Movie factors are bounded by the movie dimension and broadcast after a
+    size check; user factors grow with the users and are joined by shuffle,
+    where adaptive execution splits the partition of a user who holds a large
+    share of the rows (skew join) instead of sending it to one task."""
     scored = (pairs.join(user_factors(model), "userid")
               .join(checked_broadcast(movie_factors(model)), "movieid"))
     return scored.withColumn("prediction", dot(F.col("uf"), F.col("mf")).cast("float")).drop("uf", "mf")
@@ -141,7 +146,9 @@ def recommend(model: ALSModel, users: DataFrame, n: int = 5, seen: DataFrame | N
 
     Returns ``userid, rank, movieid, rating`` with rank 1 the highest score and
     ties broken by the smaller movieid. Users without factors get no rows.
-    With ``seen`` (``userid, movieid`` rows), those movies are excluded."""
+    With ``seen`` (``userid, movieid`` rows), those movies are excluded; a
+    user's seen list is de-duplicated first, so it is bounded by the number
+    of movies however many rows the user has."""
     wanted = users.select("userid").distinct()
     ufac = user_factors(model).join(wanted, "userid", "left_semi")
     if seen is not None:
