@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.llm import bpe, simhash
+from reelstream.llm import (bpe, decontaminate, license_scan, pii, quality_model, quality_rules, sharding, simhash,
+                            warc)
 from reelstream.llm.tables import read_table
 
 
@@ -35,3 +36,61 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and whether the quality rules keep it."""
+    found = quality_rules.judged(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *[f"measures.{m}" for m in quality_rules.MEASURES], "base_failed", "kept",
+                        (F.length("text") - F.length("clean_text")).alias("removed_chars"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts of the four common kinds, a
+    digest of their spans, and all spans."""
+    found = pii.with_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    common = ["email", "ip", "card", "phone"]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in common],
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(common))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of near equal bytes."""
+    docs = read_table(spark, data_dir, "documents")
+    places = {"length": F.log2(F.length("text") + 1) / 32, "lang": F.crc32("lang") / (1 << 32)}
+    found = sharding.sharded(docs, "doc_id", "text", places, shards=16)
+    return found.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages written as WARC records and read back from the archives."""
+    path = warc.archived(read_table(spark, data_dir, "pages"))
+    number = lambda c: F.substring_index(c, ":", -1).cast("long")
+    found = spark.read.format("warc").option("payload", "false").load(path)
+    return found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        number("refers_to").alias("refers_to"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and place."""
+    found = decontaminate.overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "item_id", "position", "matched")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in which licences were recognised, with their names."""
+    found = license_scan.with_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.where(F.size("licenses") > 0).select("doc_id", "licenses")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a model that never saw the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality_model.trained(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    found = quality_model.scored(docs, model).select("doc_id", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

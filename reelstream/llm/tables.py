@@ -32,3 +32,11 @@ def words(text: Column) -> Column:
     gives an empty array, a null text null."""
     trimmed = F.trim(text, F.lit(SPACE_CHARS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
+
+
+def settled(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with one more column, computed once for each row.
+
+    A plain column is computed again wherever a later filter or lambda names it,
+    for a lambda once for each element. A one-row generator keeps it in place."""
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
