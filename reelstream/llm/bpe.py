@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from array import array
 from functools import lru_cache
 from itertools import chain, groupby
 from pathlib import Path
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 
 _NEVER = 1 << 60
 _LONG_PIECE = 64
-_MOST_CACHED = 600_000
-_BATCH = 1000
+_MOST_CACHED = 300_000
+_BATCH = 500
 # White space that str.split() knows but the vocabulary's pattern does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -78,7 +79,7 @@ class WordBpe:
         self.final = np.array([self.vocab[c + (model.get("end_of_word_suffix") or "")] for c in letters], np.int64)
         tokens = {i: t for t, i in chain(self.vocab.items(), self.special.items())}
         self.tokens = [tokens.get(i, "") for i in range(max(tokens) + 1)]
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks of pairs of parts; those that never merge come last."""
@@ -137,15 +138,17 @@ class WordBpe:
                 heapq.heappush(heap, (r, h, parts[h], part))
         return [p for p in parts if p >= 0]
 
-    def _learn(self, words: set[str]) -> dict[str, list[int]]:
-        """The ids of runs of anything but white space; runs never merge."""
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of runs of anything but white space, as 32-bit numbers; runs
+        never merge."""
         # Letter by letter, so a sigma keeps one form wherever it stands.
         split = {w: [p.encode() for p in self.pieces.findall(normalize("NFC", w).replace("Σ", "σ").lower())]
                  for w in words}
         ids = self.merge([*set(chain.from_iterable(split.values()))])
-        return {w: [*chain.from_iterable([ids[p] for p in pieces])] for w, pieces in split.items()}
+        packed = {p: array("i", i).tobytes() for p, i in ids.items()}
+        return {w: b"".join([packed[p] for p in pieces]) for w, pieces in split.items()}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts; strings of special tokens give their ids."""
         runs = [self._runs(t) for t in texts]
         new = set(chain.from_iterable(runs)) - self.cache.keys()
@@ -153,9 +156,9 @@ class WordBpe:
             self.cache = {}
             new = set(chain.from_iterable(runs))
         self.cache |= self._learn(new - self.special.keys())
-        self.cache |= {t: [i] for t, i in self.special.items()}
+        self.cache |= {t: array("i", [i]).tobytes() for t, i in self.special.items()}
         ids = self.cache.__getitem__
-        return [[*chain.from_iterable(map(ids, run))] for run in runs]
+        return [np.frombuffer(b"".join(map(ids, run)), np.int32) for run in runs]
 
     def _runs(self, text: str) -> list[str]:
         """What white space and special tokens separate, these included."""
@@ -196,7 +199,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
         bpe, found = _built(content.value), []
         texts = [t or "" for t in texts]
         for at in range(0, len(texts), _BATCH):
-            found += [np.array(i, np.int32) for i in bpe.encode(texts[at:at + _BATCH])]
+            found += bpe.encode(texts[at:at + _BATCH])
         return pd.Series(found, dtype=object)
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
