@@ -45,7 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids."""
-    return bpe.encode(docs, word_vocabulary()).select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
+    return bpe.encode(docs.drop("n_chars"), word_vocabulary()).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

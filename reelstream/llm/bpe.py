@@ -18,17 +18,18 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
 from pathlib import Path
 from unicodedata import normalize
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 _NEVER = 1 << 60
 _LONG_PIECE = 64
@@ -187,32 +188,46 @@ def _shared(spark: SparkSession, vocabulary: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
 
+def _replaced(docs: DataFrame, old: str, new: str, kind: DataType,
+              convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``docs`` with column ``old`` last, converted and named ``new``. Rows pass
+    in small slices, so a worker holds few of them whatever their length."""
+    rest = [c for c in docs.columns if c not in (old, new)]
+    rows = docs.select(*rest, old)
+    schema = StructType([*rows.schema.fields[:-1], StructField(new, kind)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, _BATCH):
+                part = batch.slice(at, _BATCH)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], convert(part.columns[-1])], [*rest, new])
+
+    return rows.mapInArrow(run, schema)
+
+
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text as an array of int.
+    """``docs`` with the token ids of each whole text, an array of int, in place
+    of the text.
 
     Null and empty texts give an empty array. ``vocabulary`` is the path of the
     vocabulary file on the driver. A column named ``ids_col`` is replaced."""
     content = _shared(docs.sparkSession, vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        bpe, found = _built(content.value), []
-        texts = [t or "" for t in texts]
-        for at in range(0, len(texts), _BATCH):
-            found += bpe.encode(texts[at:at + _BATCH])
-        return pd.Series(found, dtype=object)
+    def ids(texts: pa.Array) -> pa.Array:
+        found = _built(content.value).encode([t or "" for t in texts.to_pylist()])
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(found))
 
-    return docs.withColumn(ids_col, ids(F.col(text_col)))
+    return _replaced(docs, text_col, ids_col, ArrayType(IntegerType()), ids)
 
 
-def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """``docs`` with the text that each array of ids stands for; null and empty
-    arrays give an empty text."""
+def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``docs`` with the text that each array of ids stands for in place of the
+    ids; null and empty arrays give an empty text."""
     content = _shared(docs.sparkSession, vocabulary)
 
-    @F.pandas_udf("string")
-    def texts(ids: pd.Series) -> pd.Series:
-        bpe = _built(content.value)
-        return pd.Series([bpe.decode([] if i is None else i.tolist()) for i in ids], dtype=object)
+    def texts(ids: pa.Array) -> pa.Array:
+        decode = _built(content.value).decode
+        return pa.array([decode(i or []) for i in ids.to_pylist()], pa.string())
 
-    return docs.withColumn(text_col, texts(F.col(ids_col)))
+    return _replaced(docs, ids_col, text_col, StringType(), texts)

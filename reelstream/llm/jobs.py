@@ -32,10 +32,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and decoded text."""
     ids = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), word_vocabulary())
-    return bpe.decode(ids.select("doc_id", "ids"), word_vocabulary()).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return bpe.decode(digests, word_vocabulary()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
