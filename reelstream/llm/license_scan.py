@@ -16,7 +16,7 @@ from reelstream.llm.license_rules import RULES, SENTENCES
 from reelstream.llm.tables import settled
 
 # Every known sentence has one of these, so most texts are passed over.
-_HINT = "licen[sc]|copyright|permi|redistribut|warrant|public domain|rights reserved|released under"
+_HINT = r"licen[sc]|copyright|permi|redistribut|warrant|public\s+domain|rights\s+reserved|released\s+under"
 _SENTENCE_END = r"(?<=[.!?:;])\s+"
 
 
