@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
-# A comma separates fields when an even number of quotes follows it.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The fields of a well-formed line with a comma put before it.
+_LED_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
 
 # Characters trimmed from both ends of an unquoted field.
-_EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+$"
+_EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+\z"
 
 
 def _decode_field(field: Column) -> Column:
@@ -33,7 +33,7 @@ def _decode_field(field: Column) -> Column:
 
 def csv_fields(value: Column) -> Column:
     """Split a CSV line into decoded fields; null for null or malformed lines."""
-    parts = F.split(value, FIELD_SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(_LED_FIELD), 1)
     return F.when(value.rlike(WELL_FORMED_LINE), F.transform(parts, _decode_field))
 
 

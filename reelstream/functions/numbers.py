@@ -28,14 +28,19 @@ def double_text(value: Column) -> Column:
     """A double written as the shortest decimal that reads back to it, with at
     least one digit after the point (4.0, 0.25, -1.0); NaN as NaN.
 
-    Values from 1e-3 up to 1e7 use Java's decimal rendering, which has this
-    form; integral values beyond it are written out in full digits."""
-    magnitude = F.abs(value)
-    integral_big = (magnitude >= 1e7) & (magnitude < 9.2e18) & (value == F.floor(value))
+    Java's rendering has this form from 1e-3 up to 1e7. Beyond, it gives digits
+    and an exponent, from which the plain decimal is written out."""
+    short = value.cast("string")
+    digits = F.regexp_replace(short, r"^-|\.0?(?=E)|\.|E.*", "")
+    power = F.regexp_extract(short, r"E(-?[0-9]+)", 1).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    plain = (F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+             .otherwise(F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))))
     return (F.when(value.isNull(), None)
             .when(F.isnan(value), F.lit("NaN"))
-            .when(integral_big, F.concat(value.cast("bigint").cast("string"), F.lit(".0")))
-            .otherwise(value.cast("string")))
+            .when(power.isNotNull(), F.concat(F.when(value < 0, "-").otherwise(""), plain))
+            .otherwise(short))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -2,7 +2,7 @@
 
 The catalog is a dimension of bounded size (it does not grow with the rating
 history), so joins of ratings against it should not shuffle the ratings. The
-broadcast is still taken only after counting the rows, and a larger catalog
+broadcast is still taken only after a check of its bytes, and a larger catalog
 falls back to a shuffle join chosen by the optimizer.
 """
 
@@ -11,33 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of movie rows shipped to every executor in a broadcast join.
-MAX_BROADCAST_MOVIES = 2_000_000
+# Largest estimated size of a side that a join ships to every executor.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
-_counts: dict[int, int] = {}
-_MAX_REMEMBERED = 256
-
-
-def _row_count(df: DataFrame) -> int:
-    """Row count of ``df``, remembered per logical plan for the session, so
-    the same dimension is counted once however many jobs join against it. A
-    new table version reads new files and therefore has a new plan."""
-    key = df.semanticHash()
-    if key not in _counts:
-        if len(_counts) >= _MAX_REMEMBERED:
-            _counts.clear()
-        _counts[key] = df.count()
-    return _counts[key]
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MOVIES,
-                      rows_of: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    ``rows_of`` may name a frame with at least as many rows as ``df`` (for
-    instance the table ``df`` projects), which is counted instead."""
-    return F.broadcast(df) if _row_count(rows_of if rows_of is not None else df) <= max_rows else df
+def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when the optimizer's estimate of its size, taken
+    from the files as they are now, is at most ``max_bytes``. Beyond it, or
+    where nothing is known, the optimizer chooses the join at run time."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def movie_dim(catalog: DataFrame) -> DataFrame:

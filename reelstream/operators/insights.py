@@ -111,7 +111,7 @@ def rating_value_distribution(ratings: DataFrame) -> DataFrame:
     """Rows per distinct rating value with their share of all usable rows;
     values outside 0 to 5 or off the half-step grid show up here."""
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_rows"))
-    total = F.sum("rating_rows").over(Window.partitionBy(F.lit(0)))
+    total = counts.agg(F.sum("rating_rows").alias("total"))
     on_grid = (F.col("rating") >= 0) & (F.col("rating") <= 5) & (F.col("rating") * 2 == F.floor(F.col("rating") * 2))
-    return counts.select("rating", "rating_rows", (F.col("rating_rows") / total).alias("share"),
+    return counts.join(F.broadcast(total)).select("rating", "rating_rows", (F.col("rating_rows") / F.col("total")).alias("share"),
                          on_grid.alias("on_scale"))

@@ -25,10 +25,11 @@ MIN_FIELDS = 4
 def dedupe_messages(feed: DataFrame) -> DataFrame:
     """One row per (topic, kafka_partition, msg_offset).
 
-    Redelivered copies are identical, so any copy may stand for the message.
+    Redelivered copies are identical in all columns, so a batch takes distinct
+    rows, which needs no sort; a stream remembers the coordinates alone.
     The shuffle is keyed by the message coordinates, which are close to
     unique, so no task receives a hot key."""
-    return feed.dropDuplicates(MESSAGE_KEY)
+    return feed.dropDuplicates(MESSAGE_KEY) if feed.isStreaming else feed.distinct()
 
 
 _DERIVED = ["kind", "valid", "reason", "m_movieid", "m_title", "m_genres",

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids, movie_titles
 
@@ -53,7 +54,8 @@ def write_validated(history: DataFrame, catalog: DataFrame, target: str) -> tupl
     rows in one partition per reason. Returns (validated history, quarantine)
     read back with partition filters, so each side reads only its files."""
     rating_problems(history, catalog).write.partitionBy("reason").parquet(target)
-    checked = history.sparkSession.read.parquet(target)
+    schema = StructType([*history.select("userid", "movieid", "rating", "rated_at").schema, StructField("reason", StringType())])
+    checked = history.sparkSession.read.schema(schema).parquet(target)
     good = checked.where(F.col("reason").isNull()).drop("reason")
     bad = checked.where(F.col("reason").isNotNull()).select(
         "userid", "movieid", "rating", "rated_at", "reason")

@@ -38,7 +38,7 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame, current: bool = Fa
              .agg(F.max("rating").alias("maxrate"), F.min("rating").alias("minrate"),
                   F.countDistinct("userid").alias("usercount")))
     dim = _movies(movies, current)
-    titles = checked_broadcast(dim.select("movieid", "title"), rows_of=dim)
+    titles = checked_broadcast(dim.select("movieid", "title"))
     return (stats.join(titles, "movieid")
             .select("movieid", "title", "maxrate", "minrate", "usercount")
             .orderBy(F.desc("usercount"), "movieid"))
@@ -62,7 +62,7 @@ def user_rating_count(ratings: DataFrame, movies: DataFrame, user: int = DEFAULT
     """Rows one user gave to known movies; no row when there are none."""
     mine = ratings.where(F.col("userid") == F.lit(user).cast("bigint"))
     dim = _movies(movies, current)
-    known = mine.join(checked_broadcast(dim.select("movieid"), rows_of=dim), "movieid", "left_semi")
+    known = mine.join(checked_broadcast(dim.select("movieid")), "movieid", "left_semi")
     return known.groupBy("userid").agg(F.count(F.lit(1)).alias("numberofmovies"))
 
 

@@ -12,7 +12,7 @@ from reelstream.plans import feed
 from reelstream.plans.result_tables import TABLES
 from reelstream.session import fresh_dir
 from reelstream.sinks.keyed_table import KeyedTable
-from reelstream.sources.tables import read_catalog, read_requests
+from reelstream.sources.tables import read_catalog, read_requests, tables_stamp
 
 DEFAULT_USER, DEFAULT_MOVIE, DEFAULT_N = 4169, 2, 5
 
@@ -29,7 +29,7 @@ def written_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split, written once below the shared working folder and read back,
     so training and every scoring job use the same rows without re-parsing
     the feed (and the lineage is cut there)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))
     if key not in _splits:
         target = fresh_dir(spark, "split")
         split_ratings(spark, data_dir).write.parquet(target)
@@ -44,7 +44,7 @@ def fitted_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFram
     """The model fitted on the training rows of the written split, and that
     split. The fit is saved below the shared working folder (see
     ``model_path``) and reused within a session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))
     split = written_split(spark, data_dir)
     if key not in _models:
         model = rec.train_als(split.where("is_train"))
@@ -57,7 +57,7 @@ def fitted_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFram
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the fitted model was saved; ``ALSModel.load`` reads it back."""
     fitted_model(spark, data_dir)
-    return _model_paths[(spark.sparkContext.applicationId, data_dir)]
+    return _model_paths[(spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))]
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

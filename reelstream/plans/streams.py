@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstream.operators import reports
 from reelstream.operators.ratings import usable_ratings
 from reelstream.session import fresh_dir
-from reelstream.sources.tables import read_catalog, read_history
+from reelstream.sources.tables import read_catalog, read_history, tables_stamp
 from reelstream.streaming.feed_job import FeedJob
 from reelstream.streaming.source import table_file_source
 
@@ -29,7 +29,7 @@ def run_feed_job(spark: SparkSession, data_dir: str, scope: str = "cumulative",
 
 
 def cumulative_run(spark: SparkSession, data_dir: str) -> FeedJob:
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))
     if key not in _runs:
         _runs[key] = run_feed_job(spark, data_dir, "cumulative")
     return _runs[key]

@@ -30,3 +30,16 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
+
+
+def tables_stamp(spark: SparkSession, data_dir: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, bytes and time of change of the rating tables, to tell whether what
+    was computed from them still holds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for name in ("movie_catalog", "rating_history", "feed_messages"):
+        table = path(f"{data_dir}/{name}.parquet")
+        store = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(table):
+            found.append((name, store.getContentSummary(table).getLength(), store.getFileStatus(table).getModificationTime()))
+    return tuple(found)
