@@ -17,20 +17,26 @@ block and one movie block, and no pair is materialised as a row.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstream.operators.dims import checked_broadcast, movie_titles
+from reelstream.session import fresh_dir
 
 RANK, MAX_ITER, REG_PARAM, SEED = 20, 10, 0.01, 0
 TRAIN_FRACTION = 0.8
 USERS_PER_BLOCK = 2048
 MOVIES_PER_BLOCK = 50_000
-MAX_BLOCKS = 1024
+# Blocks follow the training rows alone, so a fit is the same on every cluster.
+ROWS_PER_TRAIN_BLOCK = 10_000_000
+LEAST_TRAIN_BLOCKS = 8
+_INT_MIN, _INT_MAX = -2**31, 2**31 - 1
+_ID_BUCKETS = 1024
 # Users scored together in one matrix product inside a task.
 _USER_CHUNK = 256
 
@@ -54,34 +60,77 @@ def random_split(ratings: DataFrame, fraction: float = TRAIN_FRACTION, seed: int
     return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
 
 
+@dataclass(frozen=True)
+class Factors:
+    """A fitted model: ``id BIGINT, features ARRAY<FLOAT>`` for users and movies."""
+    userFactors: DataFrame
+    itemFactors: DataFrame
+
+    def save(self, path: str) -> None:
+        self.userFactors.write.parquet(f"{path}/users")
+        self.itemFactors.write.parquet(f"{path}/movies")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Factors:
+        read = spark.read.schema("id BIGINT, features ARRAY<FLOAT>")
+        return Factors(read.parquet(f"{path}/users"), read.parquet(f"{path}/movies"))
+
+
+def _numbered(ids: DataFrame) -> DataFrame:
+    """``id, number`` with a different 32-bit number for each distinct id.
+
+    Ids are ranked within hash buckets and the bucket is the number's remainder,
+    so no task sees more than a bucket and about two billion ids fit."""
+    bucket = F.pmod(F.xxhash64("id"), F.lit(_ID_BUCKETS))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("id")).cast("bigint")
+    numbers = (ids.distinct().withColumn("_bucket", bucket)
+               .select("id", ((rank - 1) * _ID_BUCKETS + F.col("_bucket")).cast("int").alias("number")))
+    path = fresh_dir(ids.sparkSession, "id-numbers")
+    numbers.write.parquet(path)
+    return ids.sparkSession.read.schema("id BIGINT, number INT").parquet(path)
+
+
 def train_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
-              seed: int = SEED, blocks: int | None = None) -> ALSModel:
+              seed: int = SEED, blocks: int | None = None) -> Factors:
     """Fit explicit-feedback ALS on ``userid, movieid, rating`` rows.
 
-    Repeated rows weigh as often as they occur. Ids must fit in 32 bits, which
-    the cast checks. ``blocks`` sets the user and item block counts; by
-    default one block per core of the cluster (at most 1024), so every core
-    solves one block per half-iteration."""
+    Repeated rows weigh as often as they occur. The solver takes 32-bit ids;
+    where a column holds larger ones, its ids are numbered for the fit and put
+    back into the factors. ``blocks`` sets the user and item block counts, by
+    default one for each ``ROWS_PER_TRAIN_BLOCK`` rows."""
+    data = train.select("userid", "movieid", F.col("rating").cast("float").alias("rating"))
+    seen = data.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.coalesce(F.min(c).between(_INT_MIN, _INT_MAX) & F.max(c).between(_INT_MIN, _INT_MAX), F.lit(True)).alias(c)
+        for c in ("userid", "movieid")]).first()
+    numbers = {}
+    for column in ("userid", "movieid"):
+        if not seen[column]:
+            numbers[column] = _numbered(data.select(F.col(column).alias("id")))
+            data = (data.join(numbers[column].withColumnRenamed("id", column), column)
+                    .drop(column).withColumnRenamed("number", column))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
               userCol="userid", itemCol="movieid", ratingCol="rating", coldStartStrategy="drop")
     if blocks is None:
-        blocks = max(1, min(train.sparkSession.sparkContext.defaultParallelism, MAX_BLOCKS))
+        blocks = max(LEAST_TRAIN_BLOCKS, math.ceil(seen["rows"] / ROWS_PER_TRAIN_BLOCK))
     als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    data = train.select(F.col("userid").cast("int").alias("userid"),
-                        F.col("movieid").cast("int").alias("movieid"),
-                        F.col("rating").cast("float").alias("rating"))
-    return als.fit(data)
+    model = als.fit(data.select(F.col("userid").cast("int"), F.col("movieid").cast("int"), "rating"))
+
+    def with_ids(factors: DataFrame, column: str) -> DataFrame:
+        if column in numbers:
+            factors = factors.withColumnRenamed("id", "number").join(numbers[column], "number")
+        return factors.select(F.col("id").cast("bigint").alias("id"), "features")
+    return Factors(with_ids(model.userFactors, "userid"), with_ids(model.itemFactors, "movieid"))
 
 
-def user_factors(model: ALSModel) -> DataFrame:
+def user_factors(model: Factors) -> DataFrame:
     return model.userFactors.select(F.col("id").cast("bigint").alias("userid"), F.col("features").alias("uf"))
 
 
-def movie_factors(model: ALSModel) -> DataFrame:
+def movie_factors(model: Factors) -> DataFrame:
     return model.itemFactors.select(F.col("id").cast("bigint").alias("movieid"), F.col("features").alias("mf"))
 
 
-def factor_table(model: ALSModel) -> DataFrame:
+def factor_table(model: Factors) -> DataFrame:
     """``kind, id, features`` rows for users and movies."""
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
     movies = model.itemFactors.select(F.lit("movie").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")
@@ -94,7 +143,7 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
-def predict_pairs(pairs: DataFrame, model: ALSModel) -> DataFrame:
+def predict_pairs(pairs: DataFrame, model: Factors) -> DataFrame:
     """Add ``prediction`` (FLOAT) to rows with userid and movieid; rows whose
     user or movie has no factors drop out.
 
@@ -141,7 +190,7 @@ def _top_n_scores(n: int):
     return score
 
 
-def recommend(model: ALSModel, users: DataFrame, n: int = 5, seen: DataFrame | None = None) -> DataFrame:
+def recommend(model: Factors, users: DataFrame, n: int = 5, seen: DataFrame | None = None) -> DataFrame:
     """The n best-scoring movies for each distinct ``userid`` of ``users``.
 
     Returns ``userid, rank, movieid, rating`` with rank 1 the highest score and

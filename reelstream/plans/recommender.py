@@ -3,7 +3,6 @@ session, then recommend, predict and score."""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from reelstream.sources.tables import read_catalog, read_requests, tables_stamp
 
 DEFAULT_USER, DEFAULT_MOVIE, DEFAULT_N = 4169, 2, 5
 
-_models: dict[tuple, ALSModel] = {}
+_models: dict[tuple, rec.Factors] = {}
 _splits: dict[tuple, DataFrame] = {}
 
 
@@ -40,22 +39,21 @@ def written_split(spark: SparkSession, data_dir: str) -> DataFrame:
 _model_paths: dict[tuple, str] = {}
 
 
-def fitted_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, DataFrame]:
+def fitted_model(spark: SparkSession, data_dir: str) -> tuple[rec.Factors, DataFrame]:
     """The model fitted on the training rows of the written split, and that
     split. The fit is saved below the shared working folder (see
     ``model_path``) and reused within a session."""
     key = (spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))
     split = written_split(spark, data_dir)
     if key not in _models:
-        model = rec.train_als(split.where("is_train"))
         path = fresh_dir(spark, "als-model")
-        model.write().save(path)
-        _models[key], _model_paths[key] = model, path
+        rec.train_als(split.where("is_train")).save(path)
+        _models[key], _model_paths[key] = rec.Factors.load(spark, path), path
     return _models[key], split
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the fitted model was saved; ``ALSModel.load`` reads it back."""
+    """Where the fitted model was saved; ``Factors.load`` reads it back."""
     fitted_model(spark, data_dir)
     return _model_paths[(spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))]
 
@@ -111,7 +109,7 @@ def als_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.predict_pairs(pairs, model).select("request_id", "userid", "movieid", "prediction")
 
 
-def predict_one(spark: SparkSession, model: ALSModel, user: int, movie: int) -> DataFrame:
+def predict_one(spark: SparkSession, model: rec.Factors, user: int, movie: int) -> DataFrame:
     pair = spark.range(1).select(F.lit(user).cast("bigint").alias("userid"),
                                  F.lit(movie).cast("bigint").alias("movieid"))
     return rec.predict_pairs(pair, model).select("userid", "movieid", F.col("prediction").alias("rating"))
@@ -165,3 +163,17 @@ def recommender_run(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER
     rec.holdout_rmse(rec.predict_pairs(test, model), split.where("is_train")) \
         .write.parquet(f"{run}/holdout_rmse")
     return recs
+
+
+def store_predict_ratings(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER,
+                          movie: int = DEFAULT_MOVIE) -> DataFrame:
+    """The predict_ratings table after one full run into empty result tables.
+    It stays empty if the user or the movie has no training rows."""
+    root = fresh_dir(spark, "results")
+    recommender_run(spark, data_dir, user, movie=movie, results=root)
+    return KeyedTable(spark, f"{root}/predict_ratings", TABLES["predict_ratings"]).read()
+
+
+def holdout_preview(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The first n held-out rows with their predictions, to look a model over."""
+    return rec.preview(als_predict_holdout(spark, data_dir), n)

@@ -31,22 +31,6 @@ TABLES = {spec.name: spec for spec in [
     TableSpec("predict_ratings", ("rating",), "rating FLOAT"),
 ]}
 
-# Which report refreshes which table.
-REPORT_OF_TABLE = {
-    "max_min_ratings": "movie_rating_stats",
-    "movietitles_based_on_year": "titles_by_year",
-    "movietitles_with_sorted_order": "titles_by_prefix",
-    "movies_rated_by_specific_user": "user_rating_count",
-    "top10movies": "top_rating_rows",
-    "activeusers": "most_active_users",
-    "movietitles_above_4_ratings": "ratings_above",
-    "ratedmovies_base_on_genres": "movie_ratings_with_genres",
-    "mostlikedanddisliked_movies": "extreme_ratings",
-    "not_rated_movies": "zero_ratings",
-    "top_n_recommendations": "als_recommend_top_n",
-    "predict_ratings": "als_predict_one",
-}
-
 
 class ResultStore:
     """The result tables of one namespace folder."""

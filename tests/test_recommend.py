@@ -152,9 +152,37 @@ def test_model_quality_on_tables(spark, sf001):
 
 
 def test_saved_model_loads(spark, sf001):
-    from pyspark.ml.recommendation import ALSModel
     from reelstream.plans import recommender
     model, _ = recommender.fitted_model(spark, sf001)
-    loaded = ALSModel.load(recommender.model_path(spark, sf001))
-    assert loaded.rank == model.rank == 20
+    loaded = rec.Factors.load(spark, recommender.model_path(spark, sf001))
+    for factors in (loaded, model):
+        assert {len(r.features) for r in factors.userFactors.unionByName(factors.itemFactors).collect()} == {20}
     assert loaded.userFactors.count() == model.userFactors.count()
+
+
+def test_ids_above_32_bits(spark, planted):
+    far = 3_000_000_000
+    shifted = planted.withColumn("userid", F.col("userid") + far)
+    fitted = rec.train_als(shifted)
+    assert {r.id for r in fitted.userFactors.collect()} == {far + u for u in range(200)}
+    assert {r.id for r in fitted.itemFactors.collect()} == set(range(102))
+    asked = spark.range(1).select(F.lit(far + 4).cast("bigint").alias("userid"), F.lit(6).cast("bigint").alias("movieid"))
+    expected = shifted.where(f"userid = {far + 4} AND movieid = 6").first().rating
+    assert rec.predict_pairs(asked, fitted).first().prediction == pytest.approx(expected, abs=0.2)
+    assert [r["rank"] for r in rec.recommend(fitted, asked, 3).orderBy("rank").collect()] == [1, 2, 3]
+
+
+def test_stored_prediction_is_the_factors_dot_product(spark, sf001):
+    from reelstream.plans import recommender
+    user, movie = recommender.written_split(spark, sf001).where("is_train").select("userid", "movieid").first()
+    factors = {(r.kind, r.id): np.array(r.features, dtype=np.float64) for r in recommender.als_train(spark, sf001).collect()}
+    stored = recommender.store_predict_ratings(spark, sf001, user, movie).collect()
+    assert [r.rating for r in stored] == [pytest.approx(factors["user", user] @ factors["movie", movie], rel=1e-4)]
+    assert recommender.store_predict_ratings(spark, sf001, -5, movie).count() == 0
+
+
+def test_preview_shows_held_out_rows(spark, sf001):
+    from reelstream.plans import recommender
+    rows = recommender.holdout_preview(spark, sf001).collect()
+    held_out = recommender.als_predict_holdout(spark, sf001)
+    assert rows == held_out.orderBy("userid", "movieid").limit(2).collect() and len(rows) == 2
