@@ -10,7 +10,7 @@ anything.
 folder ``upto=<id>-<attempt>``; readers then take the newest committed
 compaction plus the batches after it, so a long-running stream does not read
 an ever-growing number of small folders. Batch folders written by this
-object in the same run are removed once a compaction covers them.
+object in the same run are removed some time after a compaction covers them.
 """
 
 from __future__ import annotations
@@ -29,9 +29,10 @@ _COMPACT = re.compile(r"^upto=(\d{12})-([0-9a-f]+)$")
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keep_seconds: float = 3600):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), StructType.fromDDL(schema)
         self._written: set[str] = set()
+        self._superseded = storage.Superseded(spark, keep_seconds)
 
     def _listing(self) -> tuple[dict[int, str], dict[int, str]]:
         batches: dict[int, str] = {}
@@ -59,6 +60,20 @@ class BatchTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read_compacted(self) -> DataFrame:
+        """Rows of the newest committed compaction."""
+        compactions = self._listing()[1]
+        if not compactions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(compactions[max(compactions)])
+
+    def replace(self, rows: DataFrame, upto: int) -> None:
+        """Commit ``rows`` as the compaction up to ``upto``, in place of all
+        that earlier compactions and batches hold."""
+        target = f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*[f.name for f in self.schema.fields]).write.parquet(target)
+        self._written.add(target)
+
     def _live_paths(self) -> list[str]:
         batches, compactions = self._listing()
         upto = max(compactions) if compactions else -1
@@ -91,9 +106,10 @@ class BatchTable:
             data = data.repartition(files)
         target = f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
         data.write.parquet(target)
+        self._superseded.remove_expired()
         for path in paths:
             if path in self._written:
-                storage.remove_own(self.spark, path)
+                self._superseded.add(path)
                 self._written.discard(path)
         self._written.add(target)
         return True

@@ -97,15 +97,16 @@ class KeyedTable:
     resolved table. Readers take the newest base plus the deltas after it and
     resolve each key (newest delta wins, or best row), which is an aggregation
     that combines map-side. Versions this object wrote and a newer base
-    supersedes are removed unless ``keep_history``."""
+    supersedes are removed ``keep_seconds`` later, unless ``keep_history``."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, keep_history: bool = False,
-                 merge: str = "latest", compact_every: int = 20):
+                 merge: str = "latest", compact_every: int = 20, keep_seconds: float = 3600):
         if merge not in ("latest", "best"):
             raise ValueError("merge is 'latest' or 'best'")
         self.spark, self.root, self.spec = spark, root.rstrip("/"), spec
         self.keep_history, self.merge, self.compact_every = keep_history, merge, compact_every
         self._written: list[str] = []
+        self._superseded = storage.Superseded(spark, keep_seconds)
 
     def _versions(self) -> list[tuple[int, str, str, str]]:
         """Committed versions as (sequence, kind, tag, folder), oldest first."""
@@ -165,6 +166,7 @@ class KeyedTable:
         if any(t == tag for _, _, t, _ in versions):
             return False
         incoming = conform(winners(rows, self.spec), self.spec)
+        self._superseded.remove_expired()
         live = self._live(versions)
         sequence = (versions[-1][0] + 1) if versions else 1
         if not live:
@@ -176,7 +178,7 @@ class KeyedTable:
             if not self.keep_history:
                 for v in live:
                     if v[3] in self._written:
-                        storage.remove_own(self.spark, f"{self.root}/{v[3]}")
+                        self._superseded.add(f"{self.root}/{v[3]}")
                         self._written.remove(v[3])
         return True
 

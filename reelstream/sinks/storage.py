@@ -3,6 +3,8 @@ sinks work the same on local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,21 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote itself (callers track ownership)."""
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
+
+
+class Superseded:
+    """Folders this process wrote and has since replaced. They stay for
+    ``keep_seconds``, so that readers who opened a table before can finish."""
+
+    def __init__(self, spark: SparkSession, keep_seconds: float):
+        self.spark, self.keep_seconds = spark, keep_seconds
+        self._since: dict[str, float] = {}
+
+    def add(self, path: str) -> None:
+        self._since[path] = time.monotonic()
+
+    def remove_expired(self) -> None:
+        due = time.monotonic() - self.keep_seconds
+        for path in [p for p, since in self._since.items() if since <= due]:
+            remove_own(self.spark, path)
+            del self._since[path]

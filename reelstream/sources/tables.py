@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstream import schemas
@@ -32,6 +35,22 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
+def files_stamp(df: DataFrame) -> str:
+    """Tells apart the states of the files that a DataFrame reads, by their
+    names, sizes and times of change. Empty without files."""
+    files = df.inputFiles()
+    if not files:
+        return ""
+    path, conf = df.sparkSession._jvm.org.apache.hadoop.fs.Path, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    store = path(files[0]).getFileSystem(conf)
+    digest = hashlib.md5()
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        for s in sorted((f.getPath().toString(), f.getLen(), f.getModificationTime())
+                        for f in store.listStatus(path(unquote(folder)))):
+            digest.update(repr(s).encode())
+    return digest.hexdigest()
+
+
 def tables_stamp(spark: SparkSession, data_dir: str) -> tuple[tuple[str, int, int], ...]:
     """Name, bytes and time of change of the rating tables, to tell whether what
     was computed from them still holds."""

@@ -16,7 +16,9 @@ batches.
 
 Messages are de-duplicated by (topic, kafka_partition, msg_offset) in the
 stream itself; that state lives in the checkpoint, so redeliveries are
-dropped also across restarts. There is no watermark: early and out-of-order
+dropped also across restarts. A job may be restarted with other parameters or
+a changed history: summaries made for the old ones are then left aside, and the
+result tables are emptied and filled anew with the next batch. There is no watermark: early and out-of-order
 message times are kept. Batches with no data are skipped.
 """
 
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,7 @@ from reelstream.plans.result_tables import ResultStore
 from reelstream.schemas import MESSAGE_KEY
 from reelstream.sinks.batch_table import BatchTable
 from reelstream.sinks.keyed_table import KeyedTable, TableSpec
+from reelstream.sources.tables import files_stamp
 from reelstream.streaming.runner import run_stream
 from reelstream.streaming.source import FeedSource, read_feed_stream
 from reelstream.streaming.summaries import SUMMARIES, TABLE_FROM_SUMMARY, merge_summaries, merged
@@ -135,13 +139,16 @@ class FeedJob:
         self.results = ResultStore(spark, f"{self.root}/results")
         self.checkpoint = f"{self.root}/_checkpoint"
         self._live_state: dict[str, tuple[DataFrame, DataFrame]] = {}
-        self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}", spec.schema)
+        # What the summaries and results depend on besides the messages.
+        params_mark = md5(repr(sorted(self.params.items())).encode()).hexdigest()[:12]
+        self.settings = md5(f"{params_mark} {files_stamp(history)}".encode()).hexdigest()[:12]
+        self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}-{self.settings}", spec.schema)
                           for name, spec in SUMMARIES.items()}
         # Summaries of the live rows (cumulative scope), added at each
         # compaction for the batches it covers and merged into one, so a
         # refresh reads the history summary, this summary and only the raw
         # rows of the batches since the last compaction.
-        self.live_summaries = {name: BatchTable(spark, f"{self.root}/live_summary/{name}", spec.schema)
+        self.live_summaries = {name: BatchTable(spark, f"{self.root}/live_summary/{name}-{params_mark}", spec.schema)
                                for name, spec in SUMMARIES.items()}
 
     def needed_summaries(self) -> list[str]:
@@ -150,8 +157,19 @@ class FeedJob:
         return sorted({TABLE_FROM_SUMMARY[t][0] for t in self.tables if t in TABLE_FROM_SUMMARY})
 
     def build_summaries(self) -> None:
-        """Compute the history summaries the configured tables need."""
+        """Compute the history summaries the configured tables need, and those
+        of compacted live rows that another set of parameters left behind."""
         run_together([lambda n=n: self.history_summary(n) for n in self.needed_summaries()])
+        compacted = self.live_ratings.last_compaction()
+        if self.scope == "cumulative" and compacted >= 0:
+            run_together([lambda n=n: self._catch_up(n, compacted) for n in self.needed_summaries()])
+
+    def _catch_up(self, name: str, compacted: int) -> None:
+        table = self.live_summaries[name]
+        if table.last_compaction() < compacted:
+            # The whole compacted part is summarised again under a new start.
+            rows = self.live_ratings.read_compacted().select("userid", "movieid", "rating")
+            table.replace(SUMMARIES[name].build(rows, self.params), compacted)
 
     def history_summary(self, name: str) -> DataFrame:
         """The named summary of the history, computed on first use and kept
@@ -234,10 +252,14 @@ class FeedJob:
             def refresh(name: str) -> Callable[[], object]:
                 def run() -> bool:
                     table = self.results.table(name)
-                    only_changes = (self.scope == "cumulative" and self.refresh == "incremental"
-                                    and table.current_version() is not None)
+                    version = table.current_version()
+                    if version is not None and not version[2].endswith(self.settings):
+                        table.truncate(f"emptied-{tag}-{self.settings}")
+                        version = None
+                    filled = version is not None and not version[2].startswith("emptied-")
+                    only_changes = self.scope == "cumulative" and self.refresh == "incremental" and filled
                     rows = self.table_rows(name, live, movies, changes if only_changes else None)
-                    return table.upsert(rows, tag)
+                    return table.upsert(rows, f"{tag}-{self.settings}")
                 return run
             run_together([refresh(name) for name in self.tables])
             if self.recommend and batch_id % self.retrain_every == 0:

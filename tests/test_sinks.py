@@ -114,3 +114,19 @@ def test_deltas_and_compaction(spark, scratch, merge):
         assert got == expected, step
     kinds = [v[1] for v in table._versions()]
     assert "delta" in kinds and kinds.count("base") >= 1
+
+
+def test_readers_opened_before_a_compaction_finish(spark, scratch):
+    spec = TableSpec("t", ("id",), "id BIGINT, v INT")
+    row = lambda v: spark.range(1).select("id", F.lit(v).alias("v"))
+    table = KeyedTable(spark, f"{scratch}/kept", spec, compact_every=2)
+    for v in (1, 2):
+        table.upsert(row(v), f"w{v}")
+    before = table.read()
+    for v in (3, 4):
+        table.upsert(row(v), f"w{v}")
+    assert [r.v for r in before.collect()] == [2] and [r.v for r in table.read().collect()] == [4]
+    short = KeyedTable(spark, f"{scratch}/short", spec, compact_every=2, keep_seconds=0)
+    for v in range(1, 5):
+        short.upsert(row(v), f"w{v}")
+    assert len(short._versions()) == 2 and [r.v for r in short.read().collect()] == [4]

@@ -168,3 +168,22 @@ def test_retrain_cadence(spark, odd):
     assert top.applied("b0") and not top.applied("b1") and top.applied("b2")
     assert top.read().count() > 0
     assert job.results.table("predict_ratings").read().count() >= 1
+
+
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_restart_with_other_parameters_equals_a_fresh_run(spark, odd, tmp_path, compact_every):
+    tables = ["movies_rated_by_specific_user", "mostlikedanddisliked_movies", "movietitles_above_4_ratings", "top10movies"]
+    history, catalog = usable_ratings(read_history(spark, odd)), read_catalog(spark, odd)
+    user = history.where("userid <> 4169").first().userid
+    other = {"user": user, "threshold": 2.0, "low": 2.0, "high": 3.0, "k": 12}
+    job = lambda root, params: FeedJob(spark, history, catalog, f"{tmp_path}/{root}", tables=tables, params=params,
+                                       compact_every=compact_every)
+    parts = _feed_parts(odd)
+    _write(f"{tmp_path}/in", 0, parts[0])
+    job("restarted", None).run_available(FeedSource(path=f"{tmp_path}/in"))
+    _write(f"{tmp_path}/in", 1, parts[1])
+    again, fresh = job("restarted", other), job("fresh", other)
+    again.run_available(FeedSource(path=f"{tmp_path}/in"))
+    fresh.run_available(FeedSource(path=f"{tmp_path}/in"))
+    for name in tables:
+        assert _rows(again.results.table(name).read()) == _rows(fresh.results.table(name).read()), name
