@@ -6,8 +6,9 @@ when more than a set share of the host's distinct documents have it. Such lines
 are removed, and a document that loses most of its words with them is rejected.
 
 Copies must not make a document look like a template. So a line is counted once
-for each *mark*, the smallest hash among a document's long words, which copies
-and near-copies have in common and other documents don't.
+for each *mark*, the smallest hash among a document's pairs of a long word and
+the next one, which copies and most near-copies have in common and other
+documents rarely do. Single words would run out of marks on a large host.
 """
 
 from __future__ import annotations
@@ -63,6 +64,13 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return step.select(*docs.columns, F.struct(*[v.cast("long").alias(k) for k, v in measures.items()]).alias("measures"))
 
 
+def _mark(text: Column) -> Column:
+    """The smallest hash of a long word with the word after it, or the hash of a
+    text without any."""
+    pairs = F.regexp_extract_all(text, F.lit(f"([^{SPACE}]{{9,}}+[{SPACE}]++[^{SPACE}]++)"), 1)
+    return F.coalesce(F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair))), F.xxhash64(text))
+
+
 def template_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                    max_share: float = 0.02, least_documents: int = 20) -> DataFrame:
     """Columns ``host, template``: for each host with any, the hashes of lines
@@ -72,9 +80,7 @@ def template_lines(docs: DataFrame, text_col: str = "text", host_col: str = "sou
     Their number is bounded by the mean number of lines in a document over
     ``max_share``, whatever the size of the host. A null host is a host too."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    long_words = F.regexp_extract_all(text, F.lit(f"([^{SPACE}]{{9,}})"), 1)
-    mark = F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64(text))
-    own = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), mark.alias("mark"),
+    own = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), _mark(text).alias("mark"),
                       F.array_distinct(F.transform(_lines(text), _line_hash)).alias("lines"))
     # Row null stands for the document itself, so both counts take one pass.
     rows = own.select("host", "mark", F.explode(F.array_append("lines", F.lit(None))).alias("line"))

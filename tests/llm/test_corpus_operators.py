@@ -127,6 +127,14 @@ def test_template_lines_go_but_copies_stay(spark):
     assert clean[60]["clean_text"] == texts[60] and clean[100]["kept"]
 
 
+def test_template_lines_go_where_documents_share_their_words(spark):
+    menu, common = "home about contact imprint", [f"longerword{i}" for i in range(30)]
+    draw = np.random.default_rng(5)
+    texts = [f"{menu}\n{' '.join(draw.choice(common, 20))}" for _ in range(80)]
+    rows = quality_rules.judged(frame(spark, texts), max_share=0.5, least_documents=20, least_words=1).collect()
+    assert all(r["clean_text"] == t.split("\n")[1] for r, t in zip(sorted(rows, key=lambda r: r["doc_id"]), texts))
+
+
 @pytest.mark.parametrize("shards", [1, 5, 16])
 def test_shards_are_even_and_numbered(spark, shards):
     docs = frame(spark, [text(s, 20 + s % 50) for s in range(600)] + ["same"] * 300 + ODD[:4])
