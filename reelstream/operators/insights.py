@@ -4,7 +4,7 @@ per-genre summaries and the distribution of rating values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids, movie_titles
@@ -90,6 +90,23 @@ def unrated_movies(ratings: DataFrame, catalog: DataFrame, user: int = 4169) ->
             .select(F.lit(user).cast("bigint").alias("userid"), "movieid", "title"))
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
+def daily_top_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """Per ``day``, the k known movies that most users rated; ties go to the
+    smaller movieid.
+
+    A day's window holds one row per movie, so it is bounded by ``movies``."""
+    users = ratings.groupBy("day", "movieid").agg(F.countDistinct("userid").alias("users"))
+    order = Window.partitionBy("day").orderBy(F.desc("users"), "movieid")
+    titles = checked_broadcast(movies.select("movieid", "title"))
+    ranked = users.join(titles, "movieid").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("day", "rank", "movieid", "title", "users")
+
+
 def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per genre: rated movies, rating rows and mean rating over usable rows
     of catalog movies, splitting the genre string on the pipe.

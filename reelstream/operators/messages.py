@@ -20,6 +20,8 @@ from reelstream.schemas import MESSAGE_KEY
 
 MOVIE_TAG, RATING_TAG = "m", "r"
 MIN_FIELDS = 4
+RATING_FIELDS = 5
+LAST_EPOCH = 253402300799  # the last second of the year 9999
 
 
 def dedupe_messages(feed: DataFrame) -> DataFrame:
@@ -33,14 +35,14 @@ def dedupe_messages(feed: DataFrame) -> DataFrame:
 
 
 _DERIVED = ["kind", "valid", "reason", "m_movieid", "m_title", "m_genres",
-            "r_userid", "r_movieid", "r_rating"]
+            "r_userid", "r_movieid", "r_rating", "r_epoch"]
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Split every message once and derive its kind, parsed fields and status.
 
     Adds ``kind`` (movie, rating or null), the movie columns, the rating
-    columns, ``valid`` and ``reason`` (null, untagged or unparsable).
+    columns (``r_epoch`` null where a line holds no usable time), ``valid`` and ``reason`` (null, untagged or unparsable).
 
     The split, the per-field parses and the flags are computed in successive
     projections, each once per row. The finished columns then pass through a
@@ -53,10 +55,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         *cols, last_field(fields).alias("_tag"), F.size(fields).alias("_n"),
         parse_bigint(field(fields, 1)).alias("_id1"), parse_bigint(field(fields, 2)).alias("_id2"),
         parse_finite_double(field(fields, 3)).alias("_num3"),
-        field(fields, 2).alias("_f2"), field(fields, 3).alias("_f3"))
+        field(fields, 2).alias("_f2"), field(fields, 3).alias("_f3"),
+        F.when(F.size(fields) == RATING_FIELDS, parse_bigint(field(fields, 4))).alias("_epoch"))
     kind = F.when(F.col("_tag") == MOVIE_TAG, "movie").when(F.col("_tag") == RATING_TAG, "rating")
     flagged = parts.select(
-        *cols, "_id1", "_id2", "_num3", "_f2", "_f3", kind.alias("kind"),
+        *cols, "_id1", "_id2", "_num3", "_f2", "_f3", "_epoch", kind.alias("kind"),
         F.coalesce((kind == "movie") & (F.col("_n") >= MIN_FIELDS) & F.col("_id1").isNotNull(),
                    F.lit(False)).alias("_movie_ok"),
         F.coalesce((kind == "rating") & (F.col("_n") >= MIN_FIELDS) & F.col("_id1").isNotNull()
@@ -70,7 +73,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.when(movie_ok & (F.col("_f3") != ""), F.col("_f3")).alias("m_genres"),
         F.when(rating_ok, F.col("_id1")).alias("r_userid"),
         F.when(rating_ok, F.col("_id2")).alias("r_movieid"),
-        F.when(rating_ok, F.col("_num3")).alias("r_rating"))
+        F.when(rating_ok, F.col("_num3")).alias("r_rating"),
+        F.when(rating_ok & F.col("_epoch").between(0, LAST_EPOCH), F.col("_epoch")).alias("r_epoch"))
     fence = F.inline(F.array(F.struct(*[F.col(c) for c in _DERIVED])))
     return derived.select(*cols, fence)
 
@@ -93,6 +97,14 @@ def rating_rows(classified: DataFrame, with_time: bool = False) -> DataFrame:
                     F.col("r_movieid").alias("movieid"), F.col("r_rating").alias("rating")))
 
 
+def timed_ratings(classified: DataFrame) -> DataFrame:
+    """Live ratings with ``given_at``: the time in the line, else the message's."""
+    given = F.coalesce(F.timestamp_seconds("r_epoch"), F.col("msg_time"))
+    return (classified.where((F.col("kind") == "rating") & F.col("valid"))
+            .select(F.col("r_userid").alias("userid"), F.col("r_movieid").alias("movieid"),
+                    F.col("r_rating").alias("rating"), given.alias("given_at")))
+
+
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
 

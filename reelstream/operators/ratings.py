@@ -10,15 +10,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reelstream.operators.dims import checked_broadcast, movie_dim, movie_ids, movie_titles
 
 
-def usable_ratings(history: DataFrame) -> DataFrame:
+def usable_ratings(history: DataFrame, *more: str) -> DataFrame:
     """Rows that can be ratings: movieid and rating present, rating not NaN.
 
     Out-of-range values and ratings of unknown movies stay; nothing is
-    rounded, and repeated rows stay repeated."""
+    rounded, and repeated rows stay repeated. ``more`` names further columns to
+    keep."""
     rating = F.col("rating")
     return (history
             .where(F.col("movieid").isNotNull() & rating.isNotNull() & ~F.isnan(rating))
-            .select("userid", "movieid", "rating"))
+            .select("userid", "movieid", "rating", *more))
 
 
 RATING_LOW, RATING_HIGH = 0.0, 5.0
@@ -71,6 +72,19 @@ def combine_ratings(history: DataFrame, live: DataFrame) -> DataFrame:
             .unionByName(live.select(*cols, F.lit("live").alias("source"))))
 
 
+def latest_ratings(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Each user's latest rating of each movie by ``given_at``.
+
+    A null time is earlier than any other; at equal times live beats history,
+    then the higher rating wins. The winner is a max over a struct, which
+    combines before the shuffle, so a user with many rows is no hot key."""
+    rows = history.withColumn("_live", F.lit(False)).unionByName(live.withColumn("_live", F.lit(True)))
+    best = F.max(F.struct("given_at", "_live", "rating")).alias("best")
+    return rows.groupBy("userid", "movieid").agg(best).select(
+        "userid", "movieid", "best.rating", F.when(F.col("best._live"), "live").otherwise("history").alias("source"),
+        "best.given_at")
+
+
 def with_movies(ratings: DataFrame, catalog: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Attach title and genres; ratings of movies missing from the catalog drop.
 

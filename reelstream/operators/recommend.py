@@ -222,6 +222,22 @@ def recommend(model: Factors, users: DataFrame, n: int = 5, seen: DataFrame | No
                       F.col("score").cast("float").alias("rating"))
 
 
+def similar_movies(model: Factors, n: int = 5) -> DataFrame:
+    """For each movie, the n others whose factors point most nearly its way.
+
+    Returns ``movieid, rank, similar_movieid, similarity`` (the cosine), ties
+    going to the smaller id. Movies without any factor but zeros take no part.
+    With factors of length 1 this is top-n scoring of movies by movies."""
+    length = F.sqrt(dot(F.col("features"), F.col("features")))
+    unit = (model.itemFactors.withColumn("_length", length).where("_length > 0")
+            .select("id", F.transform("features", lambda x: x / F.col("_length")).alias("features")))
+    ids = unit.select(F.col("id").alias("userid"))
+    found = recommend(Factors(unit, unit), ids, n, seen=ids.withColumn("movieid", F.col("userid")))
+    cosine = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("rating").cast("double")))
+    return found.select(F.col("userid").alias("movieid"), "rank", F.col("movieid").alias("similar_movieid"),
+                        cosine.alias("similarity"))
+
+
 def preview(scored: DataFrame, n: int = 2) -> DataFrame:
     """A small, deterministic sample of scored rows for logging."""
     return scored.orderBy("userid", "movieid").limit(n)

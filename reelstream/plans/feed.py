@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.operators import messages as msg, producer
+from reelstream.operators import ratings as rt
 from reelstream.operators.ratings import combine_ratings, usable_ratings
 from reelstream.schemas import FEED_MESSAGES
 from reelstream.session import fresh_dir
@@ -55,6 +56,12 @@ def union_history_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_ratings(spark, data_dir)
 
 
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating of each movie, by when it was given."""
+    history = usable_ratings(read_history(spark, data_dir), "rated_at").withColumnRenamed("rated_at", "given_at")
+    return rt.latest_ratings(history, msg.timed_ratings(msg.classify_messages(distinct_messages(spark, data_dir))))
+
+
 def movie_feed_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalog as movie messages to a folder and read them back."""
     target = fresh_dir(spark, "movie-feed")

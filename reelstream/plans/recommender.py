@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.operators import recommend as rec
+from reelstream.operators.dims import checked_broadcast, movie_titles
 from reelstream.plans import feed
 from reelstream.plans.result_tables import TABLES
 from reelstream.session import fresh_dir
@@ -14,6 +15,7 @@ from reelstream.sinks.keyed_table import KeyedTable
 from reelstream.sources.tables import read_catalog, read_requests, tables_stamp
 
 DEFAULT_USER, DEFAULT_MOVIE, DEFAULT_N = 4169, 2, 5
+CANDIDATES = (0.01, 0.03, 0.1, 0.3)
 
 _models: dict[tuple, rec.Factors] = {}
 _splits: dict[tuple, DataFrame] = {}
@@ -174,6 +176,39 @@ def store_predict_ratings(spark: SparkSession, data_dir: str, user: int = DEFAUL
     return KeyedTable(spark, f"{root}/predict_ratings", TABLES["predict_ratings"]).read()
 
 
+def als_similar_movies(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    """For every movie the model knows, the n movies most like it."""
+    model, _ = fitted_model(spark, data_dir)
+    titles = movie_titles(read_catalog(spark, data_dir)).withColumnRenamed("movieid", "similar_movieid")
+    return rec.similar_movies(model, n).join(checked_broadcast(titles), "similar_movieid", "left").select(
+        "movieid", "rank", "similar_movieid", "title", "similarity")
+
+
+def tuned_model(spark: SparkSession, data_dir: str,
+                candidates: tuple[float, ...] = CANDIDATES) -> tuple[DataFrame, str]:
+    """Fit a model with each regularisation and compare their errors on the
+    held-out rows. Returns the comparison and the folder of the best model,
+    which ``Factors.load`` reads for scoring."""
+    split = written_split(spark, data_dir)
+    train, test = split.where("is_train"), split.where("NOT is_train")
+    found = {}
+    for reg in candidates:
+        path = fresh_dir(spark, "tuned-model")
+        rec.train_als(train, reg=reg).save(path)
+        score = rec.holdout_rmse(rec.predict_pairs(test, rec.Factors.load(spark, path)), train).first()
+        found[reg] = (path, *score)
+    # Without held-out rows to score there is no error; the largest wins then.
+    best = min(found, key=lambda reg: (found[reg][2] or 0.0, -reg))
+    rows = [(reg, *score, reg == best) for reg, (_, *score) in found.items()]
+    return spark.createDataFrame(
+        rows, "regularisation DOUBLE, n BIGINT, rmse DOUBLE, baseline_rmse DOUBLE, chosen BOOLEAN"), found[best][0]
+
+
+def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error of each regularisation, with the best one marked."""
+    return tuned_model(spark, data_dir)[0]
+
+
 def holdout_preview(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The first n held-out rows with their predictions, to look a model over."""
     return rec.preview(als_predict_holdout(spark, data_dir), n)

@@ -4,14 +4,19 @@ session's shared working folder."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstream.operators import reports
+from reelstream.operators.ratings import usable_ratings
 from reelstream.plans import feed
 from reelstream.plans.reports import inputs
-from reelstream.plans.result_tables import TABLES
+from reelstream.plans.result_tables import TABLES, ResultStore
 from reelstream.session import fresh_dir
 from reelstream.sinks.keyed_table import KeyedTable
+from reelstream.sources.files import read_movies_file, read_ratings_file
 from reelstream.sources.tables import read_catalog
 
 
@@ -78,3 +83,42 @@ def upsert_later_batch_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     table.upsert(reports.extreme_ratings(history, catalog), "history")
     table.upsert(reports.extreme_ratings(live, catalog), "live")
     return table.read()
+
+
+# The columns that all result tables are listed under, each with the names it
+# has in the single tables.
+LISTED = {"id": ["movieid", "userid"], "title": ["title"], "rating": ["rating", "maxrate", "mostlikedanddisliked"],
+          "minrate": ["minrate"], "total": ["usercount", "numberofmovies", "moviescount"], "genres": ["genres"]}
+LISTED_TYPES = {"id": "bigint", "title": "string", "rating": "float", "minrate": "float", "total": "int", "genres": "string"}
+
+
+def reports_of_files(spark: SparkSession, movies_path: str, ratings_path: str, results: str,
+                     tag: str = "refresh-1") -> DataFrame:
+    """Run the ten reports over a headed movies file and a headerless ratings
+    file and upsert them into the tables below ``results``; a repeated run with
+    the same ``tag`` changes nothing. Returns the rows of all ten tables."""
+    # The text is parsed once; the reports then read columns.
+    parsed = fresh_dir(spark, "parsed-files")
+    read_movies_file(spark, movies_path).write.parquet(f"{parsed}/movies")
+    usable_ratings(read_ratings_file(spark, ratings_path)).write.parquet(f"{parsed}/ratings")
+    movies, ratings = spark.read.parquet(f"{parsed}/movies"), spark.read.parquet(f"{parsed}/ratings")
+    rows = {
+        "max_min_ratings": reports.movie_rating_stats(ratings, movies),
+        "movietitles_above_4_ratings": reports.ratings_above(ratings, movies),
+        "movietitles_based_on_year": reports.titles_by_year(movies),
+        "movietitles_with_sorted_order": reports.titles_by_prefix(movies),
+        "movies_rated_by_specific_user": reports.user_rating_count(ratings, movies),
+        "activeusers": reports.most_active_users(ratings),
+        "top10movies": reports.top_rating_rows(ratings, movies),
+        "mostlikedanddisliked_movies": reports.extreme_ratings(ratings, movies),
+        "ratedmovies_base_on_genres": reports.movie_ratings_with_genres(ratings, movies),
+        "not_rated_movies": reports.zero_ratings(ratings, movies),
+    }
+    store, listed = ResultStore(spark, results), []
+    for name, report in rows.items():
+        store.table(name).upsert(report, tag)
+        stored = store.table(name).read()
+        own = {c: next((n for n in names if n in stored.columns), None) for c, names in LISTED.items()}
+        listed.append(stored.select(F.lit(name).alias("result_table"), *[
+            (F.col(n) if n else F.lit(None)).cast(LISTED_TYPES[c]).alias(c) for c, n in own.items()]))
+    return reduce(DataFrame.unionByName, listed)

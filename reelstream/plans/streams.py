@@ -21,9 +21,9 @@ _runs: dict[tuple, FeedJob] = {}
 
 
 def run_feed_job(spark: SparkSession, data_dir: str, scope: str = "cumulative",
-                 tables: list[str] | None = None, recommend: bool = False) -> FeedJob:
+                 tables: list[str] | None = None, recommend: bool = False, lists: tuple[str, ...] = ()) -> FeedJob:
     job = FeedJob(spark, usable_ratings(read_history(spark, data_dir)), read_catalog(spark, data_dir),
-                  fresh_dir(spark, f"stream-{scope}"), scope=scope, tables=tables, recommend=recommend)
+                  fresh_dir(spark, f"stream-{scope}"), scope=scope, tables=tables, recommend=recommend, lists=lists)
     job.run_available(table_file_source(data_dir))
     return job
 
@@ -89,6 +89,16 @@ def stream_zero_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zero_ratings(*_state(spark, data_dir), current=True)
 
 
+def stream_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current movies that a user has not rated, refreshed with each batch."""
+    return run_feed_job(spark, data_dir, tables=[], lists=("unrated_movies",)).lists["unrated_movies"].read()
+
+
+def stream_daily_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten movies with most live raters, corrected by late messages."""
+    return run_feed_job(spark, data_dir, tables=[], lists=("daily_top_movies",)).lists["daily_top_movies"].read()
+
+
 def stream_cumulative_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten report tables refreshed over everything received."""
     return cumulative_run(spark, data_dir).summary()

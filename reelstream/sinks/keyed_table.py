@@ -175,11 +175,25 @@ class KeyedTable:
             self._write(incoming, sequence, "delta", tag)
         else:
             self._write(self._resolve([self.read(), incoming]), sequence, "base", tag)
-            if not self.keep_history:
-                for v in live:
-                    if v[3] in self._written:
-                        self._superseded.add(f"{self.root}/{v[3]}")
-                        self._written.remove(v[3])
+            self._retire(live)
+        return True
+
+    def _retire(self, versions: list[tuple[int, str, str, str]]) -> None:
+        """Mark versions that a newer base supersedes for removal."""
+        for _, _, _, name in [] if self.keep_history else versions:
+            if name in self._written:
+                self._superseded.add(f"{self.root}/{name}")
+                self._written.remove(name)
+
+    def replace(self, rows: DataFrame, tag: str) -> bool:
+        """Make ``rows`` the whole table, for lists that also lose rows;
+        returns False when ``tag`` was already applied."""
+        versions = self._versions()
+        if any(t == tag for _, _, t, _ in versions):
+            return False
+        self._superseded.remove_expired()
+        self._write(conform(winners(rows, self.spec), self.spec), versions[-1][0] + 1 if versions else 1, "base", tag)
+        self._retire(self._live(versions))
         return True
 
     def truncate(self, tag: str) -> bool:

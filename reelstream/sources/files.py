@@ -11,13 +11,17 @@ RATINGS_FILE = "userid BIGINT, movieid BIGINT, rating DOUBLE, epoch_seconds BIGI
 
 
 def read_movies_file(spark: SparkSession, path: str) -> DataFrame:
-    """A headed ``movieId,title,genres`` file; quoted titles keep their commas.
+    """A headed ``movieId,title,genres`` file; quoted titles keep their commas
+    and line breaks.
 
-    The header line is skipped and a title is kept exactly as written."""
-    return (spark.read.schema(MOVIES_FILE)
+    The header line is skipped and a title is kept exactly as written. Empty
+    genres read as null. A file is read by one task, as only its start tells
+    whether a line break is quoted; a movies file is small."""
+    rows = (spark.read.schema(MOVIES_FILE).option("multiLine", True).option("lineSep", "\n")
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))
+    return rows.withColumn("genres", F.nullif("genres", F.lit("")))
 
 
 def read_ratings_file(spark: SparkSession, path: str, header: bool = False) -> DataFrame:

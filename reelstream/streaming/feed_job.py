@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstream.operators import messages as msg
 from reelstream.operators import recommend as rec
-from reelstream.operators import reports
+from reelstream.operators import insights, reports
 from reelstream.operators.dims import movie_dim
 from reelstream.operators.ratings import combine_ratings
 from reelstream.plans.result_tables import ResultStore
@@ -58,6 +58,13 @@ CURRENT_MOVIES = TableSpec(
     "kafka_partition INT, msg_offset BIGINT",
     (("from_feed", "desc"), ("msg_micros", "desc"), ("kafka_partition", "desc"), ("msg_offset", "desc")))
 
+# Lists kept current over everything received so far (cumulative scope).
+LISTS = {spec.name: spec for spec in [
+    TableSpec("unrated_movies", ("movieid",), "userid BIGINT, movieid BIGINT, title STRING"),
+    TableSpec("daily_top_movies", ("day", "rank"),
+              "day DATE, rank INT, movieid BIGINT, title STRING, users BIGINT"),
+]}
+
 ReportFn = Callable[[DataFrame, DataFrame, dict], DataFrame]
 
 # Result table -> report over (ratings, current movies, parameters).
@@ -114,11 +121,13 @@ class FeedJob:
     def __init__(self, spark: SparkSession, history: DataFrame, catalog: DataFrame, root: str,
                  scope: str = "cumulative", tables: list[str] | None = None,
                  recommend: bool = False, params: dict | None = None, refresh: str = "incremental",
-                 compact_every: int = 50, retrain_every: int = 1):
+                 compact_every: int = 50, retrain_every: int = 1, lists: tuple[str, ...] = ()):
         if scope not in ("cumulative", "batch"):
             raise ValueError("scope is 'cumulative' or 'batch'")
         if refresh not in ("incremental", "full"):
             raise ValueError("refresh is 'incremental' or 'full'")
+        if lists and scope != "cumulative":
+            raise ValueError("lists need the cumulative scope")
         self.refresh = refresh
         self.compact_every = compact_every
         # Retraining on every batch follows the data most closely; on large
@@ -137,6 +146,7 @@ class FeedJob:
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE)
         self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES, merge="best")
         self.results = ResultStore(spark, f"{self.root}/results")
+        self.lists = {name: KeyedTable(spark, f"{self.root}/lists/{name}", LISTS[name]) for name in lists}
         self.checkpoint = f"{self.root}/_checkpoint"
         self._live_state: dict[str, tuple[DataFrame, DataFrame]] = {}
         # What the summaries and results depend on besides the messages.
@@ -262,6 +272,13 @@ class FeedJob:
                     return table.upsert(rows, f"{tag}-{self.settings}")
                 return run
             run_together([refresh(name) for name in self.tables])
+            if "unrated_movies" in self.lists:
+                # Rated movies leave the list, so it is written whole; it is
+                # never longer than the movie table.
+                unrated = insights.unrated_movies(combine_ratings(self.history, live), movies, self.params["user"])
+                self.lists["unrated_movies"].replace(unrated, f"{tag}-{self.settings}")
+            if "daily_top_movies" in self.lists:
+                self._refresh_daily_top(batch_ratings, batch_movies, movies, f"{tag}-{self.settings}")
             if self.recommend and batch_id % self.retrain_every == 0:
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
                 self._refresh_recommendations(ratings, tag)
@@ -269,6 +286,21 @@ class FeedJob:
             for df in held:
                 df.unpersist()
 
+    def _refresh_daily_top(self, batch_ratings: DataFrame, batch_movies: DataFrame, movies: DataFrame,
+                           tag: str) -> None:
+        """Rank again the days that a batch can change: those of its ratings and
+        those on which a movie it announces was rated. Ranks never fall away, as
+        a day's movies and their users only grow."""
+        table, day = self.lists["daily_top_movies"], insights.utc_day(F.col("msg_time")).alias("day")
+        rated = self.live_ratings.read().select(day, "movieid", "userid")
+        version = table.current_version()
+        if version is None or not version[2].endswith(self.settings):
+            table.replace(insights.daily_top_movies(rated, movies, self.params["k"]), tag)
+            return
+        announced = rated.join(batch_movies.select("movieid").distinct(), "movieid", "left_semi").select("day")
+        days = batch_ratings.select(day).unionByName(announced).distinct()
+        table.upsert(insights.daily_top_movies(rated.join(days, "day", "left_semi"), movies, self.params["k"]), tag)
+
     def _compact(self, batch_id: int) -> None:
         """Summarise the live rows since the last compaction into the live
         summaries (first, so a crash in between loses nothing), then compact

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
@@ -22,6 +23,8 @@ def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
 def _normal(value):
     if value is None or (not isinstance(value, (list, tuple)) and pd.isna(value)):
         return (0, "")
+    if isinstance(value, date):
+        value = pd.Timestamp(value)
     if isinstance(value, pd.Timestamp):
         stamp = value.tz_convert("UTC") if value.tzinfo else value.tz_localize("UTC")
         return (1, float(stamp.value))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import duckdb_rows
 from reelstream.operators import recommend as rec
 from reelstream.operators.ratings import usable_ratings
+from reelstream.plans import recommender
 from reelstream.sources.tables import read_history
 
 
@@ -186,3 +187,26 @@ def test_preview_shows_held_out_rows(spark, sf001):
     rows = recommender.holdout_preview(spark, sf001).collect()
     held_out = recommender.als_predict_holdout(spark, sf001)
     assert rows == held_out.orderBy("userid", "movieid").limit(2).collect() and len(rows) == 2
+
+
+def test_similar_movies_match_all_cosines(spark):
+    draw = np.random.default_rng(4).normal(size=(40, 6)).astype("float32")
+    draw[7], draw[9] = 0, draw[8]
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw)], "id BIGINT, features ARRAY<FLOAT>")
+    got = {(r.movieid, r.rank): (r.similar_movieid, r.similarity) for r in rec.similar_movies(rec.Factors(items, items), 5).collect()}
+    ids = [i for i in range(40) if i != 7]
+    unit = {i: draw[i].astype(float) / np.linalg.norm(draw[i].astype(float)) for i in ids}
+    assert len(got) == 5 * len(ids) and got[8, 1][0] == 9
+    for i in ids:
+        best = sorted((-float(unit[i] @ unit[j]), j) for j in ids if j != i)[:5]
+        for rank, (cosine, _) in enumerate(best, 1):
+            assert got[i, rank][0] != i and abs(got[i, rank][1] + cosine) < 1e-4
+
+
+def test_tuning_keeps_the_best_model(spark, odd):
+    rows, path = recommender.tuned_model(spark, odd, (0.03, 0.3))
+    scores = {r.regularisation: r for r in rows.collect()}
+    best = min(scores.values(), key=lambda r: r.rmse)
+    assert [r.chosen for r in scores.values()].count(True) == 1 and best.chosen
+    test = recommender.written_split(spark, odd).where("NOT is_train")
+    assert rec.predict_pairs(test, rec.Factors.load(spark, path)).count() == best.n > 0

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, duckdb_rows
 from reelstream.operators import reports
 from reelstream.operators.ratings import usable_ratings
-from reelstream.plans import feed
+from reelstream.plans import feed, sql_text
 from reelstream.sources.tables import read_catalog, read_history
 from reelstream.streaming.feed_job import FeedJob
 from reelstream.streaming.source import FeedSource
@@ -187,3 +188,13 @@ def test_restart_with_other_parameters_equals_a_fresh_run(spark, odd, tmp_path,
     fresh.run_available(FeedSource(path=f"{tmp_path}/in"))
     for name in tables:
         assert _rows(again.results.table(name).read()) == _rows(fresh.results.table(name).read()), name
+
+
+def test_lists_follow_late_messages_and_restarts(spark, odd, tmp_path):
+    history, catalog = usable_ratings(read_history(spark, odd)), read_catalog(spark, odd)
+    for i, part in enumerate(reversed(_feed_parts(odd))):
+        _write(f"{tmp_path}/in", i, part)
+        job = FeedJob(spark, history, catalog, f"{tmp_path}/job", tables=[], lists=("unrated_movies", "daily_top_movies"))
+        job.run_available(FeedSource(path=f"{tmp_path}/in", max_files=1))
+    for name, table in job.lists.items():
+        assert_same_rows(table.read(), duckdb_rows(odd, sql_text(f"stream_{name}")))
