@@ -5,10 +5,11 @@ Templates, menus and notices repeat across a host's pages. A line is one of them
 when more than a set share of the host's distinct documents have it. Such lines
 are removed, and a document that loses most of its words with them is rejected.
 
-Copies must not make a document look like a template. So a line is counted once
-for each *mark*, the smallest hash among a document's pairs of a long word and
-the next one, which copies and most near-copies have in common and other
-documents rarely do. Single words would run out of marks on a large host.
+Copies must not make a document look like a template. So equal texts count as one
+document, and so do near-copies: texts that have next to nothing besides widely
+shared lines, some perhaps with a word changed. They are told apart by the rarest
+of these lines, never by a menu or notice that other documents have too. Every
+text with words of its own counts by itself.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 from reelstream.llm.tables import SPACE, SPACE_CHARS, settled, words, written
 
 SYMBOLS = "#*$%&|<>"
+# Texts with fewer words outside widely shared lines have next to nothing of their own.
+_LEAST_OWN_WORDS = 5
+# A line with a changed word still has its first or its last words.
+_END_WORDS = 4
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -27,8 +32,12 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(SPACE_CHARS)) != "")
 
 
+def _plain(line: Column) -> Column:
+    return F.lower(F.regexp_replace(F.trim(line, F.lit(SPACE_CHARS)), f"[{SPACE}]+", " "))
+
+
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.regexp_replace(F.trim(line, F.lit(SPACE_CHARS)), f"[{SPACE}]+", " ")))
+    return F.xxhash64(_plain(line))
 
 
 def _window_starts(found: Column) -> Column:
@@ -64,30 +73,48 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return step.select(*docs.columns, F.struct(*[v.cast("long").alias(k) for k, v in measures.items()]).alias("measures"))
 
 
-def _mark(text: Column) -> Column:
-    """The smallest hash of a long word with the word after it, or the hash of a
-    text without any."""
-    pairs = F.regexp_extract_all(text, F.lit(f"([^{SPACE}]{{9,}}+[{SPACE}]++[^{SPACE}]++)"), 1)
-    return F.coalesce(F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair))), F.xxhash64(text))
+def _line_parts(text: Column) -> Column:
+    """The lines of a text, with hashes of each line and of its first and last
+    words, and its number of words."""
+    end = lambda line, n: F.xxhash64(F.substring_index(line, " ", n))
+    return F.transform(F.array_distinct(F.transform(_lines(text), _plain)), lambda line: F.struct(
+        F.xxhash64(line).alias("line"), end(line, _END_WORDS).alias("first"), end(line, -_END_WORDS).alias("last"),
+        (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n_words")))
 
 
 def template_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source",
                    max_share: float = 0.02, least_documents: int = 20) -> DataFrame:
     """Columns ``host, template``: for each host with any, the hashes of lines
-    that more than ``max_share`` of its distinct documents have, and more than
-    ``least_documents``.
+    that more than ``max_share`` of its distinct texts have, and more than
+    ``least_documents``, where near-copies count as one text that has the line.
 
     Their number is bounded by the mean number of lines in a document over
     ``max_share``, whatever the size of the host. A null host is a host too."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    own = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), _mark(text).alias("mark"),
-                      F.array_distinct(F.transform(_lines(text), _line_hash)).alias("lines"))
-    # Row null stands for the document itself, so both counts take one pass.
-    rows = own.select("host", "mark", F.explode(F.array_append("lines", F.lit(None))).alias("line"))
-    counts = written(rows.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("line").isNull() | (F.col("n") > least_documents)), "line-counts")
-    totals = counts.where("line is null").select("host", F.col("n").alias("total"))
-    return (counts.where("line is not null").join(totals, "host").where(F.col("n") > max_share * F.col("total"))
+    texts = written(docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
+                                F.xxhash64(text).alias("text"), _line_parts(text).alias("lines")).distinct(), "host-texts")
+    totals = texts.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
+    many = (F.col("n") > least_documents) & (F.col("n") > max_share * F.col("total"))
+
+    # A line that many texts have begins and ends as many texts' lines do.
+    ends = texts.select("host", F.explode(F.array_distinct(F.concat("lines.first", "lines.last"))).alias("end"))
+    shared = (ends.groupBy("host", "end").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least_documents)
+              .join(totals, "host").where(many).groupBy("host", "total")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "end"))).alias("found"))
+              .select("host", "total", F.col("found.end").alias("shared")))  # the rarest first
+    step = texts.join(written(shared, "shared-ends"), "host")
+    place = lambda end: F.nullif(F.array_position("shared", end), F.lit(0))
+    placed = F.transform("lines", lambda x: F.struct(x["line"].alias("line"), x["n_words"].alias("n_words"),
+                                                     place(x["first"]).alias("first"), place(x["last"]).alias("last")))
+    step = settled(step.select("host", "total", "text", "lines", "shared"), "placed", placed).drop("lines", "shared")
+    own_words = F.aggregate("placed", F.lit(0), lambda n, x: n + F.when(
+        F.coalesce(x["first"], x["last"]).isNull(), x["n_words"]).otherwise(0))
+    rarest = F.array_min(F.concat("placed.first", "placed.last"))
+    document = F.when(own_words < _LEAST_OWN_WORDS, F.struct(F.lit(None).cast("long").alias("text"), rarest.alias("rarest"))).otherwise(
+        F.struct(F.col("text"), F.lit(None).cast("long").alias("rarest")))
+    wide = F.filter("placed", lambda x: x["first"].isNotNull() & x["last"].isNotNull())
+    rows = step.select("host", "total", document.alias("document"), F.explode(F.transform(wide, lambda x: x["line"])).alias("line"))
+    return (rows.distinct().groupBy("host", "total", "line").agg(F.count(F.lit(1)).alias("n")).where(many)
             .groupBy("host").agg(F.collect_list("line").alias("template")))
 
 

@@ -135,6 +135,22 @@ def test_template_lines_go_where_documents_share_their_words(spark):
     assert all(r["clean_text"] == t.split("\n")[1] for r, t in zip(sorted(rows, key=lambda r: r["doc_id"]), texts))
 
 
+@pytest.mark.parametrize("own_words", [8, 20])
+def test_a_notice_goes_from_documents_with_few_words_of_their_own(spark, own_words):
+    notice = " ".join(f"noticeword{i}" for i in range(50))
+    texts = [f"{notice}\n{text(s, own_words)}" for s in range(1000)] + [text(s) for s in range(1000, 11_000)]
+    rows = quality_rules.judged(frame(spark, texts)).where("doc_id < 1000").collect()
+    assert len(rows) == 1000 and all(r["clean_text"] == texts[r["doc_id"]].split("\n")[1] for r in rows)
+
+
+def test_near_copies_are_no_template(spark):
+    lines = [text(s, 12) for s in range(10)]
+    texts = ["\n".join([*lines[:k % 10], lines[k % 10].replace(" ", f" new{k} ", 1), *lines[k % 10 + 1:]]) for k in range(100)]
+    texts = [f"home about contact imprint\n{t}" for t in texts + [text(s) for s in range(100, 300)]]
+    rows = quality_rules.judged(frame(spark, texts)).collect()
+    assert all(r["kept"] and r["clean_text"] == texts[r["doc_id"]].split("\n", 1)[1] for r in rows)
+
+
 @pytest.mark.parametrize("shards", [1, 5, 16])
 def test_shards_are_even_and_numbered(spark, shards):
     docs = frame(spark, [text(s, 20 + s % 50) for s in range(600)] + ["same"] * 300 + ODD[:4])
