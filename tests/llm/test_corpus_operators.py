@@ -5,14 +5,15 @@ import base64
 import hashlib
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstream.llm import (bpe, chat, decontaminate, jobs, license_scan, pii, quality_model, quality_rules, sharding,
-                            simhash, warc)
+from reelstream.llm import (bpe, chat, decontaminate, jobs, license_rules, license_scan, pii, quality_model,
+                            quality_rules, sharding, simhash, warc)
 from reelstream.llm.components import components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -178,6 +179,16 @@ def test_licenses_by_sentences(spark):
     assert got[0] == ["MIT"] and got[1] == [] and got[2] == ["LicenseRef-all-rights-reserved"] and not any(got[i] for i in range(3, 10))
 
 
+def test_wrapped_licenses_below_a_copyright_line(spark):
+    notice = lambda sentences: textwrap.fill(" ".join(license_rules.SENTENCES[i] for i in sentences), 60)
+    # The copyright holder is made up.
+    plain = [f"Copyright (c) 2020 Jane Doe\n\n{notice(ids)}\n" for _, ids in license_rules.RULES]
+    comments = ["".join(f" * {line}\n" for line in t.split("\n")) for t in plain]
+    crlf = [t.replace("\n", "\r\n") for t in plain]
+    got = {r["doc_id"]: r["licenses"] for r in license_scan.with_licenses(frame(spark, plain + comments + crlf)).collect()}
+    assert [got[i] for i in range(len(got))] == [[name] for name, _ in license_rules.RULES] * 3
+
+
 def test_quality_model_learns_held_out_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
