@@ -173,6 +173,14 @@ def test_personal_data_is_confirmed(spark):
     assert clean[0] == "mail [EMAIL], x" and clean[2] == "[IP] 1.2.3.256" and clean[8] is None and clean[9] == ""
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Public examples of account numbers.
+    texts = ["IBAN DE89370400440532013000 The rest", "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX",
+             "NO9386011117947 NO93 8601 1117 947 2 x", "MT84MALT011000012345MTLCAST001S", "DE893704004405320130001"]
+    clean = {r["doc_id"]: r["text"] for r in pii.redacted(frame(spark, texts)).collect()}
+    assert [clean[i] for i in range(5)] == ["IBAN [IBAN] The rest", "IBAN [IBAN] BIC COBADEFFXXX", "[IBAN] [IBAN] 2 x", "[IBAN]", texts[4]]
+
+
 def test_licenses_by_sentences(spark):
     texts = ["Text.\nReleased under the MIT License.\nMore.", "Permission is hereby granted", "ALL RIGHTS\nRESERVED. x", *ODD]
     got = {r["doc_id"]: r["licenses"] for r in license_scan.with_licenses(frame(spark, texts)).collect()}
