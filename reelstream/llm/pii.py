@@ -1,10 +1,11 @@
 """Personal data in texts: found by patterns, confirmed by checks, weighed by
-the words before it.
+the words around it.
 
 A pattern proposes spans. Numbers must pass their checksum: Luhn for payment
 cards, mod 97 for bank accounts. Each kind has a base score for what passed, and
-context words just before a span raise it. Spans that reach ``LEAST_SCORE``
-count.
+context words just before or after a span raise it. Spans of a kind that are near
+each other form a list, and context words in or around a list hold for all of it.
+Spans that reach ``LEAST_SCORE`` count.
 
 Patterns run in the JVM over whole texts. Each begins where a run of its
 characters does and takes runs without giving back, so time is linear in the
@@ -100,18 +101,32 @@ def _with_proposals(docs: DataFrame, text: Column) -> DataFrame:
     return docs.select("*", *cols)
 
 
-def _score(kind: Kind, match: Column, before: Column) -> Column:
-    """0 for a match that fails its check, else the kind's score with context."""
-    near = F.lower(F.substring(before, -_CONTEXT_CHARS, _CONTEXT_CHARS)).rlike(kind.context)
-    return F.when(_valid(kind.name, match), F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)).otherwise(0.0)
+def _near_context(kind: Kind, pieces: Column) -> Column:
+    """For each match between the pieces, whether its list has context words.
+
+    Each piece becomes a sign for whether it has any. A long piece ends a list and
+    begins the next, so it gets two signs, for its start and its end."""
+    sign = lambda part: F.when(F.lower(part).rlike(kind.context), "+").otherwise("-")
+    signs = F.transform(pieces, lambda p: F.when(F.length(p) <= _CONTEXT_CHARS, sign(p)).otherwise(
+        F.concat(sign(F.substring(p, 1, _CONTEXT_CHARS)), F.lit("|"), sign(F.substring(p, -_CONTEXT_CHARS, _CONTEXT_CHARS)))))
+    lists = F.split(F.array_join(signs, ""), r"\|")
+    return F.flatten(F.transform(lists, lambda x: F.array_repeat(F.contains(x, F.lit("+")), F.length(x) - 1)))
+
+
+def _scored(kind: Kind, pieces: Column, found: Column) -> Column:
+    """The matches, each with its score: 0 for one that fails its check, else the
+    kind's score with context."""
+    score = lambda match, near: F.when(
+        _valid(kind.name, match), F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)).otherwise(0.0)
+    return F.zip_with(found, _near_context(kind, pieces), lambda m, near: F.struct(m.alias("text"), score(m, near).alias("score")))
 
 
 def _spans(kind: Kind, rank: int) -> Column:
     """The spans of one kind, from its pieces and matches."""
     pieces, found = F.col(f"_{kind.name}_pieces"), F.col(f"_{kind.name}_found")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,score:double>>").alias("spans"))
-    steps = F.transform(found, lambda m, i: F.struct(F.length(F.get(pieces, i)).alias("gap"), F.length(m).alias("size"),
-                                                     _score(kind, m, F.get(pieces, i)).alias("score")))
+    steps = F.transform(_scored(kind, pieces, found), lambda m, i: F.struct(
+        F.length(F.get(pieces, i)).alias("gap"), F.length(m["text"]).alias("size"), m["score"].alias("score")))
 
     def add(state: Column, m: Column) -> Column:
         begin = state["at"] + m["gap"]
@@ -147,9 +162,8 @@ def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for kind in KINDS:
         pieces, found = _proposed(F.col(text_col), kind)
         docs = docs.select("*", pieces.alias("_pieces"), found.alias("_found"))
-        gone = lambda m, i: _score(kind, m, F.get("_pieces", i)) >= LEAST_SCORE
-        put = F.transform("_found", lambda m, i: F.concat(
-            F.get("_pieces", i), F.when(gone(m, i), F.lit(f"[{kind.name.upper()}]")).otherwise(m)))
+        put = F.transform(_scored(kind, F.col("_pieces"), F.col("_found")), lambda m, i: F.concat(
+            F.get("_pieces", i), F.when(m["score"] >= LEAST_SCORE, F.lit(f"[{kind.name.upper()}]")).otherwise(m["text"])))
         text = F.when(F.size("_found") == 0, F.col(text_col)).otherwise(
             F.concat(F.array_join(put, ""), F.element_at("_pieces", -1)))
         docs = docs.withColumn(text_col, F.when(F.col(text_col).isNull(), F.lit(None)).otherwise(text)).select(columns)

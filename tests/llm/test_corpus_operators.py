@@ -181,6 +181,18 @@ def test_accounts_end_where_their_country_says(spark):
     assert [clean[i] for i in range(5)] == ["IBAN [IBAN] The rest", "IBAN [IBAN] BIC COBADEFFXXX", "[IBAN] [IBAN] 2 x", "[IBAN]", texts[4]]
 
 
+def test_context_holds_for_lists_and_from_both_sides(spark):
+    # Made-up social security numbers.
+    number, far = "234-56-7890", " and so on" * 9
+    texts = [f"SSN {number} and {number}", f"{number} (SSN)", "SSN: " + ", ".join([number] * 12), number, f"SSN{far} {number}{far} SSN",
+             f"{number}{far} SSN {number}{far}{number}"]
+    clean = {r["doc_id"]: r["text"] for r in pii.redacted(frame(spark, texts)).collect()}
+    assert [clean[i] for i in range(6)] == [*[t.replace(number, "[SSN]") for t in texts[:3]], *texts[3:5],
+                                            f"{number}{far} SSN [SSN]{far}{number}"]
+    spans = {r["doc_id"]: len(r["spans"]) for r in pii.with_spans(frame(spark, texts)).collect()}
+    assert [spans[i] for i in range(6)] == [2, 1, 12, 0, 0, 1]
+
+
 def test_licenses_by_sentences(spark):
     texts = ["Text.\nReleased under the MIT License.\nMore.", "Permission is hereby granted", "ALL RIGHTS\nRESERVED. x", *ODD]
     got = {r["doc_id"]: r["licenses"] for r in license_scan.with_licenses(frame(spark, texts)).collect()}
