@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def run_stream(messages: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-               trigger: dict | None = None) -> StreamingQuery:
+               trigger: dict | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``on_batch(batch, batch_id)`` for every micro-batch of ``messages``.
 
     ``trigger`` defaults to 10-second processing-time batches; pass
@@ -17,5 +17,5 @@ def run_stream(messages: DataFrame, on_batch: Callable[[DataFrame, int], None],
     kept in ``checkpoint``, so a restarted query resumes after the last
     completed batch and may replay that batch once: callbacks must be
     idempotent per batch id."""
-    return (messages.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(on_batch).outputMode(output_mode).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
