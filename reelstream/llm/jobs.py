@@ -7,13 +7,18 @@ tables and whole texts.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.llm import (bpe, decontaminate, license_scan, pii, quality_model, quality_rules, sharding, simhash,
-                            warc)
-from reelstream.llm.tables import read_table
+from reelstream.llm import (bpe, decontaminate, filter_audit, license_scan, pii, piece_bpe, quality_model,
+                            quality_rules, sharding, simhash, token_alignment, warc)
+from reelstream.llm.tables import read_table, read_table_stream, written
+from reelstream.session import fresh_dir
+
+# What filter_interactions returns, stated over the same tables.
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("sql").joinpath("filter_interactions.sql").read_text()
 
 
 def word_vocabulary() -> str:
@@ -21,6 +26,16 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def byte_vocabulary() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its fingerprint in hex and its near-duplicate class,
     named by the smallest document id in it."""
@@ -38,6 +53,35 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece tokens, the end included, with digests
+    of the ids and of the text decoded from them."""
+    ids = piece_bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), piece_model())
+    digests = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
+    return piece_bpe.decode(digests, piece_model()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's alignment of byte-level tokens with SentencePiece tokens, and
+    how usual its pairs of tokens are in all documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = token_alignment.aligned(docs, byte_vocabulary(), piece_model()).select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = written(found.select("doc_id", *[F.col(n).cast("long").alias(n) for n in ("n_a", "n_b", "n_groups")],
+                                digest.alias("groups_sha256"), "links"), "token-alignment")
+    return token_alignment.with_pair_counts(rows, byte_vocabulary(), piece_model()).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """What each of five filters removes from every source, in each order of them."""
+    docs = read_table_stream(spark, data_dir, "documents", files_per_batch)
+    labels = read_table(spark, data_dir, "labels")
+    return filter_audit.every_order(filter_audit.count_failures(docs, labels, fresh_dir(spark, "filter-audit")))
+
+
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
     found = quality_rules.judged(read_table(spark, data_dir, "documents"))
