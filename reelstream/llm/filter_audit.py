@@ -7,24 +7,21 @@ of every order follows without reading a text again.
 
 All filters but one look at a text alone. The last, exact repetition, depends on the
 other documents: all copies of a text fail it but the one with the smallest id. The
-stream remembers each text's smallest id with the counter it went to. When a smaller
-one arrives later, the earlier document is taken back from its counter and counted as
+audit remembers each text's smallest id with the counter it went to, in a table keyed
+by the text's digest. When a smaller one arrives later, the earlier document is taken back from its counter and counted as
 a repetition instead, so the counters are right after every batch, whatever the order
 of the files.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from hashlib import blake2b
 from itertools import permutations
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from reelstream.llm.tables import converted
@@ -43,12 +40,12 @@ TEXT_FILTERS: dict[str, Callable[[bytes, list[bytes], int], bool]] = {
     "D": lambda text, words, chars: len(text.translate(None, _SYMBOLS)) < len(text),
 }
 REPEATED = "E"
+_REPEATED_BIT = 1 << len(TEXT_FILTERS)
 
 _CELL = ["part", "mask", "good", "toxic"]
 _COUNTERS = "part STRING, mask INT, good INT, toxic INT, n BIGINT"
-_STATE = "id BIGINT, part STRING, mask INT, good INT, toxic INT"
+_FIRST = "STRUCT<id: BIGINT, part: STRING, mask: INT, good: INT, toxic: INT>"
 _LAST_ID = 2**63 - 1
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _marked(texts: pa.Array) -> pa.Array:
@@ -62,41 +59,6 @@ def _marked(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(masks, pa.int32())], ["key", "mask"])
 
 
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copies of a text within a batch of rows as one row with their number and
-    smallest id, so a text that fills a third of the corpus is no burden to the task
-    that gathers it."""
-    for batch in batches:
-        found = pa.Table.from_batches([batch]).group_by(["key", *_CELL], use_threads=False).aggregate(
-            [("id", "min"), ("id", "count")]).rename_columns(["key", *_CELL, "id", "n"])
-        yield from found.select(["key", "id", *_CELL, "n"]).to_batches()
-
-
-def _recounted(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a batch changes in the counters for one text."""
-    repeated = 1 << len(TEXT_FILTERS)
-    changes: Counter[tuple] = Counter()
-    first = state.get if state.exists else None
-
-    def move(row: tuple, away: int, to: int) -> None:
-        _, part, mask, good, toxic = row
-        changes[part, mask | away, good, toxic] -= 1
-        changes[part, mask | to, good, toxic] += 1
-
-    for frame in frames:
-        for *row, n in zip(*[frame[c].tolist() for c in ["id", *_CELL, "n"]]):
-            row = tuple(row)
-            _, part, mask, good, toxic = row
-            changes[part, mask | repeated, good, toxic] += n
-            if first is None or row < first:
-                if first is not None:
-                    move(first, 0, repeated)
-                move(row, repeated, 0)
-                first = row
-    state.update(first)
-    yield pd.DataFrame([(*cell, n) for cell, n in changes.items() if n], columns=[*_CELL, "n"])
-
-
 def count_failures(docs: DataFrame, labels: DataFrame, root: str) -> DataFrame:
     """Documents for each ``part``, ``mask`` of failed filters, ``good`` and ``toxic``.
 
@@ -106,31 +68,46 @@ def count_failures(docs: DataFrame, labels: DataFrame, root: str) -> DataFrame:
     null id as the largest. Of rows that share text and smallest id, one counts as
     the first. All that there is to read is processed, then the stream stops.
     ``root`` is a folder that all executors reach; called again with the same one,
-    only files that are new are read and added to the counters."""
+    only files that are new are read and added to the counters.
+
+    A batch reads its texts once and all remembered digests once, about 50 bytes for
+    each text so far, so batches should hold a good part of the corpus. Copies are
+    combined before they are shuffled, however many a text has."""
     spark = docs.sparkSession
-    table = BatchTable(spark, f"{root}/counters", _COUNTERS)
+    texts = BatchTable(spark, f"{root}/texts", f"key BINARY, id BIGINT, {_COUNTERS}")
+    firsts = BatchTable(spark, f"{root}/firsts", f"key BINARY, first {_FIRST}, replaced {_FIRST}")
+    counters = BatchTable(spark, f"{root}/counters", _COUNTERS)
     marked = converted(docs.select("doc_id", "source", "text"), "text", "found",
                        StructType.fromDDL("key BINARY, mask INT"), _marked)
     labelled = labels.groupBy("doc_id").agg(*[F.max((F.col(c) == 1).cast("int")).alias(c) for c in ("quality", "toxic")])
     rows = marked.join(labelled, "doc_id", "left").select(
         "found.key", F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), F.coalesce("source", F.lit("")).alias("part"),
         "found.mask", F.coalesce("quality", F.lit(0)).alias("good"), F.coalesce("toxic", F.lit(0)).alias("toxic"))
-    copies = rows.mapInArrow(_combined, f"key BINARY, id BIGINT, {_COUNTERS}")
-    changes = copies.groupBy("key").applyInPandasWithState(_recounted, _COUNTERS, _STATE, "update", "NoTimeout")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch.groupBy(_CELL).agg(F.sum("n").alias("n")), batch_id)
-
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    # The remembered texts outgrow the memory of executors, so they lie on disk.
-    spark.conf.set(setting, _ROCKSDB)
-    try:
-        query = run_stream(changes, add, f"{root}/_checkpoint", {"availableNow": True}, output_mode="update")
-    finally:
-        spark.conf.set(setting, before)
-    query.awaitTermination()
-    return table.read().groupBy(_CELL).agg(F.sum("n").alias("n")).where("n <> 0")
+        # Each table skips a batch that it holds, so a repeated one changes nothing.
+        texts.append(batch.groupBy("key", *_CELL).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), batch_id)
+        new = texts.read_batches(batch_id - 1)
+        smallest = new.groupBy("key").agg(F.min(F.struct("id", *_CELL)).alias("first"))
+        known = firsts.read().groupBy("key").agg(F.min("first").alias("replaced"))
+        firsts.append(smallest.join(known, "key", "left").where("replaced IS NULL OR first < replaced"), batch_id)
+        counters.append(_changes(new, firsts.read_batches(batch_id - 1)), batch_id)
+
+    run_stream(rows, add, f"{root}/_checkpoint", {"availableNow": True}).awaitTermination()
+    return counters.read().groupBy(_CELL).agg(F.sum("n").alias("n")).where("n <> 0")
+
+
+def _changes(new: DataFrame, firsts: DataFrame) -> DataFrame:
+    """What a batch changes in the counters. All its documents count as repetitions.
+    Then the first of each text is taken back from there and counted by its own
+    failures, and one that it replaces goes the other way."""
+    cell = lambda row, repeated, n: F.struct(
+        F.col(f"{row}.part"), (F.col(f"{row}.mask") + repeated * _REPEATED_BIT).alias("mask"), F.col(f"{row}.good"),
+        F.col(f"{row}.toxic"), F.lit(n).cast("long").alias("n"))
+    moved = firsts.select(F.inline(F.array(cell("first", 1, -1), cell("first", 0, 1)))).union(
+        firsts.where("replaced IS NOT NULL").select(F.inline(F.array(cell("replaced", 0, -1), cell("replaced", 1, 1)))))
+    copies = new.select("part", (F.col("mask") + _REPEATED_BIT).alias("mask"), "good", "toxic", "n")
+    return copies.union(moved).groupBy(_CELL).agg(F.sum("n").alias("n"))
 
 
 def every_order(counters: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
-def filter_interactions(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+def filter_interactions(spark: SparkSession, data_dir: str, files_per_batch: int = 20_000) -> DataFrame:
     """What each of five filters removes from every source, in each order of them."""
     docs = read_table_stream(spark, data_dir, "documents", files_per_batch)
     labels = read_table(spark, data_dir, "labels")
