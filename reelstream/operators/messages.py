@@ -97,11 +97,12 @@ def rating_rows(classified: DataFrame, with_time: bool = False) -> DataFrame:
                     F.col("r_movieid").alias("movieid"), F.col("r_rating").alias("rating")))
 
 
-def timed_ratings(classified: DataFrame) -> DataFrame:
-    """Live ratings with ``given_at``: the time in the line, else the message's."""
+def timed_ratings(classified: DataFrame, *more: str) -> DataFrame:
+    """Live ratings with ``given_at``: the time in the line, else the message's.
+    ``more`` names further columns to keep."""
     given = F.coalesce(F.timestamp_seconds("r_epoch"), F.col("msg_time"))
     return (classified.where((F.col("kind") == "rating") & F.col("valid"))
-            .select(F.col("r_userid").alias("userid"), F.col("r_movieid").alias("movieid"),
+            .select(*more, F.col("r_userid").alias("userid"), F.col("r_movieid").alias("movieid"),
                     F.col("r_rating").alias("rating"), given.alias("given_at")))
 
 

@@ -3,7 +3,7 @@ joins with the movie dimension."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -85,6 +85,35 @@ def latest_ratings(history: DataFrame, live: DataFrame) -> DataFrame:
         "best.given_at")
 
 
+def title_periods(catalog: DataFrame, messages: DataFrame) -> DataFrame:
+    """When each title of a movie held: ``movieid, title, title_since, until``.
+
+    A catalog title holds from the beginning, with a null ``title_since``. The title
+    of a movie message (with ``msg_time`` and its coordinates) holds from its time to
+    the movie's next message. Of several at one time the last by partition and offset
+    holds. Null ``until`` means that the title still holds."""
+    latest = F.max(F.struct("kafka_partition", "msg_offset", "title")).alias("latest")
+    announced = messages.groupBy("movieid", F.col("msg_time").alias("title_since")).agg(latest).select(
+        "movieid", "latest.title", "title_since")
+    first = movie_titles(catalog).withColumn("title_since", F.lit(None).cast("timestamp"))
+    order = Window.partitionBy("movieid").orderBy(F.asc_nulls_first("title_since"))
+    return first.unionByName(announced).withColumn("until", F.lead("title_since").over(order))
+
+
+def with_titles_as_of(ratings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every rating with the ``title`` that its movie had at ``given_at``, and since
+    when; both null where it had none.
+
+    The periods of a movie don't overlap, so each rating meets one at most. They grow
+    with the movie messages alone and are broadcast while small; beyond that, a join
+    by movie, in which a movie with many ratings is split at run time."""
+    at = F.col("given_at")
+    holds = ((F.col("p.title_since").isNull() | (F.col("p.title_since") <= at))
+             & (F.col("p.until").isNull() | (at < F.col("p.until"))))
+    found = ratings.alias("r").join(checked_broadcast(periods).alias("p"), (F.col("r.movieid") == F.col("p.movieid")) & holds, "left")
+    return found.select("r.*", "p.title", "p.title_since")
+
+
 def with_movies(ratings: DataFrame, catalog: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Attach title and genres; ratings of movies missing from the catalog drop.
 

@@ -39,6 +39,8 @@ _INT_MIN, _INT_MAX = -2**31, 2**31 - 1
 _ID_BUCKETS = 1024
 # Users scored together in one matrix product inside a task.
 _USER_CHUNK = 256
+# Movies scored at a time before users drop out.
+_MOVIE_STEP = 512
 
 
 def train_flag(fraction: float = TRAIN_FRACTION, seed: int = SEED) -> Column:
@@ -122,6 +124,35 @@ def train_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg:
     return Factors(with_ids(model.userFactors, "userid"), with_ids(model.itemFactors, "movieid"))
 
 
+def _fitted_user(reg: float):
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        movies, n = np.vstack(rows["mf"].to_numpy()).astype(np.float64), rows["n"].to_numpy()
+        gram, weighted = (movies * n[:, None]).T @ movies, movies.T @ rows["total"].to_numpy()
+        x = np.linalg.solve(gram + reg * n.sum() * np.eye(len(gram)), weighted)
+        squares = rows["squares"].sum() - 2 * x @ weighted + x @ gram @ x
+        return pd.DataFrame({"userid": rows["userid"].iloc[:1], "ratings": n.sum(), "features": [x.astype(np.float32)],
+                             "rmse": math.sqrt(max(squares, 0.0) / n.sum())})
+    return solve
+
+
+def fold_in(ratings: DataFrame, movies: DataFrame, reg: float = REG_PARAM) -> DataFrame:
+    """Factors for users from all their ratings, with the movies' factors as they are.
+
+    ``movies`` has ``id, features`` of a fitted model. A user's vector x is the one
+    for which the squared errors plus ``reg`` times the number of ratings times the
+    squared length of x are least, as in a step of the fit itself. Returns ``userid,
+    ratings, features, rmse`` for users who rated a movie of the model; repeated
+    ratings weigh as often as they occur.
+
+    Ratings of one movie are summed up before they are gathered by user, so no group
+    has more rows than there are movies, however many ratings a user has."""
+    sums = ratings.groupBy("userid", "movieid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") * F.col("rating")).alias("squares"))
+    factors = movies.select(F.col("id").alias("movieid"), F.col("features").alias("mf"))
+    return sums.join(checked_broadcast(factors), "movieid").groupBy("userid").applyInPandas(
+        _fitted_user(reg), "userid BIGINT, ratings BIGINT, features ARRAY<FLOAT>, rmse DOUBLE")
+
+
 def user_factors(model: Factors) -> DataFrame:
     return model.userFactors.select(F.col("id").cast("bigint").alias("userid"), F.col("features").alias("uf"))
 
@@ -156,37 +187,56 @@ def predict_pairs(pairs: DataFrame, model: Factors) -> DataFrame:
     return scored.withColumn("prediction", dot(F.col("uf"), F.col("mf")).cast("float")).drop("uf", "mf")
 
 
+def best_movies(users: np.ndarray, movie_ids: np.ndarray, movies: np.ndarray, n: int,
+                seen: list[np.ndarray] | None = None) -> tuple[list[np.ndarray], list[np.ndarray], int]:
+    """Places and scores of each user's n best movies, and how many pairs were scored.
+
+    No score exceeds the product of both vectors' lengths. So movies are taken from
+    the longest vector on, some at a time, and a user drops out once no later movie
+    can reach the lowest score on the list. Ties go to the smaller id. ``seen`` holds
+    for each user the ids to leave out."""
+    lengths = np.linalg.norm(movies, axis=1)
+    by_length = np.argsort(-lengths, kind="stable")
+    # A little more than the length, as scores are rounded too.
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)
+    places = [np.zeros(0, np.int64)] * len(users)
+    scores = [np.zeros(0)] * len(users)
+    lowest, scored = np.full(len(users), -np.inf), 0
+    for start in range(0, len(by_length), _MOVIE_STEP):
+        open_users = np.nonzero(reach * lengths[by_length[start]] >= lowest)[0]
+        if not open_users.size:
+            break
+        step = by_length[start:start + _MOVIE_STEP]
+        found = users[open_users] @ movies[step].T
+        scored += found.size
+        for row, user in enumerate(open_users):
+            good = np.isfinite(found[row]) & (found[row] >= lowest[user])
+            if seen is not None and seen[user].size:
+                good &= ~np.isin(movie_ids[step], seen[user])
+            if good.any():
+                place = np.concatenate([places[user], step[good]])
+                score = np.concatenate([scores[user], found[row][good]])
+                kept = np.lexsort((movie_ids[place], -score))[:n]
+                places[user], scores[user] = place[kept], score[kept]
+                if len(kept) == n:
+                    lowest[user] = score[kept[-1]]
+    return places, scores, scored
+
+
 def _top_n_scores(n: int):
     def score(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"userid": pd.Series([], dtype="int64"),
-                              "movieid": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64")})
-        if users.empty or movies.empty:
-            return empty
-        movie_ids = movies["movieid"].to_numpy(dtype=np.int64)
-        item_matrix = np.vstack(movies["mf"].to_numpy()).astype(np.float64)
-        out = []
-        for start in range(0, len(users), _USER_CHUNK):
-            chunk = users.iloc[start:start + _USER_CHUNK]
-            user_matrix = np.vstack(chunk["uf"].to_numpy()).astype(np.float64)
-            scores = user_matrix @ item_matrix.T
-            if "seen" in chunk.columns:
-                for row, seen in enumerate(chunk["seen"].to_numpy()):
-                    if seen is not None and len(seen):
-                        scores[row, np.isin(movie_ids, np.asarray(seen, dtype=np.int64))] = -np.inf
-            for row, uid in enumerate(chunk["userid"].to_numpy()):
-                s = scores[row]
-                finite = np.nonzero(np.isfinite(s))[0]
-                if finite.size == 0:
-                    continue
-                take = min(n, finite.size)
-                kth = np.partition(s[finite], finite.size - take)[finite.size - take]
-                cand = finite[s[finite] >= kth]
-                order = np.lexsort((movie_ids[cand], -s[cand]))[:take]
-                picked = cand[order]
-                out.append(pd.DataFrame({"userid": np.full(picked.size, uid, dtype=np.int64),
-                                         "movieid": movie_ids[picked], "score": s[picked]}))
-        return pd.concat(out, ignore_index=True) if out else empty
+        found = {"userid": [np.zeros(0, np.int64)], "movieid": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
+        if len(movies):
+            movie_ids = movies["movieid"].to_numpy(dtype=np.int64)
+            vectors = np.vstack(movies["mf"].to_numpy()).astype(np.float64)
+            for start in range(0, len(users), _USER_CHUNK):
+                chunk = users.iloc[start:start + _USER_CHUNK]
+                seen = [np.asarray([] if s is None else s, np.int64) for s in chunk["seen"]] if "seen" in chunk else None
+                places, scores, _ = best_movies(np.vstack(chunk["uf"].to_numpy()).astype(np.float64), movie_ids, vectors, n, seen)
+                found["userid"].append(np.repeat(chunk["userid"].to_numpy(np.int64), [*map(len, places)]))
+                found["movieid"] += [movie_ids[p] for p in places]
+                found["score"] += scores
+        return pd.DataFrame({name: np.concatenate(parts) for name, parts in found.items()})
     return score
 
 

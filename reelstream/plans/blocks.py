@@ -40,7 +40,8 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalog as a headed movies file, read it back as text lines
     and drop the header, which every part file repeats."""
     target = fresh_dir(spark, "movies-file")
-    movie_dim(read_catalog(spark, data_dir)).write.option("header", True).option("escape", '"').csv(target)
+    movie_dim(read_catalog(spark, data_dir)).write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(target)
     return drop_header(spark.read.text(target))
 
 

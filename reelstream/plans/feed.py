@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstream.operators import messages as msg, producer
 from reelstream.operators import ratings as rt
 from reelstream.operators.ratings import combine_ratings, usable_ratings
-from reelstream.schemas import FEED_MESSAGES
+from reelstream.schemas import FEED_MESSAGES, MESSAGE_KEY
 from reelstream.session import fresh_dir
 from reelstream.sinks.batch_table import BatchTable
 from reelstream.sources.tables import read_catalog, read_feed, read_history
@@ -62,6 +62,13 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.latest_ratings(history, msg.timed_ratings(msg.classify_messages(distinct_messages(spark, data_dir))))
 
 
+def rating_titles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live rating with the title its movie had when the rating was given."""
+    classified = msg.classify_messages(distinct_messages(spark, data_dir))
+    periods = rt.title_periods(read_catalog(spark, data_dir), msg.movie_rows(classified, with_time=True))
+    return rt.with_titles_as_of(msg.timed_ratings(classified, *MESSAGE_KEY), periods)
+
+
 def movie_feed_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the catalog as movie messages to a folder and read them back."""
     target = fresh_dir(spark, "movie-feed")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelstream.operators import recommend as rec
 from reelstream.operators.dims import checked_broadcast, movie_titles
+from reelstream.operators.ratings import usable_ratings
 from reelstream.plans import feed
 from reelstream.plans.result_tables import TABLES
 from reelstream.session import fresh_dir
 from reelstream.sinks.keyed_table import KeyedTable
-from reelstream.sources.tables import read_catalog, read_requests, tables_stamp
+from reelstream.sources.tables import read_catalog, read_history, read_requests, tables_stamp
 
 DEFAULT_USER, DEFAULT_MOVIE, DEFAULT_N = 4169, 2, 5
 CANDIDATES = (0.01, 0.03, 0.1, 0.3)
@@ -176,6 +177,29 @@ def store_predict_ratings(spark: SparkSession, data_dir: str, user: int = DEFAUL
     return KeyedTable(spark, f"{root}/predict_ratings", TABLES["predict_ratings"]).read()
 
 
+_history_models: dict[tuple, rec.Factors] = {}
+
+
+def history_model(spark: SparkSession, data_dir: str) -> rec.Factors:
+    """The model fitted on all usable history rows, as it stands when live ratings
+    arrive; fitted once in a session."""
+    key = (spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))
+    if key not in _history_models:
+        path = fresh_dir(spark, "history-model")
+        rec.train_als(usable_ratings(read_history(spark, data_dir))).save(path)
+        _history_models[key] = rec.Factors.load(spark, path)
+    return _history_models[key]
+
+
+def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up-to-date factors of everyone who rated since the fit, without a new fit."""
+    movies = history_model(spark, data_dir).itemFactors
+    ratings = written_split(spark, data_dir).select("userid", "movieid", "rating", "source")
+    known = checked_broadcast(movies.select(F.col("id").alias("movieid")))
+    users = ratings.where("source = 'live'").join(known, "movieid", "left_semi").select("userid").distinct()
+    return rec.fold_in(ratings.join(users, "userid", "left_semi"), movies)
+
+
 def als_similar_movies(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """For every movie the model knows, the n movies most like it."""
     model, _ = fitted_model(spark, data_dir)

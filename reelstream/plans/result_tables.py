@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.sinks.keyed_table import KeyedTable, TableSpec
+from reelstream.sinks.sql_table import SqlTable
 
 DESC, ASC = "desc", "asc"
 
@@ -32,6 +35,36 @@ TABLES = {spec.name: spec for spec in [
 ]}
 
 
+class ResultTable(Protocol):
+    """What the stream job asks of a result table. A write with a tag that was applied
+    before changes nothing and returns False."""
+
+    def upsert(self, rows: DataFrame, tag: str) -> bool: ...
+    def truncate(self, tag: str) -> bool: ...
+    def applied(self, tag: str) -> bool: ...
+    def last_tag(self) -> str | None: ...
+    def read(self) -> DataFrame: ...
+
+
+class ResultTables(Protocol):
+    """A store of all result tables; ``ResultStore`` and ``SqlResultStore`` are two."""
+    tables: dict[str, ResultTable]
+
+    def table(self, name: str) -> ResultTable: ...
+
+
+class SqlResultStore:
+    """The result tables as tables of a database of the session's catalog, with their
+    files below ``root``. Others can read them with SQL."""
+
+    def __init__(self, spark: SparkSession, database: str, root: str):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.tables = {name: SqlTable(spark, database, f"{root.rstrip('/')}/{name}", spec) for name, spec in TABLES.items()}
+
+    def table(self, name: str) -> SqlTable:
+        return self.tables[name]
+
+
 class ResultStore:
     """The result tables of one namespace folder."""
 

@@ -92,6 +92,16 @@ LISTED = {"id": ["movieid", "userid"], "title": ["title"], "rating": ["rating",
 LISTED_TYPES = {"id": "bigint", "title": "string", "rating": "float", "minrate": "float", "total": "int", "genres": "string"}
 
 
+def listed(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of result tables under common columns, with each table's name."""
+    found = []
+    for name, rows in tables.items():
+        own = {c: next((n for n in names if n in rows.columns), None) for c, names in LISTED.items()}
+        found.append(rows.select(F.lit(name).alias("result_table"), *[
+            (F.col(n) if n else F.lit(None)).cast(LISTED_TYPES[c]).alias(c) for c, n in own.items()]))
+    return reduce(DataFrame.unionByName, found)
+
+
 def reports_of_files(spark: SparkSession, movies_path: str, ratings_path: str, results: str,
                      tag: str = "refresh-1") -> DataFrame:
     """Run the ten reports over a headed movies file and a headerless ratings
@@ -114,11 +124,7 @@ def reports_of_files(spark: SparkSession, movies_path: str, ratings_path: str, r
         "ratedmovies_base_on_genres": reports.movie_ratings_with_genres(ratings, movies),
         "not_rated_movies": reports.zero_ratings(ratings, movies),
     }
-    store, listed = ResultStore(spark, results), []
+    store = ResultStore(spark, results)
     for name, report in rows.items():
         store.table(name).upsert(report, tag)
-        stored = store.table(name).read()
-        own = {c: next((n for n in names if n in stored.columns), None) for c, names in LISTED.items()}
-        listed.append(stored.select(F.lit(name).alias("result_table"), *[
-            (F.col(n) if n else F.lit(None)).cast(LISTED_TYPES[c]).alias(c) for c, n in own.items()]))
-    return reduce(DataFrame.unionByName, listed)
+    return listed({name: store.table(name).read() for name in rows})

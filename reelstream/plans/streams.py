@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstream.operators import reports
 from reelstream.operators.ratings import usable_ratings
+from reelstream.plans.result_tables import ResultTables, SqlResultStore
+from reelstream.plans.stored import listed
 from reelstream.session import fresh_dir
 from reelstream.sources.tables import read_catalog, read_history, tables_stamp
-from reelstream.streaming.feed_job import FeedJob
+from reelstream.streaming.feed_job import REPORTS, FeedJob
 from reelstream.streaming.source import table_file_source
 
 _runs: dict[tuple, FeedJob] = {}
 
 
 def run_feed_job(spark: SparkSession, data_dir: str, scope: str = "cumulative",
-                 tables: list[str] | None = None, recommend: bool = False, lists: tuple[str, ...] = ()) -> FeedJob:
+                 tables: list[str] | None = None, recommend: bool = False, lists: tuple[str, ...] = (),
+                 results: ResultTables | None = None) -> FeedJob:
     job = FeedJob(spark, usable_ratings(read_history(spark, data_dir)), read_catalog(spark, data_dir),
-                  fresh_dir(spark, f"stream-{scope}"), scope=scope, tables=tables, recommend=recommend, lists=lists)
+                  fresh_dir(spark, f"stream-{scope}"), scope=scope, tables=tables, recommend=recommend, lists=lists,
+                  results=results)
     job.run_available(table_file_source(data_dir))
     return job
 
@@ -104,6 +108,15 @@ def stream_cumulative_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cumulative_run(spark, data_dir).summary()
 
 
+def stream_reports_other_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten report tables kept in a database of the session's catalog, without rows
+    that only earlier refreshes held."""
+    root = fresh_dir(spark, "results")
+    store = SqlResultStore(spark, root.rsplit("/", 1)[-1].replace("-", "_"), root)
+    job = run_feed_job(spark, data_dir, results=store)
+    return listed({name: job.last_refresh(name) for name in REPORTS})
+
+
 def stream_refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stateless per-batch refresh: each batch reports over history plus that batch."""
     return run_feed_job(spark, data_dir, "batch").summary()

@@ -11,6 +11,9 @@ folder ``upto=<id>-<attempt>``; readers then take the newest committed
 compaction plus the batches after it, so a long-running stream does not read
 an ever-growing number of small folders. Batch folders written by this
 object in the same run are removed some time after a compaction covers them.
+
+A table may be cut into buckets by the hash of a column. Each bucket is a folder of
+its own, so a reader who names buckets opens no file of the others.
 """
 
 from __future__ import annotations
@@ -19,21 +22,47 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelstream.sinks import storage
 
 _BATCH = re.compile(r"^batch=(\d{12})-([0-9a-f]+)$")
 _COMPACT = re.compile(r"^upto=(\d{12})-([0-9a-f]+)$")
+_BUCKET = "_bucket"
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str, keep_seconds: float = 3600):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keep_seconds: float = 3600,
+                 bucket_by: str | None = None, buckets: int = 1024):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), StructType.fromDDL(schema)
+        self.bucket_by, self.buckets = bucket_by, buckets
         self._written: set[str] = set()
         self._superseded = storage.Superseded(spark, keep_seconds)
 
+    def bucket(self, value: Column) -> Column:
+        """The bucket of a value of the column that the table is cut by."""
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("int")
+
+    def _write(self, rows: DataFrame, target: str) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.bucket_by:
+            # Rebalancing gathers a bucket's rows in few files and splits a large one.
+            rows = rows.withColumn(_BUCKET, self.bucket(F.col(self.bucket_by))).hint("rebalance", _BUCKET)
+            rows.write.partitionBy(_BUCKET).parquet(target)
+        else:
+            rows.write.parquet(target)
+        self._written.add(target)
+
+    def _load(self, paths: list[str], buckets: list[int] | None = None) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        if not self.bucket_by:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(StructType([*self.schema, StructField(_BUCKET, IntegerType())])).parquet(*paths)
+        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
+
     def _listing(self) -> tuple[dict[int, str], dict[int, str]]:
         batches: dict[int, str] = {}
         compactions: dict[int, str] = {}
@@ -55,24 +84,17 @@ class BatchTable:
 
     def read_batches(self, after: int) -> DataFrame:
         """Rows of the committed batch folders with id above ``after``."""
-        paths = [p for b, p in sorted(self.committed().items()) if b > after]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._load([p for b, p in sorted(self.committed().items()) if b > after])
 
     def read_compacted(self) -> DataFrame:
         """Rows of the newest committed compaction."""
         compactions = self._listing()[1]
-        if not compactions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(compactions[max(compactions)])
+        return self._load([compactions[max(compactions)]] if compactions else [])
 
     def replace(self, rows: DataFrame, upto: int) -> None:
         """Commit ``rows`` as the compaction up to ``upto``, in place of all
         that earlier compactions and batches hold."""
-        target = f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*[f.name for f in self.schema.fields]).write.parquet(target)
-        self._written.add(target)
+        self._write(rows, f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}")
 
     def _live_paths(self) -> list[str]:
         batches, compactions = self._listing()
@@ -84,9 +106,7 @@ class BatchTable:
         batches, compactions = self._listing()
         if batch_id in batches or (compactions and batch_id <= max(compactions)):
             return False
-        target = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        rows.select(*[f.name for f in self.schema.fields]).write.parquet(target)
-        self._written.add(target)
+        self._write(rows, f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
         return True
 
     def compact(self, upto: int, files: int | None = None,
@@ -99,23 +119,19 @@ class BatchTable:
             return False
         paths = ([compactions[done]] if compactions else []) + \
             [batches[b] for b in sorted(batches) if done < b <= upto]
-        data = self.spark.read.schema(self.schema).parquet(*paths)
+        data = self._load(paths)
         if reduce is not None:
-            data = reduce(data).select(*[f.name for f in self.schema.fields])
+            data = reduce(data)
         if files:
             data = data.repartition(files)
-        target = f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}"
-        data.write.parquet(target)
+        self._write(data, f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}")
         self._superseded.remove_expired()
         for path in paths:
             if path in self._written:
                 self._superseded.add(path)
                 self._written.discard(path)
-        self._written.add(target)
         return True
 
-    def read(self) -> DataFrame:
-        paths = self._live_paths()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """All rows, or those of the given buckets only."""
+        return self._load(self._live_paths(), buckets)

@@ -121,6 +121,11 @@ class KeyedTable:
         versions = self._versions()
         return versions[-1] if versions else None
 
+    def last_tag(self) -> str | None:
+        """The tag of the latest write, or None for a table without any."""
+        version = self.current_version()
+        return version[2] if version else None
+
     def applied(self, tag: str) -> bool:
         return any(t == tag for _, _, t, _ in self._versions())
 

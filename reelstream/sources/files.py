@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A private-use character that no field holds, so no text reads as null.
+_NO_NULLS = "\ue000"
+
 MOVIES_FILE = "movieid BIGINT, title STRING, genres STRING"
 RATINGS_FILE = "userid BIGINT, movieid BIGINT, rating DOUBLE, epoch_seconds BIGINT"
 
@@ -20,7 +23,7 @@ def read_movies_file(spark: SparkSession, path: str) -> DataFrame:
     rows = (spark.read.schema(MOVIES_FILE).option("multiLine", True).option("lineSep", "\n")
             .option("header", True).option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("nullValue", _NO_NULLS).option("mode", "PERMISSIVE").csv(path))
     return rows.withColumn("genres", F.nullif("genres", F.lit("")))
 
 

@@ -16,14 +16,16 @@ batches.
 
 Messages are de-duplicated by (topic, kafka_partition, msg_offset) in the
 stream itself; that state lives in the checkpoint, so redeliveries are
-dropped also across restarts. A job may be restarted with other parameters or
-a changed history: summaries made for the old ones are then left aside, and the
-result tables are emptied and filled anew with the next batch. There is no watermark: early and out-of-order
-message times are kept. Batches with no data are skipped.
+dropped also across restarts. A job may be restarted with other parameters, a
+changed history or a changed catalog: summaries made for the old ones are then left
+aside, and the result tables are emptied and filled anew with the next batch. There
+is no watermark: early and out-of-order message times are kept. Batches with no data
+are skipped.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import md5
@@ -37,7 +39,7 @@ from reelstream.operators import recommend as rec
 from reelstream.operators import insights, reports
 from reelstream.operators.dims import movie_dim
 from reelstream.operators.ratings import combine_ratings
-from reelstream.plans.result_tables import ResultStore
+from reelstream.plans.result_tables import ResultStore, ResultTables
 from reelstream.schemas import MESSAGE_KEY
 from reelstream.sinks.batch_table import BatchTable
 from reelstream.sinks.keyed_table import KeyedTable, TableSpec
@@ -58,6 +60,9 @@ CURRENT_MOVIES = TableSpec(
     "kafka_partition INT, msg_offset BIGINT",
     (("from_feed", "desc"), ("msg_micros", "desc"), ("kafka_partition", "desc"), ("msg_offset", "desc")))
 
+MODEL = "kind STRING, id BIGINT, features ARRAY<FLOAT>"
+FOLDED_USERS = TableSpec("folded_users", ("userid",), "userid BIGINT, features ARRAY<FLOAT>")
+
 # Lists kept current over everything received so far (cumulative scope).
 LISTS = {spec.name: spec for spec in [
     TableSpec("unrated_movies", ("movieid",), "userid BIGINT, movieid BIGINT, title STRING"),
@@ -81,12 +86,16 @@ REPORTS: dict[str, ReportFn] = {
     "not_rated_movies": lambda r, m, p: reports.zero_ratings(r, m, current=True),
 }
 
-# Cumulative refresh upserts only the keys a batch can change in the tables
-# keyed by user, which grow with the data: the users who rated in the batch or
-# rated a movie announced in it. Tables keyed by movie are bounded by the movie
-# dimension and, like the top-k tables and the one-user count, are refreshed
-# whole (as a delta version of their table).
-AFFECTED_KEYS = {"mostlikedanddisliked_movies": "user", "not_rated_movies": "user"}
+# Cumulative refresh upserts only the keys a batch can change in the tables that
+# need a summary as long as the ratings: the users who rated in the batch or rated
+# a movie announced in it, and the movies rated or announced in it. The other
+# tables are bounded by the movie dimension or by k and are refreshed whole (as a
+# delta version of their table).
+AFFECTED_KEYS = {"mostlikedanddisliked_movies": "user", "not_rated_movies": "user", "max_min_ratings": "movie"}
+# Distinct raters need all pairs of movie and user. Cut by movie, a batch reads
+# the buckets of its own movies. Large histories want more buckets than the default,
+# so that each holds up to about 1 GB.
+BUCKETED = {"pair_minmax": "movieid"}
 
 DEFAULT_PARAMS = {"year": 1993, "prefix": "M", "user": 4169, "k": 10, "threshold": 4.0,
                   "low": 1.0, "high": 4.0, "movie": 2, "n": 5}
@@ -98,9 +107,11 @@ def feed_movie_rows(movies: DataFrame) -> DataFrame:
                          F.unix_micros("msg_time").alias("msg_micros"), "kafka_partition", "msg_offset")
 
 
-def catalog_movie_rows(catalog: DataFrame) -> DataFrame:
+def catalog_movie_rows(catalog: DataFrame, read_at: int = 0) -> DataFrame:
+    """Catalog movies as candidate rows of the current movie table. They yield to all
+    messages and to a catalog read later, in microseconds."""
     return movie_dim(catalog).select("movieid", "title", "genres", F.lit(0).alias("from_feed"),
-                                     F.lit(0).cast("bigint").alias("msg_micros"),
+                                     F.lit(read_at).cast("bigint").alias("msg_micros"),
                                      F.lit(0).alias("kafka_partition"),
                                      F.lit(0).cast("bigint").alias("msg_offset"))
 
@@ -121,7 +132,8 @@ class FeedJob:
     def __init__(self, spark: SparkSession, history: DataFrame, catalog: DataFrame, root: str,
                  scope: str = "cumulative", tables: list[str] | None = None,
                  recommend: bool = False, params: dict | None = None, refresh: str = "incremental",
-                 compact_every: int = 50, retrain_every: int = 1, lists: tuple[str, ...] = ()):
+                 compact_every: int = 50, retrain_every: int = 1, lists: tuple[str, ...] = (),
+                 results: ResultTables | None = None, pair_buckets: int = 64, fold_in: bool = False):
         if scope not in ("cumulative", "batch"):
             raise ValueError("scope is 'cumulative' or 'batch'")
         if refresh not in ("incremental", "full"):
@@ -135,6 +147,8 @@ class FeedJob:
         # be refitted every n-th batch instead (recommendations change only
         # when it is).
         self.retrain_every = max(1, retrain_every)
+        # Between fits, users who rate can get new factors for the fitted movies.
+        self.fold_in = fold_in
         self.spark, self.root, self.scope = spark, root.rstrip("/"), scope
         self.history = history.select("userid", "movieid", "rating")
         self.catalog = catalog
@@ -145,21 +159,29 @@ class FeedJob:
         self.live_movies = BatchTable(spark, f"{self.root}/live_movies", LIVE_MOVIES)
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE)
         self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES, merge="best")
-        self.results = ResultStore(spark, f"{self.root}/results")
+        self.results = results or ResultStore(spark, f"{self.root}/results")
         self.lists = {name: KeyedTable(spark, f"{self.root}/lists/{name}", LISTS[name]) for name in lists}
+        self.models = BatchTable(spark, f"{self.root}/models", MODEL)
+        self.folded = KeyedTable(spark, f"{self.root}/folded_users", FOLDED_USERS)
         self.checkpoint = f"{self.root}/_checkpoint"
         self._live_state: dict[str, tuple[DataFrame, DataFrame]] = {}
         # What the summaries and results depend on besides the messages.
         params_mark = md5(repr(sorted(self.params.items())).encode()).hexdigest()[:12]
-        self.settings = md5(f"{params_mark} {files_stamp(history)}".encode()).hexdigest()[:12]
-        self.summaries = {name: BatchTable(spark, f"{self.root}/history_summary/{name}-{self.settings}", spec.schema)
-                          for name, spec in SUMMARIES.items()}
+        history_mark = md5(f"{params_mark} {files_stamp(history)}".encode()).hexdigest()[:12]
+        self.catalog_mark = md5(files_stamp(catalog).encode()).hexdigest()[:12]
+        self.settings = md5(f"{history_mark} {self.catalog_mark}".encode()).hexdigest()[:12]
+        self._catalog_read = False
+
+        def summary_tables(folder: str, mark: str) -> dict[str, BatchTable]:
+            return {name: BatchTable(spark, f"{self.root}/{folder}/{name}-{mark}{f'-{pair_buckets}' * (name in BUCKETED)}", spec.schema,
+                                     bucket_by=BUCKETED.get(name), buckets=pair_buckets)
+                    for name, spec in SUMMARIES.items()}
+        self.summaries = summary_tables("history_summary", history_mark)
         # Summaries of the live rows (cumulative scope), added at each
         # compaction for the batches it covers and merged into one, so a
         # refresh reads the history summary, this summary and only the raw
         # rows of the batches since the last compaction.
-        self.live_summaries = {name: BatchTable(spark, f"{self.root}/live_summary/{name}-{params_mark}", spec.schema)
-                               for name, spec in SUMMARIES.items()}
+        self.live_summaries = summary_tables("live_summary", params_mark)
 
     def needed_summaries(self) -> list[str]:
         if self.refresh != "incremental":
@@ -194,8 +216,10 @@ class FeedJob:
         """Rows to upsert into result table ``name`` for history plus ``live``.
 
         With ``batch`` (this batch's live ratings and the ids of its movie
-        messages) the user-keyed tables get only the users the batch can have
+        messages) some tables get only the users or movies the batch can have
         changed; see ``AFFECTED_KEYS``."""
+        if batch is not None and AFFECTED_KEYS.get(name) == "movie":
+            return self._changed_movies(name, movies, batch)
         only_changes = batch is not None and AFFECTED_KEYS.get(name) == "user"
         if self.refresh == "incremental" and name in TABLE_FROM_SUMMARY:
             summary_name, rows = TABLE_FROM_SUMMARY[name]
@@ -215,6 +239,19 @@ class FeedJob:
         ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
         return REPORTS[name](ratings, movies, self.params)
 
+    def _changed_movies(self, name: str, movies: DataFrame, batch: tuple[DataFrame, DataFrame]) -> DataFrame:
+        """Rows of a table keyed by movie for the movies of a batch, from the buckets
+        that hold them."""
+        summary_name, rows = TABLE_FROM_SUMMARY[name]
+        ratings, announced = batch
+        changed = ratings.select("movieid").union(announced).distinct()
+        tables = self.summaries[summary_name], self.live_summaries[summary_name]
+        buckets = [r[0] for r in changed.select(tables[0].bucket(F.col("movieid"))).distinct().collect()]
+        parts = [t.read(buckets) for t in tables]
+        parts.append(SUMMARIES[summary_name].build(self._live_state[summary_name][1], self.params))
+        summary = merge_summaries(summary_name, [p.join(changed, "movieid", "left_semi") for p in parts], self.params)
+        return rows(summary, movies, self.params)
+
     # -- state as seen after the batches processed so far --------------------
     def current_movies(self) -> DataFrame:
         return self.movies.read().select("movieid", "title", "genres")
@@ -222,6 +259,13 @@ class FeedJob:
     def all_ratings(self) -> DataFrame:
         return combine_ratings(self.history, self.live_ratings.read())
 
+    def last_refresh(self, name: str) -> DataFrame:
+        """Rows of a result table that the last refresh stands for, without those left
+        from earlier ones; for stores that tell them apart. Tables that are refreshed
+        by changes never lose a key."""
+        table = self.results.table(name)
+        return table.read() if name in AFFECTED_KEYS else table.last_write()
+
     # -- per-batch logic ------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The batch plan holds the stateful de-duplication: run it once.
@@ -231,8 +275,9 @@ class FeedJob:
             if batch.isEmpty():
                 return
             tag = f"b{batch_id}"
-            if self.movies.current_version() is None:
-                self.movies.upsert(catalog_movie_rows(self.catalog), "catalog")
+            if not self._catalog_read:
+                self.movies.upsert(catalog_movie_rows(self.catalog, time.time_ns() // 1000), f"catalog-{self.catalog_mark}")
+                self._catalog_read = True
             self.build_summaries()
             classified = msg.classify_messages(batch).persist()
             held.append(classified)
@@ -262,11 +307,11 @@ class FeedJob:
             def refresh(name: str) -> Callable[[], object]:
                 def run() -> bool:
                     table = self.results.table(name)
-                    version = table.current_version()
-                    if version is not None and not version[2].endswith(self.settings):
+                    last = table.last_tag()
+                    if last is not None and not last.endswith(self.settings):
                         table.truncate(f"emptied-{tag}-{self.settings}")
-                        version = None
-                    filled = version is not None and not version[2].startswith("emptied-")
+                        last = None
+                    filled = last is not None and not last.startswith("emptied-")
                     only_changes = self.scope == "cumulative" and self.refresh == "incremental" and filled
                     rows = self.table_rows(name, live, movies, changes if only_changes else None)
                     return table.upsert(rows, f"{tag}-{self.settings}")
@@ -279,9 +324,10 @@ class FeedJob:
                 self.lists["unrated_movies"].replace(unrated, f"{tag}-{self.settings}")
             if "daily_top_movies" in self.lists:
                 self._refresh_daily_top(batch_ratings, batch_movies, movies, f"{tag}-{self.settings}")
-            if self.recommend and batch_id % self.retrain_every == 0:
+            refit = batch_id % self.retrain_every == 0
+            if self.recommend and (refit or self.fold_in):
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
-                self._refresh_recommendations(ratings, tag)
+                self._refresh_recommendations(ratings, batch_ratings, batch_id, refit)
         finally:
             for df in held:
                 df.unpersist()
@@ -293,8 +339,8 @@ class FeedJob:
         a day's movies and their users only grow."""
         table, day = self.lists["daily_top_movies"], insights.utc_day(F.col("msg_time")).alias("day")
         rated = self.live_ratings.read().select(day, "movieid", "userid")
-        version = table.current_version()
-        if version is None or not version[2].endswith(self.settings):
+        last = table.last_tag()
+        if last is None or not last.endswith(self.settings):
             table.replace(insights.daily_top_movies(rated, movies, self.params["k"]), tag)
             return
         announced = rated.join(batch_movies.select("movieid").distinct(), "movieid", "left_semi").select("day")
@@ -324,19 +370,36 @@ class FeedJob:
         return (batch_movies.groupBy("movieid").agg(latest.alias("m"))
                 .select("movieid", "m.title", "m.genres"))
 
-    def _refresh_recommendations(self, ratings: DataFrame, tag: str) -> None:
+    def _refresh_recommendations(self, ratings: DataFrame, batch_ratings: DataFrame, batch_id: int, refit: bool) -> None:
+        """Recommend with a new model, or with the last one and new factors for the
+        users of the batch."""
+        tag = f"b{batch_id}"
         top = self.results.table("top_n_recommendations")
         predictions = self.results.table("predict_ratings")
         if top.applied(tag) and predictions.applied(tag):
             return
-        split = rec.hash_split(ratings)
-        model = rec.train_als(split.where("is_train"))
+        if refit or not self.models.committed():
+            fitted = rec.train_als(rec.hash_split(ratings).where("is_train"))
+            self.models.append(rec.factor_table(fitted), batch_id)
+            self.folded.truncate(tag)
+        else:
+            users = batch_ratings.select("userid").distinct()
+            movies = self.current_model().itemFactors
+            self.folded.upsert(rec.fold_in(ratings.join(users, "userid", "left_semi"), movies), tag)
+        model = self.current_model()
         user = self.spark.range(1).select(F.lit(self.params["user"]).cast("bigint").alias("userid"))
         recs = rec.with_titles(rec.recommend(model, user, self.params["n"]), self.catalog)
         top.upsert(recs, tag)
         pair = user.select("userid", F.lit(self.params["movie"]).cast("bigint").alias("movieid"))
         predictions.upsert(rec.predict_pairs(pair, model).select(F.col("prediction").alias("rating")), tag)
 
+    def current_model(self) -> rec.Factors:
+        """The last fitted model, with the factors that users were given since."""
+        rows = self.models.read_batches(max(self.models.committed()) - 1)
+        factors = lambda kind: rows.where(F.col("kind") == kind).select("id", "features")
+        folded = self.folded.read().withColumnRenamed("userid", "id")
+        return rec.Factors(factors("user").join(folded, "id", "left_anti").unionByName(folded), factors("movie"))
+
     # -- running ----------------------------------------------------------------
     def start(self, source: FeedSource, trigger: dict | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to a 10-second processing-time
