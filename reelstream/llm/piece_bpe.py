@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate, chain
 from pathlib import Path
 
 import ahocorasick
@@ -37,8 +38,8 @@ SPACE = "▁"
 _OTHER = -1  # a character without a piece, which is written as bytes
 _NONE = -2
 _LONGEST_KEPT = 64
-_MOST_RUNS = 300_000
-_MOST_PAIRS = 1_000_000
+_MOST_RUNS = 200_000
+_MOST_PAIRS = 400_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -60,17 +61,21 @@ def piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
 
 
 class Remembered(dict):
-    """Results of a function of one short value. Beyond ``most`` of them it starts
-    afresh; those of long texts aren't kept, so its memory is bounded."""
+    """Results of a function of one short value. Those of long texts aren't kept. Of
+    the others the latest ``most`` are, and as many used before them, so memory is
+    bounded while common values stay."""
 
     def __init__(self, function: Callable, most: int):
         super().__init__()
-        self.function, self.most = function, most
+        self.function, self.most, self.before = function, most, {}
 
     def __missing__(self, value):
-        result = self.function(value)
+        result = self.before.get(value)
+        if result is None:
+            result = self.function(value)
         if len(value) <= _LONGEST_KEPT:
             if len(self) >= self.most:
+                self.before = dict(self)
                 self.clear()
             self[value] = result
         return result
@@ -133,34 +138,32 @@ class PieceBpe:
 
     def _encoded(self, run: str) -> bytes:
         """The ids of a run, as packed 32-bit numbers."""
-        size, longest = len(run), {}
-        for end, piece in self.backwards.iter(run[::-1]):
-            longest.setdefault(size - 1 - end, piece)
+        size, sizes, shorter, fits = len(run), self.sizes, self.shorter, self.fits
+        # Places are counted from the end. Of the pieces at one the longest comes first.
+        longest = dict([*self.backwards.iter(run[::-1])][::-1])
         failed = bytearray(size // 8 + 1)
-        found, at, piece = [_NONE], 0, longest.get(0, _OTHER)
-        while at < size:
+        found, left, piece = [_NONE], size, longest.get(size - 1, _OTHER)
+        while left:
             while piece != _NONE:
-                end = at + self.sizes[piece]
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits[found[-1], piece]:
+                rest = left - sizes[piece]
+                if fits[found[-1], piece] and not failed[rest >> 3] >> (rest & 7) & 1:
                     break
-                piece = self.shorter[piece]
+                piece = shorter[piece]
             if piece == _NONE:
-                failed[at >> 3] |= 1 << (at & 7)
+                failed[left >> 3] |= 1 << (left & 7)
                 piece = found.pop()
-                at -= self.sizes[piece]
-                piece = self.shorter[piece]
+                left += sizes[piece]
+                piece = shorter[piece]
             else:
                 found.append(piece)
-                at = end
-                piece = longest.get(at, _OTHER)
-        ids, at = array("i"), 0
-        for piece in found[1:]:
-            if piece == _OTHER:
-                ids.extend([self.bytes[b] for b in run[at].encode()])
-            else:
-                ids.append(piece)
-            at += self.sizes[piece]
-        return ids.tobytes()
+                left = rest
+                piece = longest.get(left - 1, _OTHER)
+        if _OTHER in found:
+            starts = accumulate([sizes[piece] for piece in found[1:]], initial=0)
+            return array("i", chain.from_iterable(
+                [self.bytes[b] for b in run[at].encode()] if piece == _OTHER else [piece]
+                for piece, at in zip(found[1:], starts))).tobytes()
+        return array("i", found[1:]).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, without an end id."""
@@ -212,6 +215,6 @@ def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str
 
     def texts(ids: pa.Array) -> pa.Array:
         decode_ids = built(content.value).decode
-        return pa.array([decode_ids(i or []) for i in ids.to_pylist()], pa.string())
+        return pa.array([decode_ids(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
 
     return converted(docs, ids_col, text_col, StringType(), texts)
