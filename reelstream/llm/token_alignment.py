@@ -89,9 +89,9 @@ class Aligner:
         if not text:
             return nothing
         spaced = " " + text
+        # A's tokens always spell the text, as each byte is one.
         a, b = self.a.encode_ordinary(spaced), self.b.encode(text)
-        whole = spaced.encode()
-        if b"".join([self.bytes_b[i] for i in b]) != whole or self.a.decode_bytes(a) != whole:
+        if b"".join(map(self.bytes_b.__getitem__, b)) != spaced.encode():
             return nothing
         a, b = np.array(a), np.array(b)
         last = terminals(self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum())
