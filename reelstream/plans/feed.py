@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstream.operators import messages as msg, producer
+from reelstream.operators import messages as msg, producer, rater_counts
 from reelstream.operators import ratings as rt
 from reelstream.operators.ratings import combine_ratings, usable_ratings
 from reelstream.schemas import FEED_MESSAGES, MESSAGE_KEY
 from reelstream.session import fresh_dir
 from reelstream.sinks.batch_table import BatchTable
+from reelstream.sinks.keyed_table import KeyedTable
 from reelstream.sources.tables import read_catalog, read_feed, read_history
 
 
@@ -56,10 +57,25 @@ def union_history_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_ratings(spark, data_dir)
 
 
+def given_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """History and live ratings, each with ``given_at``."""
+    history = usable_ratings(read_history(spark, data_dir), "rated_at").withColumnRenamed("rated_at", "given_at")
+    return history, msg.timed_ratings(msg.classify_messages(distinct_messages(spark, data_dir)))
+
+
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each movie, by when it was given."""
-    history = usable_ratings(read_history(spark, data_dir), "rated_at").withColumnRenamed("rated_at", "given_at")
-    return rt.latest_ratings(history, msg.timed_ratings(msg.classify_messages(distinct_messages(spark, data_dir))))
+    return rt.latest_ratings(*given_ratings(spark, data_dir))
+
+
+def raters_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who rated per day, week and month. The history's days are summed up and
+    stored first; the live ratings then change only the summaries of their own days."""
+    days = KeyedTable(spark, f"{fresh_dir(spark, 'daily-raters')}/days", rater_counts.DAILY_RATERS)
+    history, live = given_ratings(spark, data_dir)
+    rater_counts.add_ratings(days, history, "history")
+    rater_counts.add_ratings(days, live, "live")
+    return rater_counts.raters_by_period(days.read())
 
 
 def rating_titles_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.operators import recommend as rec
+from reelstream.operators import ranking, recommend as rec
 from reelstream.operators.dims import checked_broadcast, movie_titles
 from reelstream.operators.ratings import usable_ratings
 from reelstream.plans import feed
@@ -233,6 +233,13 @@ def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuned_model(spark, data_dir)[0]
 
 
+def recommender_ranking_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_N) -> DataFrame:
+    """How many held-out movies that users liked are on their lists of k movies, next
+    to lists of the most popular movies."""
+    model, split = fitted_model(spark, data_dir)
+    return ranking.ranking_quality(model, split.where("is_train"), split.where("NOT is_train"), k)
+
+
 def holdout_preview(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """The first n held-out rows with their predictions, to look a model over."""
     return rec.preview(als_predict_holdout(spark, data_dir), n)

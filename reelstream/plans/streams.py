@@ -17,6 +17,8 @@ from reelstream.plans.stored import listed
 from reelstream.session import fresh_dir
 from reelstream.sources.tables import read_catalog, read_history, tables_stamp
 from reelstream.streaming.feed_job import REPORTS, FeedJob
+from reelstream.streaming.publisher import publish_arriving
+from reelstream.streaming.sessions import RatingSessions
 from reelstream.streaming.source import table_file_source
 
 _runs: dict[tuple, FeedJob] = {}
@@ -103,6 +105,22 @@ def stream_daily_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed_job(spark, data_dir, tables=[], lists=("daily_top_movies",)).lists["daily_top_movies"].read()
 
 
+def stream_rating_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's sittings of live ratings, with a pause of over ``gap_seconds`` between them."""
+    sessions = RatingSessions(spark, fresh_dir(spark, "sessions"), gap_seconds)
+    sessions.run(table_file_source(data_dir), {"availableNow": True}).awaitTermination()
+    return sessions.read()
+
+
+def stream_publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the catalog and the history published as they arrive, read back."""
+    root = fresh_dir(spark, "published")
+    movies, ratings = (table_file_source(data_dir, name).path for name in ("movie_catalog", "rating_history"))
+    publish_arriving(spark, movies, ratings, f"{root}/topics", f"{root}/_checkpoint",
+                     trigger={"availableNow": True}).awaitTermination()
+    return spark.read.schema("topic STRING, value STRING").parquet(f"{root}/topics")
+
+
 def stream_cumulative_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the ten report tables refreshed over everything received."""
     return cumulative_run(spark, data_dir).summary()
