@@ -103,19 +103,26 @@ def records(file: pa.NativeFile, wanted: list[tuple[str, set[str]]], with_payloa
         headers = _headers(bytes(text[:end]))
         take = all(_bare(headers.get(name)) in values for name, values in wanted)
         length = int(headers.get("content-length", 0))
-        # A revisit's block is all headers, among them the length of its payload.
-        http = end + 4
+        start, stop = end + 4, end + 4 + length
         if take:
-            while (split := text.find(b"\r\n\r\n", http)) < 0 and more():
-                pass
-            fields = _headers(bytes(text[http:split]))
-            payload = None
-            if with_payload and headers.get("warc-type") != "revisit":
-                while len(text) < http + length and more():
+            # Only HTTP messages have headers of their own before the payload.
+            begin, fields = start, {}
+            if headers.get("content-type", "").lower().startswith("application/http"):
+                while (split := text.find(b"\r\n\r\n", start)) < 0 and len(text) < stop and more():
                     pass
-                payload = bytes(text[split + 4:http + length])
+                begin = min(split + 4, stop) if split >= start else stop
+                fields = _headers(bytes(text[start:begin]))
+            payload, payload_bytes = None, stop - begin
+            if headers.get("warc-type") == "revisit":
+                # Its headers tell the length of the payload that it leaves out.
+                told = fields.get("content-length", "")
+                payload_bytes = int(told) if told.isdecimal() else None
+            elif with_payload:
+                while len(text) < stop and more():
+                    pass
+                payload = bytes(text[begin:stop])
             yield {column: _bare(headers.get(name)) for column, name in _HEADERS.items()} | {
-                "payload_bytes": int(fields.get("content-length", http + length - split - 4)), "payload": payload}
+                "payload_bytes": payload_bytes, "payload": payload}
         if not known:
             while not inflate.eof:
                 text.clear()
@@ -150,9 +157,10 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[_Files]:
-        """Files in parts of about equal size; a large file is a part."""
+        """Files, those in subfolders too, in parts of about equal size; a large file
+        is a part."""
         store, path = _opened(self.path)
-        found = store.get_file_info(fs.FileSelector(path)) if store.get_file_info(path).type == fs.FileType.Directory else [store.get_file_info(path)]
+        found = store.get_file_info(fs.FileSelector(path, recursive=True)) if store.get_file_info(path).type == fs.FileType.Directory else [store.get_file_info(path)]
         parts, size = [_Files([])], 0
         for info in sorted((i for i in found if i.path.endswith(".warc.gz")), key=lambda i: i.path):
             if size and size + info.size > _PART_BYTES:
