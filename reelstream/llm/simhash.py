@@ -155,9 +155,11 @@ def near_links(distinct: DataFrame, radius: int = 4) -> DataFrame:
 
     Fingerprints that meet at a value are all within the radius of each other,
     so linking each to the smallest id there loses no connection, and no task
-    returns more links than it got fingerprints. An odd radius takes balls of
-    half the next even one; the distance of each pair decides."""
-    half = (radius + 1) // 2
+    returns more links than it got fingerprints. That holds for even radii alone;
+    others are refused."""
+    if radius % 2:
+        raise ValueError("radius is an even number")
+    half = radius // 2
     count = distinct.count()
     top = min(24, max(4, math.ceil(math.log2(max(count, 1) / _PER_CELL)) if count else 4))
 
