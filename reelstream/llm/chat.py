@@ -33,13 +33,14 @@ def final_messages(events: DataFrame) -> DataFrame:
     with its own text. A message stands where its first event was, in the role
     of that event. Messages that began at the same sequence number are ordered
     by role, then text; null sequence numbers come first; null roles and texts
-    are empty. Events are folded for each message before conversations are put
+    are empty. An event that was delivered again, with equal sequence number and
+    text, counts once. Events are folded for each message before conversations are put
     together, so only final texts meet."""
     event = F.struct("sequence", F.coalesce("text", F.lit("")).alias("text"))
     restart = F.when(F.col("action").isin("edit", "regenerate"), F.col("sequence"))
     folded = events.groupBy("conversation", "message").agg(
         F.min(F.struct("sequence", F.coalesce("role", F.lit("")).alias("role"))).alias("first"),
-        F.max(restart).alias("restart"), F.collect_list(event).alias("events"))
+        F.max(restart).alias("restart"), F.collect_set(event).alias("events"))
     live = F.filter("events", lambda e: F.col("restart").isNull() | (e["sequence"] >= F.col("restart")))
     text = F.array_join(F.transform(F.sort_array(live), lambda e: e["text"]), "")
     message = folded.select("conversation", F.struct(F.col("first.sequence"), F.col("first.role"), text.alias("text")).alias("m"))
@@ -53,13 +54,14 @@ def rendered(conversations: DataFrame, learn: str = "assistant") -> DataFrame:
 
     A turn reads ``<|im_start|>role``, a new line, the text and ``<|im_end|>``.
     Control strings inside roles and texts are escaped, as are new lines inside
-    roles, so ``parsed`` gets back what went in."""
+    roles, so ``parsed`` gets back what went in. A column ``segments`` of the
+    input is replaced."""
     fixed = lambda text: F.struct(text.alias("text"), F.lit(False).alias("loss"))
     turn = lambda t: F.array(
         fixed(F.concat(F.lit(START), F.replace(escaped(t["role"]), F.lit("\n"), F.lit("<|n")), F.lit("\n"))),
         F.struct(escaped(t["text"]).alias("text"), (t["role"] == learn).alias("loss")),
         fixed(F.lit(_END_OF_TURN)))
-    others = [c for c in conversations.columns if c != "turns"]
+    others = [c for c in conversations.columns if c not in ("turns", "segments")]
     return conversations.select(*others, F.flatten(F.transform("turns", turn)).alias("segments"))
 
 
