@@ -159,7 +159,12 @@ class WordBpe:
         self.cache |= self._learn(new - self.special.keys())
         self.cache |= {t: array("i", [i]).tobytes() for t, i in self.special.items()}
         ids = self.cache.__getitem__
-        return [np.frombuffer(b"".join(map(ids, run)), np.int32) for run in runs]
+        found = [np.frombuffer(b"".join(map(ids, run)), np.int32) for run in runs]
+        # Long runs seldom come again, and would fill the memory.
+        for run in new:
+            if len(run) > _LONG_PIECE and run not in self.special:
+                del self.cache[run]
+        return found
 
     def _runs(self, text: str) -> list[str]:
         """What white space and special tokens separate, these included."""
