@@ -18,28 +18,47 @@ from reelstream.llm.tables import settled, written
 # Between them, these masks hit every window of 13 words in which at most two
 # were replaced. 1: the word counts.
 MASKS = ("1111011", "111010011")
+# Items of fewer words get masks over the whole item, shorter ones than LEAST_WORDS
+# none: such phrases stand in many texts by chance.
+MASKED_WORDS, LEAST_WORDS = 10, 5
 WINDOW = 13
 MOST_REPLACED = 2
 _MOST_BROADCAST = 1_000_000
 
 
+# Scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def _tokens(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case runs of letters and digits; single characters in scripts without
+    spaces."""
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    apart = F.when(lower.rlike(_UNSPACED), F.regexp_replace(lower, f"({_UNSPACED})", " $1 ")).otherwise(lower)
+    plain = F.trim(F.regexp_replace(apart, r"[^\p{L}\p{N}]+", " "))
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
 
 
-def _seeds(rows: DataFrame, key: str) -> DataFrame:
+def _short_masks(size: int) -> list[str]:
+    """Masks for items of ``size`` words: all of them, or, where one may be replaced,
+    masks that each leave out every third word. Words left out at an end are not part
+    of the mask, so a text may also begin or end there."""
+    if size * MOST_REPLACED < WINDOW:
+        return ["1" * size]
+    return sorted({"".join("0" if i % 3 == r else "1" for i in range(size)).strip("0") for r in range(3)})
+
+
+def _seeds(rows: DataFrame, key: str, masks: list[str]) -> DataFrame:
     """Columns ``key, at, seed``: a row for each mask at each word of ``tokens``."""
-    least = min(map(len, MASKS))
+    least = min(map(len, masks))
     starts = F.when(F.size("tokens") >= least, F.sequence(F.lit(0), F.size("tokens") - least))
     counted = lambda mask, i: [F.get("tokens", i + k) for k, c in enumerate(mask) if c == "1"]
     whole = lambda mask, i: i + len(mask) <= F.size("tokens")
     seeds = lambda i: F.struct(i.alias("at"), *[
-        F.when(whole(mask, i), F.xxhash64(F.lit(n), *counted(mask, i))).alias(f"seed{n}") for n, mask in enumerate(MASKS)])
+        F.when(whole(mask, i), F.xxhash64(F.lit(int(mask, 2)), *counted(mask, i))).alias(f"seed{n}") for n, mask in enumerate(masks)])
     # An outer explode keeps the optimizer from computing the seeds twice.
     step = rows.select(key, F.inline_outer(F.transform(starts, seeds)))
-    return step.select(key, "at", F.explode(F.array(*[f"seed{n}" for n in range(len(MASKS))])).alias("seed")).where("seed is not null")
+    return step.select(key, "at", F.explode(F.array(*[f"seed{n}" for n in range(len(masks))])).alias("seed")).where("seed is not null")
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -50,17 +69,25 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
 
     Documents need an id; rows with a null id are passed over, and those that
     share an id count as one document. Null and empty texts overlap with
-    nothing, nor do items shorter than a mask. Empty tables give an empty
+    nothing, nor do items of fewer than ``LEAST_WORDS`` words. Of places with equally
+    many words the first wins. Empty tables give an empty
     result; other columns don't matter. The benchmark's seeds are broadcast up
     to ``_MOST_BROADCAST`` of them, else both sides are shuffled."""
     items = written(benchmark.select(F.col(item_id_col).alias("item_id"), _tokens(F.col(item_text_col)).alias("item"))
                     .where("item_id is not null"), "items")
-    known = written(_seeds(items.withColumnRenamed("item", "tokens"), "item_id").withColumnRenamed("at", "item_at"), "seeds")
+    tokens = items.withColumnRenamed("item", "tokens")
+    seeds, masks = _seeds(tokens.where(F.size("tokens") >= MASKED_WORDS), "item_id", [*MASKS]), [*MASKS]
+    # Documents get the masks of short items only where the benchmark has such items.
+    short = tokens.where(F.size("tokens").between(LEAST_WORDS, MASKED_WORDS - 1)).select(F.size("tokens")).distinct()
+    for size in sorted(r[0] for r in short.collect()):
+        seeds = seeds.unionByName(_seeds(tokens.where(F.size("tokens") == size), "item_id", _short_masks(size)))
+        masks += [mask for mask in _short_masks(size) if mask not in masks]
+    known = written(seeds.withColumnRenamed("at", "item_at"), "seeds")
     if known.count() <= _MOST_BROADCAST:
         known = F.broadcast(known)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     tokens = settled(texts, "tokens", _tokens(F.col("text"))).drop("text")
-    hits = _seeds(tokens, "id").join(known, "seed")
+    hits = _seeds(tokens, "id", masks).join(known, "seed")
     hits = written(hits.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("position"))
                    .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")), "hits")
     lined = settled(texts.join(hits, "id").join(items, "item_id"), "tokens", _tokens(F.col("text"))).drop("text")
