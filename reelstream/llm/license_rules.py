@@ -7,6 +7,7 @@ SENTENCES = {
     "mit.short": "Released under the MIT License.",
     "mit.licensed": "Licensed under the MIT License.",
     "isc.grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc.and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "bsd.grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd.source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd.binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -18,6 +19,14 @@ SENTENCES = {
     "gpl.grant3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl.grant2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl.warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "lgpl.grant21": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl.grant3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl.grant3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "mpl2.subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "epl2.terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "bsl1.short": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib.as-is": "This software is provided 'as-is', without any express or implied warranty.",
+    "zlib.grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "ccby4.short": "Licensed under CC BY 4.0.",
     "ccbysa4.short": "Licensed under CC BY-SA 4.0.",
     "ccbync4.short": "Licensed under CC BY-NC 4.0.",
@@ -36,6 +45,14 @@ RULES = [
     ("MIT", ["mit.short"]),
     ("MIT", ["mit.licensed"]),
     ("ISC", ["isc.grant"]),
+    ("ISC", ["isc.and"]),
+    ("Zlib", ["zlib.grant"]),
+    ("BSL-1.0", ["bsl1.short"]),
+    ("MPL-2.0", ["mpl2.subject"]),
+    ("EPL-2.0", ["epl2.terms"]),
+    ("LGPL-2.1-or-later", ["lgpl.grant21"]),
+    ("LGPL-3.0-or-later", ["lgpl.grant3"]),
+    ("AGPL-3.0-or-later", ["agpl.grant3"]),
     ("Apache-2.0", ["apache.header", "apache.comply"]),
     ("Apache-2.0", ["apache.short"]),
     ("GPL-3.0-or-later", ["gpl.grant3"]),
@@ -49,3 +66,9 @@ RULES = [
     ("Unlicense", ["unlicense.domain"]),
     ("LicenseRef-all-rights-reserved", ["reserved"]),
 ]
+
+# Lines that name a licence by its identifier, for every licence above and some more.
+TAGGED = sorted({name for name, _ in RULES if not name.startswith("LicenseRef")}
+                | {"GPL-2.0-only", "GPL-2.0", "GPL-3.0", "LGPL-2.1-only", "LGPL-2.1", "LGPL-3.0-only", "LGPL-3.0", "AGPL-3.0-only", "AGPL-3.0"})
+SENTENCES |= {f"spdx.{name}": f"SPDX-License-Identifier: {name}" for name in TAGGED}
+RULES += [(name, [f"spdx.{name}"]) for name in TAGGED]

@@ -34,8 +34,14 @@ _PARTS = {name: _parts(sentence) for name, sentence in SENTENCES.items()}
 _IDS = {part: f"{name}.{n}" for name, parts in _PARTS.items() for n, part in enumerate(parts)}
 
 
+# This sentence names the holder, whoever it is.
+_HOLDER = "^neither the names? of .{1,200}? nor the names of (?:its|their|the) contributors"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+
+
 def _normal(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    return F.regexp_replace(plain, _HOLDER, _ANY_HOLDER)
 
 
 def _known(pieces: Column) -> Column:
