@@ -79,8 +79,10 @@ def _asking_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir).where(F.col("movieid").isNull()).select("userid")
 
 
-def top_n_for_requests(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    model, _ = fitted_model(spark, data_dir)
+def top_n_for_requests(spark: SparkSession, data_dir: str, n: int = DEFAULT_N, model_dir: str | None = None) -> DataFrame:
+    """The n best movies of each asking user, by the fitted model or by the one saved
+    in ``model_dir``, such as ``tuned_model_path`` names."""
+    model = rec.Factors.load(spark, model_dir) if model_dir else fitted_model(spark, data_dir)[0]
     recs = rec.recommend(model, _asking_users(spark, data_dir), n)
     return rec.with_titles(recs, read_catalog(spark, data_dir))
 
@@ -89,11 +91,11 @@ def _result_table(spark: SparkSession, name: str) -> KeyedTable:
     return KeyedTable(spark, f"{fresh_dir(spark, 'results')}/{name}", TABLES[name])
 
 
-def als_recommend_top_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_N) -> DataFrame:
+def als_recommend_top_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_N, model_dir: str | None = None) -> DataFrame:
     """Top-n movies per requesting user; the rows are written once and also
     upserted into the top_n_recommendations table."""
     target = fresh_dir(spark, "recommendations")
-    top_n_for_requests(spark, data_dir, n).write.parquet(target)
+    top_n_for_requests(spark, data_dir, n, model_dir).write.parquet(target)
     recs = spark.read.parquet(target)
     _result_table(spark, "top_n_recommendations").upsert(recs, "refresh-1")
     return recs
@@ -228,9 +230,23 @@ def tuned_model(spark: SparkSession, data_dir: str,
         rows, "regularisation DOUBLE, n BIGINT, rmse DOUBLE, baseline_rmse DOUBLE, chosen BOOLEAN"), found[best][0]
 
 
+_tuned_paths: dict[tuple, str] = {}
+
+
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out error of each regularisation, with the best one marked."""
-    return tuned_model(spark, data_dir)[0]
+    """The held-out error of each regularisation, with the best one marked. Its model
+    is kept for scoring: see ``tuned_model_path``."""
+    found, path = tuned_model(spark, data_dir)
+    _tuned_paths[(spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))] = path
+    return found
+
+
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the best model of the last tuning lies; tunes first if there was none."""
+    key = (spark.sparkContext.applicationId, data_dir, tables_stamp(spark, data_dir))
+    if key not in _tuned_paths:
+        tune_recommender(spark, data_dir)
+    return _tuned_paths[key]
 
 
 def recommender_ranking_quality(spark: SparkSession, data_dir: str, k: int = DEFAULT_N) -> DataFrame:

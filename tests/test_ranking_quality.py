@@ -6,7 +6,8 @@ import random
 import pytest
 
 from reelstream.operators import ranking
-from reelstream.operators.recommend import Factors
+from reelstream.operators.recommend import Factors, predict_pairs
+from reelstream.plans import recommender
 from reelstream.schemas import RATINGS
 
 
@@ -53,3 +54,15 @@ def test_no_user_liked_anything(spark):
     rows = spark.createDataFrame([(1, 1, 2.0)], RATINGS)
     factors = spark.createDataFrame([(1, [1.0])], "id BIGINT, features ARRAY<FLOAT>")
     assert tuple(ranking.ranking_quality(Factors(factors, factors), rows, rows.limit(0)).first()) == (5, 0, None, None, None, None)
+
+
+def test_scoring_takes_the_tuned_model(spark, odd):
+    chosen = recommender.tune_recommender(spark, odd).where("chosen").first()
+    path = recommender.tuned_model_path(spark, odd)
+    model, split = Factors.load(spark, path), recommender.written_split(spark, odd)
+    test = split.where("NOT is_train").select("userid", "movieid", "rating")
+    error = recommender.rec.holdout_rmse(predict_pairs(test, model), split.where("is_train")).first()
+    assert error.rmse == pytest.approx(chosen.rmse)
+    lists = recommender.als_recommend_top_n(spark, odd, model_dir=path)
+    pairs = lists.select("userid", "movieid", "rating")
+    assert pairs.count() and predict_pairs(pairs, model).where("abs(prediction - rating) > 1e-4").count() == 0
