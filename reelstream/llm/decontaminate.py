@@ -26,8 +26,9 @@ MOST_REPLACED = 2
 _MOST_BROADCAST = 1_000_000
 
 
-# Scripts that put no spaces between words.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, Japanese
+# syllables, Chinese characters. Ranges are far faster than names of scripts.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _tokens(text: Column) -> Column:
