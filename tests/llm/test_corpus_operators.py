@@ -162,6 +162,21 @@ def test_shards_are_even_and_numbered(spark, shards):
     assert sharding.sharded(docs.limit(0), "doc_id", "text", {"lang": F.lit(0)}, shards=shards).count() == 0
 
 
+def test_many_shards_of_a_target_size(spark):
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 40 + 20).cast("int")).alias("text"))
+    places = {"id": F.col("doc_id") / 10_000, "length": F.length("text") / 1000}
+    total = docs.agg(F.sum(F.length("text") + 1)).first()[0]
+    sizes = sharding.sharded(docs, "doc_id", "text", places, target_bytes=total // 1000).groupBy("shard").agg(F.sum("size").alias("bytes")).toPandas()
+    # A shard has about ten documents of up to 296 bytes.
+    assert 1000 <= len(sizes) <= 1002 and sizes.bytes.sum() == total and abs(sizes.bytes - total / 1000).max() < 3 * 296
+
+
+def test_copies_share_a_shard(spark):
+    docs = frame(spark, [text(s % 1500, 30) for s in range(3000)])
+    rows = sharding.sharded(docs, "doc_id", "text", {"length": F.length("text") / 1000}, shards=8).toPandas()
+    assert rows.groupby("text_crc32").shard.nunique().max() == 1 and rows.shard.nunique() == 8
+
+
 def test_personal_data_is_confirmed(spark):
     # Made-up addresses and numbers; card and account numbers are public examples.
     texts = ["mail a.b@c.example.org, x", "4111 1111 1111 1111 and 4111 1111 1111 1112", "1.2.3.4 1.2.3.256", "+1 (202) 555-0100",
