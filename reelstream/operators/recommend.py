@@ -34,7 +34,10 @@ USERS_PER_BLOCK = 2048
 MOVIES_PER_BLOCK = 50_000
 # Blocks follow the training rows alone, so a fit is the same on every cluster.
 ROWS_PER_TRAIN_BLOCK = 10_000_000
+MOVIES_PER_TRAIN_BLOCK = 50_000
 LEAST_TRAIN_BLOCKS = 8
+# The solver's tasks each hold a buffer for every pair of a user and a movie block.
+MOST_BLOCK_PAIRS = 100_000
 _INT_MIN, _INT_MAX = -2**31, 2**31 - 1
 _ID_BUCKETS = 1024
 # Users scored together in one matrix product inside a task.
@@ -92,6 +95,15 @@ def _numbered(ids: DataFrame) -> DataFrame:
     return ids.sparkSession.read.schema("id BIGINT, number INT").parquet(path)
 
 
+def train_blocks(rows: int, movies: int) -> tuple[int, int]:
+    """Numbers of user and movie blocks for a fit. Movie blocks follow the movies and
+    user blocks the rows, up to ``MOST_BLOCK_PAIRS`` pairs; beyond it blocks grow."""
+    most = math.isqrt(MOST_BLOCK_PAIRS)
+    movie_blocks = min(most, max(LEAST_TRAIN_BLOCKS, math.ceil(movies / MOVIES_PER_TRAIN_BLOCK)))
+    user_blocks = max(LEAST_TRAIN_BLOCKS, math.ceil(rows / ROWS_PER_TRAIN_BLOCK))
+    return min(user_blocks, MOST_BLOCK_PAIRS // movie_blocks), movie_blocks
+
+
 def train_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
               seed: int = SEED, blocks: int | None = None) -> Factors:
     """Fit explicit-feedback ALS on ``userid, movieid, rating`` rows.
@@ -99,9 +111,9 @@ def train_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg:
     Repeated rows weigh as often as they occur. The solver takes 32-bit ids;
     where a column holds larger ones, its ids are numbered for the fit and put
     back into the factors. ``blocks`` sets the user and item block counts, by
-    default one for each ``ROWS_PER_TRAIN_BLOCK`` rows."""
+    default those of ``train_blocks``."""
     data = train.select("userid", "movieid", F.col("rating").cast("float").alias("rating"))
-    seen = data.agg(F.count(F.lit(1)).alias("rows"), *[
+    seen = data.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("movieid").alias("movies"), *[
         F.coalesce(F.min(c).between(_INT_MIN, _INT_MAX) & F.max(c).between(_INT_MIN, _INT_MAX), F.lit(True)).alias(c)
         for c in ("userid", "movieid")]).first()
     numbers = {}
@@ -112,9 +124,8 @@ def train_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg:
                     .drop(column).withColumnRenamed("number", column))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, implicitPrefs=False,
               userCol="userid", itemCol="movieid", ratingCol="rating", coldStartStrategy="drop")
-    if blocks is None:
-        blocks = max(LEAST_TRAIN_BLOCKS, math.ceil(seen["rows"] / ROWS_PER_TRAIN_BLOCK))
-    als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    user_blocks, movie_blocks = (blocks, blocks) if blocks else train_blocks(seen["rows"], seen["movies"])
+    als.setNumUserBlocks(user_blocks).setNumItemBlocks(movie_blocks)
     model = als.fit(data.select(F.col("userid").cast("int"), F.col("movieid").cast("int"), "rating"))
 
     def with_ids(factors: DataFrame, column: str) -> DataFrame:

@@ -78,6 +78,15 @@ def test_top_n_matches_brute_force(spark, model):
             assert abs(score - want) <= 1e-4 * max(1.0, abs(want))
 
 
+def test_block_pairs_stay_bounded():
+    assert rec.train_blocks(20_000, 3_000) == (8, 8)
+    assert rec.train_blocks(10**9, 10**6) == (100, 20)
+    for rows in (10**12, 10**15):
+        for movies in (10**4, 10**7, 10**9):
+            users, items = rec.train_blocks(rows, movies)
+            assert users * items <= rec.MOST_BLOCK_PAIRS and users >= items >= 8
+
+
 def test_tie_rule_in_blocks():
     import pandas as pd
     users = pd.DataFrame({"userid": [1, 2], "uf": [np.array([1.0, 0.0]), np.array([0.0, 1.0])]})
