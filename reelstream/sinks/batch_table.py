@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,9 @@ class BatchTable:
             return self.spark.createDataFrame([], self.schema)
         if not self.bucket_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
-        rows = self.spark.read.schema(StructType([*self.schema, StructField(_BUCKET, IntegerType())])).parquet(*paths)
+        # Spark reads folders of buckets below one parent at a time.
+        read = self.spark.read.schema(StructType([*self.schema, StructField(_BUCKET, IntegerType())]))
+        rows = reduce(DataFrame.unionByName, [read.parquet(path) for path in paths])
         return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
 
     def _listing(self) -> tuple[dict[int, str], dict[int, str]]:
@@ -110,9 +113,9 @@ class BatchTable:
         return True
 
     def compact(self, upto: int, files: int | None = None,
-                reduce: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+                combine: Callable[[DataFrame], DataFrame] | None = None) -> bool:
         """Merge every committed batch up to ``upto`` into one folder;
-        ``reduce`` may combine the rows on the way (for mergeable summaries)."""
+        ``combine`` may reduce the rows on the way (for mergeable summaries)."""
         batches, compactions = self._listing()
         done = max(compactions) if compactions else -1
         if upto <= done or not any(b <= upto for b in batches):
@@ -120,8 +123,8 @@ class BatchTable:
         paths = ([compactions[done]] if compactions else []) + \
             [batches[b] for b in sorted(batches) if done < b <= upto]
         data = self._load(paths)
-        if reduce is not None:
-            data = reduce(data)
+        if combine is not None:
+            data = combine(data)
         if files:
             data = data.repartition(files)
         self._write(data, f"{self.root}/upto={upto:012d}-{uuid.uuid4().hex[:8]}")

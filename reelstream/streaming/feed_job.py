@@ -60,6 +60,10 @@ CURRENT_MOVIES = TableSpec(
     "kafka_partition INT, msg_offset BIGINT",
     (("from_feed", "desc"), ("msg_micros", "desc"), ("kafka_partition", "desc"), ("msg_offset", "desc")))
 
+# Who rated which movie on which day, and the days on which each movie was rated.
+DAY_RATERS = "day DATE, movieid BIGINT, userid BIGINT"
+MOVIE_DAYS = "movieid BIGINT, day DATE"
+
 MODEL = "kind STRING, id BIGINT, features ARRAY<FLOAT>"
 FOLDED_USERS = TableSpec("folded_users", ("userid",), "userid BIGINT, features ARRAY<FLOAT>")
 
@@ -161,6 +165,8 @@ class FeedJob:
         self.movies = KeyedTable(spark, f"{self.root}/current_movies", CURRENT_MOVIES, merge="best")
         self.results = results or ResultStore(spark, f"{self.root}/results")
         self.lists = {name: KeyedTable(spark, f"{self.root}/lists/{name}", LISTS[name]) for name in lists}
+        self.day_raters = BatchTable(spark, f"{self.root}/day_raters-{pair_buckets}", DAY_RATERS, bucket_by="day", buckets=pair_buckets)
+        self.movie_days = BatchTable(spark, f"{self.root}/movie_days", MOVIE_DAYS)
         self.models = BatchTable(spark, f"{self.root}/models", MODEL)
         self.folded = KeyedTable(spark, f"{self.root}/folded_users", FOLDED_USERS)
         self.checkpoint = f"{self.root}/_checkpoint"
@@ -169,7 +175,7 @@ class FeedJob:
         params_mark = md5(repr(sorted(self.params.items())).encode()).hexdigest()[:12]
         history_mark = md5(f"{params_mark} {files_stamp(history)}".encode()).hexdigest()[:12]
         self.catalog_mark = md5(files_stamp(catalog).encode()).hexdigest()[:12]
-        self.settings = md5(f"{history_mark} {self.catalog_mark}".encode()).hexdigest()[:12]
+        self.settings = md5(f"{history_mark} {self.catalog_mark} {pair_buckets}".encode()).hexdigest()[:12]
         self._catalog_read = False
 
         def summary_tables(folder: str, mark: str) -> dict[str, BatchTable]:
@@ -186,7 +192,8 @@ class FeedJob:
     def needed_summaries(self) -> list[str]:
         if self.refresh != "incremental":
             return []
-        return sorted({TABLE_FROM_SUMMARY[t][0] for t in self.tables if t in TABLE_FROM_SUMMARY})
+        listed = {"user_movie_counts"} if "unrated_movies" in self.lists else set()
+        return sorted(listed | {TABLE_FROM_SUMMARY[t][0] for t in self.tables if t in TABLE_FROM_SUMMARY})
 
     def build_summaries(self) -> None:
         """Compute the history summaries the configured tables need, and those
@@ -223,13 +230,10 @@ class FeedJob:
         only_changes = batch is not None and AFFECTED_KEYS.get(name) == "user"
         if self.refresh == "incremental" and name in TABLE_FROM_SUMMARY:
             summary_name, rows = TABLE_FROM_SUMMARY[name]
-            history = self.history_summary(summary_name)
             if self.scope == "cumulative":
-                live_summary, recent = self._live_state[summary_name]
-                summary = merge_summaries(summary_name, [
-                    history, live_summary, SUMMARIES[summary_name].build(recent, self.params)], self.params)
+                summary = self._summary_so_far(summary_name)
             else:
-                summary = merged(summary_name, history, live, self.params)
+                summary = merged(summary_name, self.history_summary(summary_name), live, self.params)
             if only_changes:
                 batch_ratings, changed_movies = batch
                 retitled = summary.join(changed_movies.distinct(), "movieid", "left_semi").select("userid")
@@ -239,6 +243,12 @@ class FeedJob:
         ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
         return REPORTS[name](ratings, movies, self.params)
 
+    def _summary_so_far(self, name: str) -> DataFrame:
+        """The named summary of the history and all live ratings."""
+        live_summary, recent = self._live_state[name]
+        return merge_summaries(name, [self.history_summary(name), live_summary,
+                                      SUMMARIES[name].build(recent, self.params)], self.params)
+
     def _changed_movies(self, name: str, movies: DataFrame, batch: tuple[DataFrame, DataFrame]) -> DataFrame:
         """Rows of a table keyed by movie for the movies of a batch, from the buckets
         that hold them."""
@@ -279,6 +289,8 @@ class FeedJob:
                 self.movies.upsert(catalog_movie_rows(self.catalog, time.time_ns() // 1000), f"catalog-{self.catalog_mark}")
                 self._catalog_read = True
             self.build_summaries()
+            # Tables that the batch before wrote need only what this one changes.
+            before = f"b{self._batch_before(batch_id)}-{self.settings}"
             classified = msg.classify_messages(batch).persist()
             held.append(classified)
             batch_ratings = msg.rating_rows(classified, with_time=True)
@@ -289,6 +301,9 @@ class FeedJob:
                 lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
                 lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag),
             ])
+            if "daily_top_movies" in self.lists:
+                daily_follows = self.lists["daily_top_movies"].last_tag() == before
+                self._keep_day_raters(batch_ratings, batch_id, daily_follows)
             if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
                 self._compact(batch_id)
             if self.scope == "cumulative":
@@ -310,9 +325,7 @@ class FeedJob:
                     last = table.last_tag()
                     if last is not None and not last.endswith(self.settings):
                         table.truncate(f"emptied-{tag}-{self.settings}")
-                        last = None
-                    filled = last is not None and not last.startswith("emptied-")
-                    only_changes = self.scope == "cumulative" and self.refresh == "incremental" and filled
+                    only_changes = self.scope == "cumulative" and self.refresh == "incremental" and last == before
                     rows = self.table_rows(name, live, movies, changes if only_changes else None)
                     return table.upsert(rows, f"{tag}-{self.settings}")
                 return run
@@ -320,10 +333,12 @@ class FeedJob:
             if "unrated_movies" in self.lists:
                 # Rated movies leave the list, so it is written whole; it is
                 # never longer than the movie table.
-                unrated = insights.unrated_movies(combine_ratings(self.history, live), movies, self.params["user"])
+                rated = (self._summary_so_far("user_movie_counts") if self.refresh == "incremental"
+                         else combine_ratings(self.history, live))
+                unrated = insights.unrated_movies(rated, movies, self.params["user"])
                 self.lists["unrated_movies"].replace(unrated, f"{tag}-{self.settings}")
             if "daily_top_movies" in self.lists:
-                self._refresh_daily_top(batch_ratings, batch_movies, movies, f"{tag}-{self.settings}")
+                self._refresh_daily_top(batch_ratings, batch_movies, movies, f"{tag}-{self.settings}", daily_follows)
             refit = batch_id % self.retrain_every == 0
             if self.recommend and (refit or self.fold_in):
                 ratings = combine_ratings(self.history, live).select("userid", "movieid", "rating")
@@ -332,20 +347,38 @@ class FeedJob:
             for df in held:
                 df.unpersist()
 
+    def _batch_before(self, batch_id: int) -> int:
+        """The last batch with messages before this one, or -1."""
+        done = {*self.live_ratings.committed(), self.live_ratings.last_compaction()}
+        return max((b for b in done if b < batch_id), default=-1)
+
     def _refresh_daily_top(self, batch_ratings: DataFrame, batch_movies: DataFrame, movies: DataFrame,
-                           tag: str) -> None:
+                           tag: str, only_changes: bool) -> None:
         """Rank again the days that a batch can change: those of its ratings and
-        those on which a movie it announces was rated. Ranks never fall away, as
+        those on which a movie it announces was rated. Raters are kept in buckets of
+        days, and only those of the changed days are read. Ranks never fall away, as
         a day's movies and their users only grow."""
-        table, day = self.lists["daily_top_movies"], insights.utc_day(F.col("msg_time")).alias("day")
-        rated = self.live_ratings.read().select(day, "movieid", "userid")
-        last = table.last_tag()
-        if last is None or not last.endswith(self.settings):
-            table.replace(insights.daily_top_movies(rated, movies, self.params["k"]), tag)
+        table = self.lists["daily_top_movies"]
+        if not only_changes:
+            table.replace(insights.daily_top_movies(self.day_raters.read(), movies, self.params["k"]), tag)
             return
-        announced = rated.join(batch_movies.select("movieid").distinct(), "movieid", "left_semi").select("day")
-        days = batch_ratings.select(day).unionByName(announced).distinct()
-        table.upsert(insights.daily_top_movies(rated.join(days, "day", "left_semi"), movies, self.params["k"]), tag)
+        announced = self.movie_days.read().join(batch_movies.select("movieid").distinct(), "movieid", "left_semi").select("day")
+        days = announced.union(batch_ratings.select(insights.utc_day(F.col("msg_time")))).distinct()
+        buckets = [r[0] for r in days.select(self.day_raters.bucket(F.col("day"))).distinct().collect()]
+        rated = self.day_raters.read(buckets).join(days, "day", "left_semi")
+        table.upsert(insights.daily_top_movies(rated, movies, self.params["k"]), tag)
+
+    def _keep_day_raters(self, batch_ratings: DataFrame, batch_id: int, complete: bool) -> None:
+        """Add a batch to the raters by day, or make them anew from all live ratings
+        where they aren't ``complete``."""
+        def raters(ratings: DataFrame, table: BatchTable) -> DataFrame:
+            day = insights.utc_day(F.col("msg_time")).alias("day")
+            return ratings.select(day, "movieid", "userid").select(*table.schema.names).distinct()
+        for table in (self.day_raters, self.movie_days):
+            if complete:
+                table.append(raters(batch_ratings, table), batch_id)
+            else:
+                table.replace(raters(self.live_ratings.read(), table), batch_id)
 
     def _compact(self, batch_id: int) -> None:
         """Summarise the live rows since the last compaction into the live
@@ -359,8 +392,10 @@ class FeedJob:
                 table = self.live_summaries[name]
                 merge = SUMMARIES[name].merge
                 return lambda: (table.append(SUMMARIES[name].build(recent, self.params), batch_id),
-                                table.compact(batch_id, reduce=lambda d: merge(d, self.params)))
+                                table.compact(batch_id, combine=lambda d: merge(d, self.params)))
             run_together([summarise(n) for n in self.needed_summaries()])
+        if "daily_top_movies" in self.lists:
+            run_together([lambda t=t: t.compact(batch_id, combine=DataFrame.distinct) for t in (self.day_raters, self.movie_days)])
         run_together([lambda t=t: t.compact(batch_id)
                       for t in (self.live_ratings, self.live_movies, self.quarantine)])
 

@@ -12,6 +12,7 @@ from reelstream.operators import recommend as rec
 from reelstream.operators.ratings import usable_ratings
 from reelstream.plans import recommender
 from reelstream.plans.result_tables import ResultStore, SqlResultStore
+from reelstream.sinks.batch_table import BatchTable
 from reelstream.sources.tables import read_catalog, read_history
 from reelstream.streaming.feed_job import REPORTS, FeedJob
 from reelstream.streaming.source import FeedSource
@@ -38,6 +39,16 @@ def message(spark, folder, offset, value):
         "msg_time", F.timestamp_seconds(F.lit(1_790_000_000 + offset))).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_table_in_buckets_is_compacted_again(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/t", "id BIGINT", bucket_by="id", buckets=4)
+    for batch in range(4):
+        table.append(spark.range(batch * 10, batch * 10 + 15), batch)
+        if batch % 2:
+            assert table.compact(batch, combine=lambda d: d.distinct())
+        assert {r.id for r in table.read().collect()} == {*range(batch * 10 + 15)}
+    assert table.read().count() == 45 and table.read([1]).count() == table.read().where(table.bucket(F.col("id")) == 1).count() > 0
+
+
 def test_batch_opens_only_the_buckets_of_its_movies(spark, odd, tmp_path):
     history, catalog = usable_ratings(read_history(spark, odd)), read_catalog(spark, odd)
     movie = history.join(catalog, "movieid", "left_semi").first().movieid
@@ -63,6 +74,27 @@ def test_batch_opens_only_the_buckets_of_its_movies(spark, odd, tmp_path):
     assert (after.pop(movie).maxrate, before.pop(movie).maxrate) and after == before
 
 
+def test_daily_list_opens_only_the_days_of_a_batch(spark, odd, tmp_path):
+    history, catalog = usable_ratings(read_history(spark, odd)), read_catalog(spark, odd)
+    movie = catalog.where("movieid IS NOT NULL").first().movieid
+    job = FeedJob(spark, history, catalog, f"{tmp_path}/job", tables=[], lists=("daily_top_movies",), pair_buckets=16)
+    source, day = FeedSource(path=f"{tmp_path}/in"), 86_400
+    for n in range(5):
+        message(spark, f"{tmp_path}/in", n * day, f"-7,{movie},3.5,1790000000,r")
+    job.run_available(source)
+    own = spark.range(1).select(job.day_raters.bucket(F.to_date(F.timestamp_seconds(F.lit(1_790_000_000))))).first()[0]
+    spoilt = 0
+    for folder, _, files in os.walk(job.day_raters.root):
+        for name in files:
+            if name.endswith(".parquet") and not folder.endswith(f"_bucket={own}"):
+                os.truncate(f"{folder}/{name}", 0)  # a reader of this file would fail
+                spoilt += 1
+    assert spoilt
+    message(spark, f"{tmp_path}/in", 1, f"-8,{movie},5.0,1790000000,r")
+    job.run_available(source)
+    assert [r.users for r in job.lists["daily_top_movies"].read().orderBy("day").collect()] == [2, 1, 1, 1, 1]
+
+
 def test_restart_takes_in_a_grown_catalog(spark, odd, tmp_path):
     history, whole = usable_ratings(read_history(spark, odd)), read_catalog(spark, odd)
     source = feed_files(odd, f"{tmp_path}/in", 2)

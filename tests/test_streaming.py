@@ -19,13 +19,13 @@ from reelstream.streaming.source import FeedSource
 TABLES = ["max_min_ratings", "activeusers", "mostlikedanddisliked_movies", "movietitles_with_sorted_order"]
 
 
-def _feed_parts(odd):
+def _feed_parts(odd, count=3):
     table = pq.read_table(os.path.join(odd, "feed_messages.parquet"))
     n = table.num_rows
-    cuts = [0, n // 3, 2 * n // 3, n]
-    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(3)]
+    cuts = [i * n // count for i in range(count + 1)]
+    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(count)]
     # the last part also redelivers the first 50 messages of the first part
-    parts[2] = pa.concat_tables([parts[2], parts[0].slice(0, 50)])
+    parts[-1] = pa.concat_tables([parts[-1], parts[0].slice(0, 50)])
     return parts
 
 
@@ -198,3 +198,20 @@ def test_lists_follow_late_messages_and_restarts(spark, odd, tmp_path):
         job.run_available(FeedSource(path=f"{tmp_path}/in", max_files=1))
     for name, table in job.lists.items():
         assert_same_rows(table.read(), duckdb_rows(odd, sql_text(f"stream_{name}")))
+
+
+def test_tables_take_in_batches_that_came_while_they_were_not_wanted(spark, odd, tmp_path):
+    history, catalog = usable_ratings(read_history(spark, odd)), read_catalog(spark, odd)
+    wanted = [(), ("daily_top_movies",), (), ("unrated_movies", "daily_top_movies")]
+    tables = ["max_min_ratings", "mostlikedanddisliked_movies"]
+    for i, (part, lists) in enumerate(zip(_feed_parts(odd, len(wanted)), wanted, strict=True)):
+        _write(f"{tmp_path}/in", i, part)
+        job = FeedJob(spark, history, catalog, f"{tmp_path}/job", tables=tables if lists else [], lists=lists,
+                      compact_every=2)
+        job.run_available(FeedSource(path=f"{tmp_path}/in", max_files=1))
+    whole = FeedJob(spark, history, catalog, f"{tmp_path}/whole", tables=tables, refresh="full")
+    whole.run_available(FeedSource(path=f"{tmp_path}/in"))
+    for name in tables:
+        assert _rows(job.results.table(name).read()) == _rows(whole.results.table(name).read()), name
+    for name, table in job.lists.items():
+        assert_same_rows(table.read(), duckdb_rows(odd, sql_text(f"stream_{name}")))
