@@ -17,11 +17,14 @@ often each pair is linked in a corpus of any size, which every task then holds.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,8 @@ from reelstream.llm.tables import converted
 # How byte-level vocabularies cut texts before merging.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ALIGNMENT = "n_a INT, n_b INT, n_groups INT, groups STRING, links ARRAY<INT>"
+# Characters of short texts that are aligned at a time.
+_RUN_CHARS = 1 << 17
 
 
 def terminals(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -48,7 +53,7 @@ def terminals(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     over_b = np.searchsorted(ends_a, ends_b)
     own = np.arange(n, n + len(ends_b))
     pointer = np.concatenate([over_a, np.where(ends_a[over_b] > ends_b, over_b, own)])
-    while (farther := pointer[pointer]).tobytes() != pointer.tobytes():
+    while not np.array_equal(farther := pointer[pointer], pointer):
         pointer = farther
     return pointer
 
@@ -82,31 +87,56 @@ class Aligner:
                   if text[n:] in ranks for b in ids}
         return np.array(sorted(found))
 
-    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """Numbers of tokens and groups, the groups as text, and the links, each as
-        the number of its pair."""
-        nothing = (0, 0, 0, "", np.zeros(0, np.int32))
+    def _tokens(self, text: str | None) -> tuple[list[int], list[int]]:
+        """The ids of both tokenizations, or none where they don't spell the text."""
         if not text:
-            return nothing
-        spaced = " " + text
+            return [], []
         # A's tokens always spell the text, as each byte is one.
-        a, b = self.a.encode_ordinary(spaced), self.b.encode(text)
+        spaced, b = " " + text, self.b.encode(text)
         if b"".join(map(self.bytes_b.__getitem__, b)) != spaced.encode():
-            return nothing
-        a, b = np.array(a), np.array(b)
-        last = terminals(self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum())
-        ends, group = np.unique(last, return_inverse=True)
-        last_of_a = np.searchsorted(group[:len(a)], np.arange(len(ends)), "right") - 1
-        links = np.searchsorted(self.pairs, a[last_of_a] << 32 | b[ends - len(a)])
+            return [], []
+        return self.a.encode_ordinary(spaced), b
+
+    def align(self, texts: list[str | None]) -> pa.StructArray:
+        """The alignment of each text, see ``aligned``.
+
+        Both tokenizations of a text have the same bytes, so the texts are aligned like
+        one long text, and no group reaches beyond its own."""
+        tokens = [self._tokens(text) for text in texts]
+        n_a, n_b = (np.array([len(t[side]) for t in tokens]) for side in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(t[side] for t in tokens), np.int64, count=n.sum()) for side, n in ((0, n_a), (1, n_b)))
+        last = terminals(self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum()) - len(a)
+        is_end = last[len(a):] == np.arange(len(b))
+        groups_upto = np.concatenate([[0], is_end.cumsum()])
+        group = groups_upto[last]
+        last_of_a = np.flatnonzero(np.diff(group[:len(a)], append=-1))
+        links = np.searchsorted(self.pairs, a[last_of_a] << 32 | b[is_end])
         # Tokens in the order of groups, A's first, each with the mark after it.
         part = group * 2 + np.repeat([0, 1], [len(a), len(b)])
         order = part.argsort(kind="stable")
         part = part[order]
-        mark = np.where(part[:-1] == part[1:], 0, 1 + part[:-1] % 2)
-        shown = np.concatenate([a, len(self.sizes_a) + b])[order]
-        shown[:-1] += mark * (len(self.sizes_a) + len(self.sizes_b))
-        groups = "".join(map(self.written.__getitem__, shown.tolist()))[:-1]
-        return len(a), len(b), len(ends), groups, links.astype(np.int32)
+        mark = np.where(np.diff(part, append=-1) == 0, 0, 1 + part % 2)
+        shown = np.concatenate([a, len(self.sizes_a) + b])[order] + mark * (len(self.sizes_a) + len(self.sizes_b))
+        written = [*map(self.written.__getitem__, shown.tolist())]
+        cuts = [0, *(n_a + n_b).cumsum().tolist()]
+        groups = ["".join(written[start:end])[:-1] for start, end in zip(cuts, cuts[1:])]
+        offsets = groups_upto[np.concatenate([[0], n_b.cumsum()])]
+        columns = [pa.array(n, pa.int32()) for n in (n_a, n_b, np.diff(offsets))]
+        links = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(links, pa.int32()))
+        return pa.StructArray.from_arrays([*columns, pa.array(groups, pa.string()), links], ["n_a", "n_b", "n_groups", "groups", "links"])
+
+
+def _runs(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in runs of few characters, a longer text on its own."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text or "") > _RUN_CHARS:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text or "")
+    if run:
+        yield run
 
 
 @lru_cache(maxsize=1)
@@ -127,17 +157,11 @@ def aligned(docs: DataFrame, byte_vocabulary: str, piece_model: str, text_col: s
     or empty, or that the tokens don't spell byte for byte, have no tokens. Strings
     of special tokens are plain text. The vocabularies are paths on the driver."""
     content = docs.sparkSession.sparkContext.broadcast(_contents(byte_vocabulary, piece_model))
-    kind = StructType.fromDDL(ALIGNMENT)
 
     def alignments(texts: pa.Array) -> pa.Array:
-        found = [_built(content.value).align(t) for t in texts.to_pylist()]
-        *columns, links = zip(*found)
-        offsets = np.cumsum([0, *map(len, links)], dtype=np.int32)
-        return pa.StructArray.from_arrays(
-            [*[pa.array(c, t) for c, t in zip(columns, [pa.int32()] * 3 + [pa.string()])],
-             pa.ListArray.from_arrays(offsets, np.concatenate(links))], kind.names)
+        return pa.concat_arrays([_built(content.value).align(run) for run in _runs(texts.to_pylist())])
 
-    return converted(docs, text_col, "alignment", kind, alignments)
+    return converted(docs, text_col, "alignment", StructType.fromDDL(ALIGNMENT), alignments)
 
 
 def with_pair_counts(rows: DataFrame, byte_vocabulary: str, piece_model: str, links_col: str = "links") -> DataFrame:
@@ -158,9 +182,10 @@ def with_pair_counts(rows: DataFrame, byte_vocabulary: str, piece_model: str, li
 
     def summed(links: pa.Array) -> pa.Array:
         count, best = shared.value
-        found = [(len(k), int(best[k].sum()), int(count[k].sum()))
-                 for k in (np.array(x.values if x.is_valid else [], np.int64) for x in links)]
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], kind.names)
+        n = pc.fill_null(pc.list_value_length(links), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        pair, ends = links.flatten().to_numpy(), n.cumsum()
+        upto = [np.concatenate([[0], values[pair].cumsum()]) for values in (best, count)]
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (n, *[u[ends] - u[ends - n] for u in upto])], kind.names)
 
     found = converted(rows, links_col, "_summed", kind, summed)
     return found.select(*[c for c in found.columns if c not in (*kind.names, "_summed")], "_summed.*")
