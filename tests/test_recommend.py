@@ -3,6 +3,7 @@ top-N against a brute-force ranking (ties included), and predictions equal
 to factor dot products."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,3 +220,20 @@ def test_tuning_keeps_the_best_model(spark, odd):
     assert [r.chosen for r in scores.values()].count(True) == 1 and best.chosen
     test = recommender.written_split(spark, odd).where("NOT is_train")
     assert rec.predict_pairs(test, rec.Factors.load(spark, path)).count() == best.n > 0
+
+
+def test_fold_in_solves_many_users_at_once():
+    # Made-up ratings: one user has more rows than a step takes, the others a few each.
+    pick = np.random.default_rng(5)
+    users = np.concatenate([np.full(2 * rec._FOLD_STEP + 7, 3), np.repeat(np.arange(10, 60), 4)])
+    movies, n = pick.normal(size=(len(users), 6)).astype("float32"), pick.integers(1, 4, len(users))
+    ratings, order = pick.integers(0, 6, len(users)).astype(float), pick.permutation(len(users))
+    rows = pa.table({"userid": users, "n": n, "total": n * ratings, "squares": n * ratings ** 2, "mf": pa.array(movies.tolist(), pa.list_(pa.float32()))})
+    got = {r["userid"]: r for r in rec._fitted_users(0.01)(rows.take(order)).to_pylist()}
+    assert got.keys() == set(users.tolist())
+    for user, row in got.items():
+        own = np.repeat(np.flatnonzero(users == user), n[users == user])
+        m, r = movies[own].astype(float), ratings[own]
+        x = np.linalg.solve(m.T @ m + 0.01 * len(r) * np.eye(6), m.T @ r)
+        assert row["ratings"] == len(r) and np.allclose(row["features"], x, atol=1e-5)
+        assert row["rmse"] == pytest.approx(np.sqrt(np.mean((r - m @ x) ** 2)), abs=1e-6)
