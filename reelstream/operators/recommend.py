@@ -33,9 +33,11 @@ RANK, MAX_ITER, REG_PARAM, SEED = 20, 10, 0.01, 0
 TRAIN_FRACTION = 0.8
 USERS_PER_BLOCK = 2048
 MOVIES_PER_BLOCK = 50_000
-# Blocks follow the training rows alone, so a fit is the same on every cluster.
-ROWS_PER_TRAIN_BLOCK = 10_000_000
-MOVIES_PER_TRAIN_BLOCK = 50_000
+# Blocks follow the training rows alone, so a fit is the same on every cluster. In each
+# step of it a vector is sent to every block that has a rating of its user or movie, so
+# blocks are as large as a task can hold.
+ROWS_PER_TRAIN_BLOCK = 40_000_000
+MOVIES_PER_TRAIN_BLOCK = 500_000
 LEAST_TRAIN_BLOCKS = 8
 # The solver's tasks each hold a buffer for every pair of a user and a movie block.
 MOST_BLOCK_PAIRS = 100_000

@@ -81,7 +81,9 @@ def test_top_n_matches_brute_force(spark, model):
 
 def test_block_pairs_stay_bounded():
     assert rec.train_blocks(20_000, 3_000) == (8, 8)
-    assert rec.train_blocks(10**9, 10**6) == (100, 20)
+    assert rec.train_blocks(10**9, 10**6) == (25, 8)
+    # Few blocks while ratings grow, as each is sent the vectors it needs in every step.
+    assert rec.train_blocks(300_000_000, 4_000_000) == (8, 8)
     for rows in (10**12, 10**15):
         for movies in (10**4, 10**7, 10**9):
             users, items = rec.train_blocks(rows, movies)
