@@ -239,3 +239,17 @@ def test_fold_in_solves_many_users_at_once():
         x = np.linalg.solve(m.T @ m + 0.01 * len(r) * np.eye(6), m.T @ r)
         assert row["ratings"] == len(r) and np.allclose(row["features"], x, atol=1e-5)
         assert row["rmse"] == pytest.approx(np.sqrt(np.mean((r - m @ x) ** 2)), abs=1e-6)
+
+
+def test_users_are_ranked_together(monkeypatch):
+    # Made-up vectors of one length, so that no user can stop early.
+    pick, sorts = np.random.default_rng(6), []
+    movies, ids = pick.choice([-1.0, 1.0], (1500, 8)), pick.permutation(1500)
+    users, seen = movies[:200], [ids[[i, (i + 9) % 1500]] for i in range(200)]
+    lexsort = np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(1) or lexsort(keys))
+    places, scores, _ = rec.best_movies(users, ids, movies, 5, seen)
+    assert len(sorts) <= 3  # one for each step over the movies, not for each user
+    for u, user in enumerate(users):
+        order = [m for m in lexsort((ids, -(movies @ user))) if ids[m] not in seen[u]][:5]
+        assert places[u].tolist() == order and scores[u].tolist() == (movies[order] @ user).tolist()
