@@ -31,8 +31,11 @@ from reelstream.session import fresh_dir
 
 RANK, MAX_ITER, REG_PARAM, SEED = 20, 10, 0.01, 0
 TRAIN_FRACTION = 0.8
-USERS_PER_BLOCK = 2048
-MOVIES_PER_BLOCK = 50_000
+USERS_PER_BLOCK = 131_072
+LEAST_USERS_PER_BLOCK = 2048
+MOVIES_PER_BLOCK = 250_000
+# User blocks to make, if there are users enough, so that all cores score.
+WORK_BLOCKS = 24
 # Blocks follow the training rows alone, so a fit is the same on every cluster. In each
 # step of it a vector is sent to every block that has a rating of its user or movie, so
 # blocks are as large as a task can hold.
@@ -289,13 +292,18 @@ def _seen_turns(movie_ids: np.ndarray, by_length: np.ndarray, seen: list[np.ndar
 def _top_n_scores(n: int):
     def score(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
         found = {"userid": [np.zeros(0, np.int64)], "movieid": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
+        seen = {}
+        if "seen" in users:
+            # Rows without a vector hold the movies that a user has seen.
+            lists = users[users["uf"].isna()]
+            seen, users = dict(zip(lists["userid"], lists["seen"])), users[users["uf"].notna()]
         if len(movies):
             movie_ids = movies["movieid"].to_numpy(dtype=np.int64)
             vectors = np.vstack(movies["mf"].to_numpy()).astype(np.float64)
             for start in range(0, len(users), _USER_CHUNK):
                 chunk = users.iloc[start:start + _USER_CHUNK]
-                seen = [np.asarray([] if s is None else s, np.int64) for s in chunk["seen"]] if "seen" in chunk else None
-                places, scores, _ = best_movies(np.vstack(chunk["uf"].to_numpy()).astype(np.float64), movie_ids, vectors, n, seen)
+                leave_out = [np.asarray(seen.get(u, ()), np.int64) for u in chunk["userid"]] if seen else None
+                places, scores, _ = best_movies(np.vstack(chunk["uf"].to_numpy()).astype(np.float64), movie_ids, vectors, n, leave_out)
                 found["userid"].append(np.repeat(chunk["userid"].to_numpy(np.int64), [*map(len, places)]))
                 found["movieid"] += [movie_ids[p] for p in places]
                 found["score"] += scores
@@ -303,30 +311,31 @@ def _top_n_scores(n: int):
     return score
 
 
+def score_blocks(users: int, movies: int) -> tuple[int, int]:
+    """Numbers of user and movie blocks for scoring. All movies are sent to each user
+    block, so there are few: as many as give every core work, or as memory asks for."""
+    user_blocks = max(math.ceil(users / USERS_PER_BLOCK), min(WORK_BLOCKS, math.ceil(users / LEAST_USERS_PER_BLOCK)))
+    return max(1, user_blocks), max(1, math.ceil(movies / MOVIES_PER_BLOCK))
+
+
 def recommend(model: Factors, users: DataFrame, n: int = 5, seen: DataFrame | None = None) -> DataFrame:
     """The n best-scoring movies for each distinct ``userid`` of ``users``.
 
     Returns ``userid, rank, movieid, rating`` with rank 1 the highest score and
     ties broken by the smaller movieid. Users without factors get no rows.
-    With ``seen`` (``userid, movieid`` rows), those movies are excluded; a
-    user's seen list is de-duplicated first, so it is bounded by the number
-    of movies however many rows the user has."""
+    With ``seen`` (``userid, movieid`` rows), those movies are excluded; each
+    goes only to the block that scores it, once however many rows it has."""
     wanted = users.select("userid").distinct()
-    ufac = user_factors(model).join(wanted, "userid", "left_semi")
+    ufac, mfac = user_factors(model).join(wanted, "userid", "left_semi"), movie_factors(model)
+    user_blocks, movie_blocks = score_blocks(ufac.count(), mfac.count())
+    ublock = F.pmod(F.xxhash64("userid"), F.lit(user_blocks)).cast("int").alias("ub")
+    mblock = F.pmod(F.xxhash64("movieid"), F.lit(movie_blocks)).cast("int").alias("mb")
+    users_rep = ufac.select(ublock, F.explode(F.sequence(F.lit(0), F.lit(movie_blocks - 1))).alias("mb"), "userid", "uf")
+    movies_rep = mfac.select(F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("ub"), mblock, "movieid", "mf")
     if seen is not None:
-        rated = (seen.join(wanted, "userid", "left_semi").select("userid", "movieid").distinct()
-                 .groupBy("userid").agg(F.collect_list("movieid").alias("seen")))
-        ufac = ufac.join(rated, "userid", "left")
-    mfac = movie_factors(model)
-    n_users, n_movies = ufac.count(), mfac.count()
-    user_blocks = max(1, math.ceil(n_users / USERS_PER_BLOCK))
-    movie_blocks = max(1, math.ceil(n_movies / MOVIES_PER_BLOCK))
-    ublock = F.pmod(F.xxhash64("userid"), F.lit(user_blocks)).cast("int")
-    mblock = F.pmod(F.xxhash64("movieid"), F.lit(movie_blocks)).cast("int")
-    users_rep = (ufac.withColumn("ub", ublock)
-                 .withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(movie_blocks - 1)))))
-    movies_rep = (mfac.withColumn("mb", mblock)
-                  .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))))
+        rated = (seen.join(wanted, "userid", "left_semi").groupBy(ublock, mblock, "userid")
+                 .agg(F.collect_set("movieid").alias("seen")))
+        users_rep = users_rep.unionByName(rated, allowMissingColumns=True)
     scored = (users_rep.groupBy("ub", "mb").cogroup(movies_rep.groupBy("ub", "mb"))
               .applyInPandas(_top_n_scores(n), "userid BIGINT, movieid BIGINT, score DOUBLE"))
     order = Window.partitionBy("userid").orderBy(F.desc("score"), "movieid")
