@@ -259,3 +259,9 @@ def test_movies_are_sent_to_few_user_blocks():
     assert rec.score_blocks(0, 0) == (1, 1) and rec.score_blocks(5000, 100) == (3, 1)
     assert rec.score_blocks(500_000, 4_000_000) == (24, 16)
     assert rec.score_blocks(4_000_000, 4_000_000) == (31, 16)
+
+
+def test_similar_movies_in_many_blocks(spark, monkeypatch):
+    for name, size in (("USERS_PER_BLOCK", 9), ("MOVIES_PER_BLOCK", 11)):
+        monkeypatch.setattr(rec, name, size)
+    test_similar_movies_match_all_cosines(spark)
