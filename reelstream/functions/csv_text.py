@@ -21,20 +21,24 @@ WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _LED_FIELD = r',("(?:[^"]++|"")*+"|[^",]*+)'
 
 # Characters trimmed from both ends of an unquoted field.
-_EDGE_BLANKS = r"^[ \t\r]+|[ \t\r]+\z"
+_EDGE_BLANKS = " \t\r"
 
 
 def _decode_field(field: Column) -> Column:
     quoted = field.startswith('"')
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        F.regexp_replace(field, _EDGE_BLANKS, ""))
+        F.btrim(field, F.lit(_EDGE_BLANKS)))
 
 
 def csv_fields(value: Column) -> Column:
-    """Split a CSV line into decoded fields; null for null or malformed lines."""
+    """Split a CSV line into decoded fields; null for null or malformed lines.
+
+    Most lines have no quotes. Each of those is well-formed, and commas alone split it."""
     parts = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(_LED_FIELD), 1)
-    return F.when(value.rlike(WELL_FORMED_LINE), F.transform(parts, _decode_field))
+    plain = F.transform(F.split(value, ","), lambda field: F.btrim(field, F.lit(_EDGE_BLANKS)))
+    return (F.when(~value.contains('"'), plain)
+            .when(value.rlike(WELL_FORMED_LINE), F.transform(parts, _decode_field)))
 
 
 def field(fields: Column, position: int) -> Column:

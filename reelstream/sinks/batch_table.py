@@ -58,7 +58,7 @@ class BatchTable:
 
     def _load(self, paths: list[str], buckets: list[int] | None = None) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return storage.no_rows(self.spark, self.schema)
         if not self.bucket_by:
             return self.spark.read.schema(self.schema).parquet(*paths)
         # Spark reads folders of buckets below one parent at a time.

@@ -153,7 +153,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         live = self._live(self._versions())
         if not live:
-            return self.spark.createDataFrame([], self.spec.struct_type())
+            return storage.no_rows(self.spark, self.spec.struct_type())
         schema = self.spec.struct_type()
         return self._resolve([self.spark.read.schema(schema).parquet(f"{self.root}/{v[3]}") for v in live])
 

@@ -130,3 +130,11 @@ def test_readers_opened_before_a_compaction_finish(spark, scratch):
     for v in range(1, 5):
         short.upsert(row(v), f"w{v}")
     assert len(short._versions()) == 2 and [r.v for r in short.read().collect()] == [4]
+
+
+def test_plans_leave_out_empty_tables(spark, scratch):
+    empty = KeyedTable(spark, f"{scratch}/t", TableSpec("t", ("id",), "id BIGINT, name STRING")).read()
+    assert empty.dtypes == [("id", "bigint"), ("name", "string")] and empty.count() == 0
+    rows = spark.range(3).withColumn("name", F.lit("a"))
+    plan = rows.unionByName(empty)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "RDD" not in plan
