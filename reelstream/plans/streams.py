@@ -20,6 +20,7 @@ from reelstream.streaming.feed_job import REPORTS, FeedJob
 from reelstream.streaming.publisher import publish_arriving
 from reelstream.streaming.sessions import RatingSessions
 from reelstream.streaming.source import table_file_source
+from reelstream.streaming.summaries import by_pair
 
 _runs: dict[tuple, FeedJob] = {}
 
@@ -56,7 +57,8 @@ def _state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.movie_rating_stats(*_state(spark, data_dir), current=True)
+    ratings, movies = _state(spark, data_dir)
+    return reports.movie_rating_stats(by_pair(ratings, ratings.count()), movies, current=True)
 
 
 def stream_most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

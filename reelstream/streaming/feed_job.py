@@ -25,6 +25,7 @@ are skipped.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -46,7 +47,7 @@ from reelstream.sinks.keyed_table import KeyedTable, TableSpec
 from reelstream.sources.tables import files_stamp
 from reelstream.streaming.runner import run_stream
 from reelstream.streaming.source import FeedSource, read_feed_stream
-from reelstream.streaming.summaries import SUMMARIES, TABLE_FROM_SUMMARY, merge_summaries, merged
+from reelstream.streaming.summaries import PAIRS_PER_TASK, SUMMARIES, TABLE_FROM_SUMMARY, merge_summaries, merged
 
 LIVE_RATINGS = ("topic STRING, kafka_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, "
                 "userid BIGINT, movieid BIGINT, rating DOUBLE")
@@ -215,7 +216,10 @@ class FeedJob:
         below the job folder, so restarts reuse it."""
         table = self.summaries[name]
         if not table.committed():
-            table.append(SUMMARIES[name].build(self.history, self.params), 0)
+            rows = self.history
+            if table.bucket_by:
+                rows = table.by_bucket(rows, "userid", max(1, math.ceil(rows.count() / PAIRS_PER_TASK)))
+            table.append(SUMMARIES[name].build(rows, self.params), 0)
         return table.read()
 
     def table_rows(self, name: str, live: DataFrame, movies: DataFrame,
@@ -247,7 +251,7 @@ class FeedJob:
         """The named summary of the history and all live ratings."""
         live_summary, recent = self._live_state[name]
         return merge_summaries(name, [self.history_summary(name), live_summary,
-                                      SUMMARIES[name].build(recent, self.params)], self.params)
+                                      SUMMARIES[name].rows(recent, self.params)], self.params, whole=True)
 
     def _changed_movies(self, name: str, movies: DataFrame, batch: tuple[DataFrame, DataFrame]) -> DataFrame:
         """Rows of a table keyed by movie for the movies of a batch, from the buckets
@@ -258,7 +262,7 @@ class FeedJob:
         tables = self.summaries[summary_name], self.live_summaries[summary_name]
         buckets = [r[0] for r in changed.select(tables[0].bucket(F.col("movieid"))).distinct().collect()]
         parts = [t.read(buckets) for t in tables]
-        parts.append(SUMMARIES[summary_name].build(self._live_state[summary_name][1], self.params))
+        parts.append(SUMMARIES[summary_name].rows(self._live_state[summary_name][1], self.params))
         summary = merge_summaries(summary_name, [p.join(changed, "movieid", "left_semi") for p in parts], self.params)
         return rows(summary, movies, self.params)
 
@@ -279,20 +283,17 @@ class FeedJob:
     # -- per-batch logic ------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The batch plan holds the stateful de-duplication: run it once.
-        batch = batch.persist()
-        held = [batch]
+        classified = msg.classify_messages(batch).persist()
+        held = [classified]
         try:
-            if batch.isEmpty():
+            if classified.isEmpty():
                 return
             tag = f"b{batch_id}"
             if not self._catalog_read:
                 self.movies.upsert(catalog_movie_rows(self.catalog, time.time_ns() // 1000), f"catalog-{self.catalog_mark}")
                 self._catalog_read = True
-            self.build_summaries()
             # Tables that the batch before wrote need only what this one changes.
             before = f"b{self._batch_before(batch_id)}-{self.settings}"
-            classified = msg.classify_messages(batch).persist()
-            held.append(classified)
             batch_ratings = msg.rating_rows(classified, with_time=True)
             batch_movies = msg.movie_rows(classified, with_time=True)
             run_together([
@@ -301,6 +302,13 @@ class FeedJob:
                 lambda: self.quarantine.append(msg.quarantine_rows(classified), batch_id),
                 lambda: self.movies.upsert(feed_movie_rows(batch_movies), tag),
             ])
+            stored = self.live_ratings.read_batch(batch_id), self.live_movies.read_batch(batch_id)
+            if None not in stored:
+                # The written rows are smaller than the messages, whose memory the reports need.
+                batch_ratings, batch_movies = stored
+                held.remove(classified)
+                classified.unpersist()
+            self.build_summaries()
             if "daily_top_movies" in self.lists:
                 daily_follows = self.lists["daily_top_movies"].last_tag() == before
                 self._keep_day_raters(batch_ratings, batch_id, daily_follows)

@@ -11,32 +11,47 @@ rows instead of the history's size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstream.operators.dims import checked_broadcast
+from reelstream.sinks.batch_table import PLACE
+
+
+# Pairs of movie and user that a task groups at a time, so that they fit in its memory.
+PAIRS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Summary:
-    """``build`` summarises rating rows; ``merge`` combines summaries of
-    disjoint row sets into the summary of their union."""
-    build: Callable[[DataFrame, dict], DataFrame]
+    """``rows`` makes rows of the summary's columns from rating rows, without grouping
+    them; ``merge`` groups such rows and combines summaries of disjoint row sets into
+    the summary of their union."""
+    rows: Callable[[DataFrame, dict], DataFrame]
     merge: Callable[[DataFrame, dict], DataFrame]
     schema: str
 
+    def build(self, ratings: DataFrame, params: dict) -> DataFrame:
+        """The summary of rating rows."""
+        return self.merge(self.rows(ratings, params), params)
+
 
 def _top_rows_per_movie(r: DataFrame, p: dict) -> DataFrame:
-    # A movie contributes at most k rows to the global top k, so its k
-    # highest rows stand for all of them. The rank filter is also applied
-    # per input partition before the shuffle, so a popular movie is reduced
-    # map-side.
+    # A movie contributes at most k rows to the global top k, so its k highest rows
+    # stand for all of them. Equal ratings of a movie are counted first, which combines
+    # before the shuffle, so only the counts are sorted.
     order = Window.partitionBy("movieid").orderBy(F.desc("rating"))
-    return (r.select("movieid", "rating").withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= p["k"]).drop("_n"))
+    highest = (r.groupBy("movieid", "rating").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= p["k"]))
+    left = F.lit(p["k"]) - F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) + F.col("_n")
+    return (highest.withColumn("_left", left).where("_left > 0")
+            .select("movieid", "rating", F.explode(F.array_repeat(F.lit(0), F.least("_n", "_left").cast("int"))))
+            .select("movieid", "rating"))
 
 
 def _extreme(r: DataFrame, p: dict) -> DataFrame:
@@ -44,41 +59,49 @@ def _extreme(r: DataFrame, p: dict) -> DataFrame:
     return r.where((rating > F.lit(p["high"])) | (rating < F.lit(p["low"])))
 
 
+def _highest(*keys: str) -> Callable[[DataFrame, dict], DataFrame]:
+    return lambda u, p: u.groupBy(*keys).agg(F.max("rating").alias("rating"))
+
+
+def by_pair(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` dealt to tasks by movie and user, for ``count`` rows or so. Few pairs
+    repeat, so grouping them before the shuffle takes memory and saves next to nothing."""
+    return rows.repartition(max(1, math.ceil(count / PAIRS_PER_TASK)), "movieid", "userid")
+
+
+def _merge_pairs(u: DataFrame, p: dict) -> DataFrame:
+    # A table cut into buckets deals the rows by its own columns, which then are keys too.
+    dealt = [c for c in PLACE if c in u.columns]
+    return u.groupBy("movieid", "userid", *dealt).agg(F.max("maxrate").alias("maxrate"), F.min("minrate").alias("minrate"))
+
+
 SUMMARIES: dict[str, Summary] = {
     "pair_minmax": Summary(
-        lambda r, p: r.groupBy("movieid", "userid").agg(F.max("rating").alias("maxrate"),
-                                                         F.min("rating").alias("minrate")),
-        lambda u, p: u.groupBy("movieid", "userid").agg(F.max("maxrate").alias("maxrate"),
-                                                         F.min("minrate").alias("minrate")),
-        "movieid BIGINT, userid BIGINT, maxrate DOUBLE, minrate DOUBLE"),
+        lambda r, p: r.select("movieid", "userid", F.col("rating").alias("maxrate"), F.col("rating").alias("minrate"),
+                              *[c for c in PLACE if c in r.columns]),
+        _merge_pairs, "movieid BIGINT, userid BIGINT, maxrate DOUBLE, minrate DOUBLE"),
     "user_counts": Summary(
-        lambda r, p: r.groupBy("userid").agg(F.count(F.lit(1)).alias("n")),
+        lambda r, p: r.select("userid", F.lit(1).cast("bigint").alias("n")),
         lambda u, p: u.groupBy("userid").agg(F.sum("n").alias("n")),
         "userid BIGINT, n BIGINT"),
-    "movie_top_rows": Summary(_top_rows_per_movie, _top_rows_per_movie, "movieid BIGINT, rating DOUBLE"),
+    "movie_top_rows": Summary(
+        lambda r, p: r.select("movieid", "rating"), _top_rows_per_movie, "movieid BIGINT, rating DOUBLE"),
     "user_movie_counts": Summary(
         lambda r, p: (r.where(F.col("userid") == F.lit(p["user"]).cast("bigint"))
-                      .groupBy("userid", "movieid").agg(F.count(F.lit(1)).alias("n"))),
+                      .select("userid", "movieid", F.lit(1).cast("bigint").alias("n"))),
         lambda u, p: u.groupBy("userid", "movieid").agg(F.sum("n").alias("n")),
         "userid BIGINT, movieid BIGINT, n BIGINT"),
     "movie_max_above": Summary(
-        lambda r, p: (r.where(F.col("rating") > F.lit(p["threshold"]))
-                      .groupBy("movieid").agg(F.max("rating").alias("rating"))),
-        lambda u, p: u.groupBy("movieid").agg(F.max("rating").alias("rating")),
-        "movieid BIGINT, rating DOUBLE"),
+        lambda r, p: r.where(F.col("rating") > F.lit(p["threshold"])).select("movieid", "rating"),
+        _highest("movieid"), "movieid BIGINT, rating DOUBLE"),
     "movie_max": Summary(
-        lambda r, p: r.groupBy("movieid").agg(F.max("rating").alias("rating")),
-        lambda u, p: u.groupBy("movieid").agg(F.max("rating").alias("rating")),
-        "movieid BIGINT, rating DOUBLE"),
+        lambda r, p: r.select("movieid", "rating"), _highest("movieid"), "movieid BIGINT, rating DOUBLE"),
     "user_movie_extreme": Summary(
-        lambda r, p: _extreme(r, p).groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
-        lambda u, p: u.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
-        "userid BIGINT, movieid BIGINT, rating DOUBLE"),
+        lambda r, p: _extreme(r, p).select("userid", "movieid", "rating"),
+        _highest("userid", "movieid"), "userid BIGINT, movieid BIGINT, rating DOUBLE"),
     "user_movie_zero": Summary(
-        lambda r, p: (r.where(F.col("rating") == F.lit(0.0))
-                      .groupBy("userid", "movieid").agg(F.max("rating").alias("rating"))),
-        lambda u, p: u.groupBy("userid", "movieid").agg(F.max("rating").alias("rating")),
-        "userid BIGINT, movieid BIGINT, rating DOUBLE"),
+        lambda r, p: r.where(F.col("rating") == F.lit(0.0)).select("userid", "movieid", "rating"),
+        _highest("userid", "movieid"), "userid BIGINT, movieid BIGINT, rating DOUBLE"),
 }
 
 
@@ -137,14 +160,16 @@ TABLE_FROM_SUMMARY: dict[str, tuple[str, Callable[[DataFrame, DataFrame, dict],
 }
 
 
-def merge_summaries(name: str, parts: list[DataFrame], params: dict) -> DataFrame:
-    """One summary from summaries of disjoint row sets."""
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+def merge_summaries(name: str, parts: list[DataFrame], params: dict, whole: bool = False) -> DataFrame:
+    """One summary from summaries of disjoint row sets, or from their ungrouped rows.
+    ``whole`` tells that the parts are read as they are stored, so they can be counted
+    cheaply."""
+    union = reduce(DataFrame.unionByName, parts)
+    if whole and name == "pair_minmax":
+        union = by_pair(union, union.count())
     return SUMMARIES[name].merge(union, params)
 
 
 def merged(name: str, history_summary: DataFrame, live: DataFrame, params: dict) -> DataFrame:
     """The summary of history plus live rows."""
-    return merge_summaries(name, [history_summary, SUMMARIES[name].build(live, params)], params)
+    return merge_summaries(name, [history_summary, SUMMARIES[name].rows(live, params)], params, whole=True)

@@ -16,6 +16,7 @@ from reelstream.sinks.batch_table import BatchTable
 from reelstream.sources.tables import read_catalog, read_history
 from reelstream.streaming.feed_job import REPORTS, FeedJob
 from reelstream.streaming.source import FeedSource
+from reelstream.streaming.summaries import SUMMARIES
 
 MESSAGE = "topic STRING, kafka_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING"
 
@@ -182,3 +183,19 @@ def test_stream_recommends_with_new_factors_between_fits(spark, odd, tmp_path):
     assert np.allclose(own.features, solved(movies, [(m, 5.0) for m in liked])[0], atol=1e-3)
     best = rec.recommend(job.current_model(), spark.createDataFrame([(-5,)], "userid long"), 5).count()
     assert job.results.table("top_n_recommendations").read().count() >= 1 and best == 5
+
+
+def test_pairs_are_summarised_with_one_shuffle(spark, scratch):
+    ratings = spark.range(900).selectExpr("id % 7 AS movieid", "id % 30 AS userid", "CAST(id % 11 AS DOUBLE) AS rating")
+    table = BatchTable(spark, f"{scratch}/pairs", SUMMARIES["pair_minmax"].schema, bucket_by="movieid", buckets=2)
+    summary = SUMMARIES["pair_minmax"].build(table.by_bucket(ratings, "userid", 5), {})
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    table.append(summary, 0)
+    expected = ratings.groupBy("movieid", "userid").agg(F.max("rating"), F.min("rating"))
+    assert sorted(table.read().collect()) == sorted(expected.collect())
+
+
+def test_highest_rows_keep_repeated_ratings(spark):
+    rows = [(1, r) for r in (5.0, 4.0, 5.0, 1.0, 4.0, 4.0)] + [(2, 3.0), (2, 3.0)]
+    top = SUMMARIES["movie_top_rows"].build(spark.createDataFrame(rows, "movieid BIGINT, rating DOUBLE"), {"k": 4})
+    assert sorted(map(tuple, top.collect())) == [(1, 4.0), (1, 4.0), (1, 5.0), (1, 5.0), (2, 3.0), (2, 3.0)]
