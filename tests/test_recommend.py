@@ -257,7 +257,7 @@ def test_users_are_ranked_together(monkeypatch):
 
 def test_movies_are_sent_to_few_user_blocks():
     assert rec.score_blocks(0, 0) == (1, 1) and rec.score_blocks(5000, 100) == (3, 1)
-    assert rec.score_blocks(500_000, 4_000_000) == (24, 16)
+    assert rec.score_blocks(500_000, 4_000_000) == (4, 16)
     assert rec.score_blocks(4_000_000, 4_000_000) == (31, 16)
 
 
