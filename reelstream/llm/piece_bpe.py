@@ -11,7 +11,8 @@ where none does. A bitfield marks places from which there is no way on, so none
 tried twice, and a text without any spaces takes linear time too.
 
 Spaces start pieces and never follow other letters in one, so texts fall into
-short runs, each of which is encoded once and remembered.
+short runs, each of which is encoded once and remembered. Where no piece has both words
+and marks, they are runs of their own, so a word is known whatever mark follows it.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -81,6 +83,17 @@ class Remembered(dict):
         return result
 
 
+def _marks(pieces: Iterable[str]) -> set[str]:
+    """Letters of pieces that never stand beside the others in a piece, spaces apart:
+    ASCII punctuation, and what is joined with it."""
+    pairs = {(a, b) for piece in pieces for a, b in pairwise(piece) if SPACE not in (a, b)}
+    marks, more = set(), {c for piece in pieces for c in piece if c.isascii() and not c.isalnum()}
+    while more:
+        marks |= more
+        more = {c for pair in pairs if not marks.isdisjoint(pair) for c in pair} - marks
+    return marks
+
+
 class PieceBpe:
     """Encodes and decodes texts with the contents of one model file."""
 
@@ -108,11 +121,17 @@ class PieceBpe:
         self.backwards.make_automaton()
         breaks = "".join(c for c in "\t\n\r" if c not in letters)
         joined = any(SPACE in piece.lstrip(SPACE) for piece in normal)
-        self.runs = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|[{breaks or SPACE}]")
+        marks = re.escape("".join(sorted(_marks(normal) - {*breaks})))
+        inside = f"[^{SPACE}{breaks}{marks}]+" + f"|{SPACE}*[{marks}]+" * bool(marks)
+        self.runs = re.compile("(?s).+" if joined else f"{SPACE}*{inside}|{SPACE}+|[{breaks or SPACE}]")
         self.texts = piece_bytes(self.model)
         # Pieces whose first space, at the start of a text, was put there by the model.
         added = self.model.normalize("a").startswith(SPACE)
         self.spaced = {i for piece, i in normal.items() if added and piece.startswith(SPACE)}
+        # What each id writes; from the vocabulary's size on, the same without that space.
+        self.written = pa.array(self.texts + [text[1:] for text in self.texts], pa.binary())
+        self.shown = np.array([len(text) > 0 for text in self.texts])
+        self.starts_spaced = np.isin(np.arange(len(self.texts)), [*self.spaced])
         self.fits = Remembered(lambda pair: self._compatible(*pair), _MOST_PAIRS)
         self.known = Remembered(self._encoded, _MOST_RUNS)
 
@@ -170,12 +189,24 @@ class PieceBpe:
         runs = self.runs.findall(self.model.normalize(text))
         return np.frombuffer(b"".join(map(self.known.__getitem__, runs)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for. Control ids stand for nothing, and a byte
-        that is part of no letter for a replacement character."""
-        text = b"".join(map(self.texts.__getitem__, ids)).decode(errors="each_byte")
-        first = next((i for i in ids if self.texts[i]), None)
-        return text[1:] if first in self.spaced else text
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text that each array of ids stands for, for all of them at once. Control
+        ids stand for nothing, and a byte that is part of no letter for a replacement
+        character."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts, flat = np.r_[0, ends[:-1]], ids.flatten().to_numpy().astype(np.int64)
+        # The first id of each array that writes anything loses the space that the model added.
+        shown = np.r_[np.flatnonzero(self.shown[flat]), len(flat)]
+        first = shown[np.searchsorted(shown, starts)]
+        first = first[first < ends]
+        flat[first] += len(self.texts) * self.starts_spaced[flat[first]]
+        _, places, data = self.written.take(pa.array(flat)).buffers()
+        places = np.frombuffer(places, np.int32)[np.r_[0, ends]] if len(flat) else np.zeros(len(ends) + 1, np.int32)
+        found = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(places), data])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="each_byte") for text in found.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -214,7 +245,6 @@ def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str
     content = shared(docs.sparkSession, vocabulary)
 
     def texts(ids: pa.Array) -> pa.Array:
-        decode_ids = built(content.value).decode
-        return pa.array([decode_ids(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
+        return built(content.value).decode(ids)
 
     return converted(docs, ids_col, text_col, StringType(), texts)

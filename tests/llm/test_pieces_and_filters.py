@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -47,9 +48,18 @@ def test_any_ids_decode_as_in_the_library():
     with open(jobs.piece_model(), "rb") as file:
         model = piece_bpe.built(file.read())
     pick = random.Random(3)
-    for _ in range(5000):
-        ids = [pick.choice([pick.randrange(len(model.pieces)), pick.randrange(3, 259)]) for _ in range(pick.randrange(6))]
-        assert model.decode(ids) == model.model.decode(ids), ids
+    rows = [[pick.choice([pick.randrange(len(model.pieces)), pick.randrange(3, 259)]) for _ in range(pick.randrange(6))]
+            for _ in range(5000)]
+    for ids, text in zip(rows, model.decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist()):
+        assert text == model.model.decode(ids), ids
+
+
+def test_words_are_known_whatever_mark_follows():
+    with open(jobs.piece_model(), "rb") as file:
+        model = piece_bpe.PieceBpe(file.read())
+    for text in ("harbour", "harbour,", "harbour.", "(harbour)", "harbour_x² ..."):
+        assert model.encode(text).tolist() == model.model.encode(text), text
+    assert [run for run in model.known if "harbour" in run] == ["▁harbour", "harbour"]
 
 
 def test_memory_of_pieces_is_bounded():
