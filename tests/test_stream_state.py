@@ -15,7 +15,8 @@ from reelstream.plans.result_tables import ResultStore, SqlResultStore
 from reelstream.sinks.batch_table import BatchTable
 from reelstream.sources.tables import read_catalog, read_history
 from reelstream.streaming.feed_job import REPORTS, FeedJob
-from reelstream.streaming.source import FeedSource
+from reelstream.streaming.runner import STATE_STORE, run_stream
+from reelstream.streaming.source import FeedSource, read_feed_stream
 from reelstream.streaming.summaries import SUMMARIES
 
 MESSAGE = "topic STRING, kafka_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING"
@@ -40,6 +41,24 @@ def message(spark, folder, offset, value):
         "msg_time", F.timestamp_seconds(F.lit(1_790_000_000 + offset))).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_state_is_kept_outside_the_heap_by_default(spark, odd, tmp_path):
+    """Also in a session that names no state store, whose settings stay as they were."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key in STATE_STORE:
+        spark.conf.unset(key)
+    try:
+        stream = read_feed_stream(spark, feed_files(odd, f"{tmp_path}/in", 1)).dropDuplicates(["topic", "kafka_partition", "msg_offset"])
+        query = run_stream(stream, lambda batch, _: batch.count(), f"{tmp_path}/_checkpoint", {"availableNow": True})
+        query.awaitTermination()
+        assert [spark.conf.get(key, None) for key in STATE_STORE] == [None] * len(STATE_STORE)
+    finally:
+        for key, value in before.items():
+            if value is not None:
+                spark.conf.set(key, value)
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_table_in_buckets_is_compacted_again(spark, tmp_path):
     table = BatchTable(spark, f"{tmp_path}/t", "id BIGINT", bucket_by="id", buckets=4)
     for batch in range(4):
