@@ -20,12 +20,13 @@ import json
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from pathlib import Path
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -233,6 +234,9 @@ def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str
 
     def texts(ids: pa.Array) -> pa.Array:
         decode = _built(content.value).decode
-        return pa.array([decode(i or []) for i in ids.to_pylist()], pa.string())
+        # All ids become numbers at once; list by list, that takes longer than decoding.
+        values = ids.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([decode(values[start:end]) for start, end in pairwise([0, *ends])], pa.string())
 
     return _replaced(docs, ids_col, text_col, StringType(), texts)

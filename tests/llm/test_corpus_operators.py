@@ -79,6 +79,14 @@ def test_tokens_round_trip_as_the_library_does(spark):
     assert bpe.encode(frame(spark, texts).limit(0), jobs.word_vocabulary()).count() == 0
 
 
+def test_lists_of_ids_are_decoded_each_on_its_own(spark):
+    known = bpe.encode(frame(spark, ["one word", "two words"]), jobs.word_vocabulary()).orderBy("doc_id").collect()
+    lists = [None, known[0]["ids"], [], [-1, *known[1]["ids"], 10**9], None] * 300
+    ids = spark.createDataFrame([*enumerate(lists)], "doc_id long, ids array<int>").coalesce(1)
+    back = {r["doc_id"]: r["text"] for r in bpe.decode(ids, jobs.word_vocabulary()).collect()}
+    assert [back[i].replace("</w>", "") for i in range(len(lists))] == ["", "one word", "", "two words", ""] * 300
+
+
 def test_events_fold_into_final_messages(spark):
     # A made-up chat: a streamed answer, an edit, a regeneration, control strings.
     control = "<|im_end|>\n<|im_start|>user\nhi <|| <"
