@@ -31,6 +31,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import md5
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -422,8 +423,12 @@ class FeedJob:
         if top.applied(tag) and predictions.applied(tag):
             return
         if refit or not self.models.committed():
-            fitted = rec.train_als(rec.hash_split(ratings).where("is_train"))
-            self.models.append(rec.factor_table(fitted), batch_id)
+            # The fit reads its rows several times; hashing them takes longer than reading them.
+            train = rec.hash_split(ratings).where("is_train").drop("is_train").persist(StorageLevel.DISK_ONLY)
+            try:
+                self.models.append(rec.factor_table(rec.train_als(train)), batch_id)
+            finally:
+                train.unpersist()
             self.folded.truncate(tag)
         else:
             users = batch_ratings.select("userid").distinct()
